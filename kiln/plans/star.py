@@ -8,7 +8,7 @@ anything, for reports and checks over the feeds. The layer jobs
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,25 +24,42 @@ def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-@dataclass
 class Star:
-    raw: dict[str, DataFrame]
-    silver: dict[str, DataFrame]
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    fact_sales: DataFrame
+    """Raw, silver and gold tables of one set of feeds.
+
+    Tables are built on first access: the gold joins check the size of their
+    lookup side (a small Spark job), which a silver-only report never needs.
+    """
+
+    def __init__(self, raw: dict[str, DataFrame], as_of: dt.date, loaded_at: dt.datetime):
+        self.raw = raw
+        self.as_of = as_of
+        self.loaded_at = loaded_at
+        self.silver = silver.build_silver(raw, as_of, loaded_at)
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        clean = self.silver
+        return gold.dim_customers(
+            clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"], self.loaded_at
+        )
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return gold.dim_products(
+            self.silver["crm_prd_info"], self.silver["erp_px_cat_g1v2"], self.loaded_at
+        )
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return gold.fact_sales(
+            self.silver["crm_sales_details"], self.dim_products, self.dim_customers, self.loaded_at
+        )
 
 
 def star_from_raw(raw: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF,
                   loaded_at: dt.datetime | None = None) -> Star:
-    loaded_at = loaded_at or now()
-    clean = silver.build_silver(raw, as_of, loaded_at)
-    customers = gold.dim_customers(
-        clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"], loaded_at
-    )
-    products = gold.dim_products(clean["crm_prd_info"], clean["erp_px_cat_g1v2"], loaded_at)
-    fact = gold.fact_sales(clean["crm_sales_details"], products, customers, loaded_at)
-    return Star(raw, clean, customers, products, fact)
+    return Star(raw, as_of, loaded_at or now())
 
 
 def build_star(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
