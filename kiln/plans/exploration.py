@@ -100,3 +100,65 @@ def malformed_int_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def suspect_key_rows(spark: SparkSession, root: str) -> DataFrame:
     return P.suspect_key_rows(read_table(spark, root, "crm_cust_info"), "cst_id")
+
+
+# --------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw feed tables that states what each report returns.
+
+def _union(selects: list[str]) -> str:
+    return "\nUNION ALL\n".join(selects)
+
+
+PROFILE_COLUMNS_SQL = _union([
+    f"SELECT '{name}' AS table_name, {i} AS position, '{f.name}' AS column_name, "
+    f"'{f.dataType.simpleString()}' AS data_type, count({f.name}) AS non_null, "
+    f"count(*) AS row_count FROM {name}"
+    for name, spec in specs.BRONZE.items()
+    for i, f in enumerate(spec.schema.fields)
+])
+
+DUPLICATE_KEYS_SQL = _union([
+    f"SELECT '{table}' AS table_name, '{key}' AS column_name, "
+    f"CAST({key} AS VARCHAR) AS key_value, count(*) AS occurrences "
+    f"FROM {table} GROUP BY {key} HAVING count(*) > 1"
+    for table, key in (("crm_cust_info", "cst_id"), ("crm_cust_info", "cst_key"),
+                       ("crm_prd_info", "prd_id"))
+])
+
+VALUE_COUNTS_SQL = _union([
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+    f"CAST({column} AS VARCHAR) AS value, count(*) AS occurrences "
+    f"FROM {table} GROUP BY {column}"
+    for table, column in (("crm_cust_info", "cst_gndr"), ("crm_cust_info", "cst_marital_status"),
+                          ("crm_prd_info", "prd_line"))
+])
+
+LINES_PER_ORDER_SQL = """
+    SELECT sls_ord_num, count(*) AS lines FROM crm_sales_details GROUP BY sls_ord_num"""
+
+INVERTED_DATE_RANGES_SQL = """
+    SELECT prd_start_dt, prd_end_dt, CAST(prd_end_dt - prd_start_dt AS INTEGER) AS diff
+    FROM crm_prd_info WHERE prd_end_dt < prd_start_dt OR prd_start_dt IS NULL"""
+
+INVALID_AMOUNTS_SQL = """
+    SELECT sls_ord_num, sls_cust_id, sls_sales, sls_price FROM crm_sales_details
+    WHERE sls_price < 0 OR sls_price IS NULL OR sls_sales < 0 OR sls_sales IS NULL"""
+
+INVALID_QUANTITIES_SQL = """
+    SELECT sls_ord_num, sls_cust_id, sls_quantity FROM crm_sales_details
+    WHERE sls_quantity < 0 OR sls_quantity IS NULL OR sls_quantity % 1 <> 0"""
+
+MALFORMED_INT_DATES_SQL = """
+    SELECT sls_order_dt,
+           CASE WHEN sls_ship_dt = 0 OR length(CAST(sls_ship_dt AS VARCHAR)) <> 8 THEN NULL
+                ELSE CAST(try_strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d') AS DATE) END
+             AS ship_date
+    FROM crm_sales_details
+    WHERE coalesce(sls_order_dt = 0 OR length(CAST(sls_order_dt AS VARCHAR)) <> 8
+                   OR sls_ship_dt = 0 OR length(CAST(sls_ship_dt AS VARCHAR)) <> 8, false)"""
+
+SUSPECT_KEY_ROWS_SQL = """
+    SELECT * FROM crm_cust_info
+    WHERE cst_id IS NULL
+       OR cst_id IN (SELECT cst_id FROM crm_cust_info WHERE cst_id IS NOT NULL
+                     GROUP BY cst_id HAVING count(*) > 1)"""
