@@ -126,6 +126,12 @@ def default_to(c: ColumnOrName, value) -> Column:
     return F.coalesce(_col(c), F.lit(value))
 
 
+def eight_digits(c: ColumnOrName) -> Column:
+    """True when the integer's decimal text is exactly 8 characters long."""
+    raw = _col(c)
+    return ((raw >= 10_000_000) & (raw <= 99_999_999)) | ((raw >= -9_999_999) & (raw <= -1_000_000))
+
+
 def int_to_date(c: ColumnOrName, strict: bool = True) -> Column:
     """Read a ``yyyymmdd`` integer as a date.
 
@@ -133,17 +139,25 @@ def int_to_date(c: ColumnOrName, strict: bool = True) -> Column:
     NULL. An 8-character value that is no calendar date raises an error when
     ``strict`` (failing the job, whatever the session's ANSI setting), else
     gives NULL.
+
+    The digits are split with integer arithmetic, far cheaper per row than
+    formatting and parsing text, and the rule is one flat CASE so that several
+    dates in one projection still compile to compact generated code.
     """
     raw = _col(c)
-    text = raw.cast(T.StringType())
-    parsed = F.try_to_date(text, "yyyyMMdd")
-    usable = raw.isNotNull() & (raw != 0) & (F.length(text) == 8)
+    year = F.floor(raw / 10_000).cast(T.IntegerType())
+    month = (F.floor(raw / 100) % 100).cast(T.IntegerType())
+    day = (raw % 100).cast(T.IntegerType())
+    first_of_month = F.when(
+        (raw > 0) & (month >= 1) & (month <= 12), F.make_date(year, month, F.lit(1))
+    )
+    valid = F.coalesce((day >= 1) & (day <= F.dayofmonth(F.last_day(first_of_month))), F.lit(False))
+    usable = raw.isNotNull() & eight_digits(raw)
+    parsed = F.when(usable & valid, F.make_date(year, month, day))
     if strict:
-        parsed = F.when(
-            parsed.isNull(),
-            F.raise_error(F.concat(F.lit("not a calendar date: "), text)).cast(T.DateType()),
-        ).otherwise(parsed)
-    return F.when(usable, parsed)
+        message = F.concat(F.lit("not a calendar date: "), raw.cast(T.StringType()))
+        parsed = parsed.when(usable, F.raise_error(message).cast(T.DateType()))
+    return parsed
 
 
 def repaired_amount_exact(amount: ColumnOrName, quantity: ColumnOrName,

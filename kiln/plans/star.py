@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from kiln.plans import gold, silver
+from kiln.session import shared_dir
 from kiln.sources.tables import read_feeds
 
 # Run date of the published example runs; jobs pass their own run date.
@@ -24,11 +25,19 @@ def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back from there."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class Star:
     """Raw, silver and gold tables of one set of feeds.
 
-    Tables are built on first access: the gold joins check the size of their
-    lookup side (a small Spark job), which a silver-only report never needs.
+    Tables are built on first access. The two dimensions are written once to
+    the session's shared checkpoint folder (``DataFrame.checkpoint``) when
+    first used: the fact's joins check their size and then read them, and
+    without the cut both would recompute the dimension from the raw feeds.
     """
 
     def __init__(self, raw: dict[str, DataFrame], as_of: dt.date, loaded_at: dt.datetime):
@@ -40,15 +49,15 @@ class Star:
     @cached_property
     def dim_customers(self) -> DataFrame:
         clean = self.silver
-        return gold.dim_customers(
+        return materialise(gold.dim_customers(
             clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"], self.loaded_at
-        )
+        ))
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return gold.dim_products(
+        return materialise(gold.dim_products(
             self.silver["crm_prd_info"], self.silver["erp_px_cat_g1v2"], self.loaded_at
-        )
+        ))
 
     @cached_property
     def fact_sales(self) -> DataFrame:

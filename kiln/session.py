@@ -55,6 +55,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of a file or folder (0 if it does not exist)."""
+    fs, p = _jvm_path(spark, path)
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     fs, p = _jvm_path(spark, path)
@@ -63,6 +71,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
+    """Names of the files directly in ``path`` ending in ``suffix``."""
+    fs, p = _jvm_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(
+        s.getPath().getName() for s in fs.listStatus(p)
+        if s.isFile() and s.getPath().getName().endswith(suffix)
+    )
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file; creation of a new file is atomic."""
     fs, p = _jvm_path(spark, path)

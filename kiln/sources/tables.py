@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln import specs
+from kiln.session import path_bytes
+
+# A table stored in fewer scan partitions than the session's parallelism (one
+# large file written as a single row group, say) would put every later step
+# of its plan on one core. From this size on it is split by a hash of its
+# rows, which needs no sort and is the same on every retry.
+SPLIT_MIN_BYTES = 1024 * 1024
 
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -23,13 +30,31 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, size_bytes: int) -> DataFrame:
+    """``df`` split across the session's cores when its scan cannot be.
+
+    Only a table of at least ``kiln.read.splitMinBytes`` (default 1 MiB)
+    whose scan yields fewer partitions than the default parallelism is
+    repartitioned; a table stored as many files is returned unchanged.
+    """
+    spark = df.sparkSession
+    setting = spark.conf.get("kiln.read.splitMinBytes", None)
+    threshold = int(setting) if setting else SPLIT_MIN_BYTES
+    parallelism = spark.sparkContext.defaultParallelism
+    if size_bytes < threshold or df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read the Parquet table ``name`` under ``root``, conformed to ``schema``."""
-    df = spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
+    df = spark.read.parquet(path)
     if schema is None and name in specs.BRONZE:
         schema = specs.BRONZE[name].schema
-    return conform_schema(df, schema) if schema is not None else df
+    df = conform_schema(df, schema) if schema is not None else df
+    return spread(df, path_bytes(spark, path))
 
 
 def read_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
