@@ -76,33 +76,12 @@ def audit_table(df: DataFrame, layer: str, table: str, key: str,
     Only the requested ``checks`` are computed; the exact distinct count (a
     shuffle on the key) is skipped unless DUPLICATE_KEY_CHECK is asked for.
     """
-    k = F.col(key)
-    rows, non_null, distinct = F.col("__rows"), F.col("__non_null"), F.col("__distinct")
-    aggregates = [F.count(F.lit(1)).alias("__rows"), F.count(k).alias("__non_null")]
-    if DUPLICATE_KEY_CHECK in checks:
-        aggregates.append(F.count_distinct(k).alias("__distinct"))
-    results = {
-        INSERT_VALUE_CHECK: lambda: _result(
-            layer, table, INSERT_VALUE_CHECK, F.when(rows == 0, 1).otherwise(0), "CRITICAL"),
-        NULL_VALUE_CHECK: lambda: _result(
-            layer, table, NULL_VALUE_CHECK, rows - non_null, "WARNING"),
-        DUPLICATE_KEY_CHECK: lambda: _result(
-            layer, table, DUPLICATE_KEY_CHECK, rows - distinct, "WARNING"),
-    }
-    return _rows(df, aggregates, [results[c]() for c in checks])
+    return audit(df, layer, table, key, checks=checks)
 
 
 def audit_rules(df: DataFrame, layer: str, table: str, rules: Sequence[Rule]) -> DataFrame:
     """Count the rows violating each rule, all rules in one scan."""
-    aggregates = [
-        F.count_if(F.coalesce(F.expr(r.violation), F.lit(False))).alias(f"__rule_{i}")
-        for i, r in enumerate(rules)
-    ]
-    results = [
-        _result(layer, table, r.name, F.col(f"__rule_{i}"), r.severity)
-        for i, r in enumerate(rules)
-    ]
-    return _rows(df, aggregates, results)
+    return audit(df, layer, table, rules=rules)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -161,6 +140,56 @@ def orphan_violations(df: DataFrame, table: str, column: str, parent: DataFrame,
     )
 
 
+def orphan_violations_all(df: DataFrame, table: str,
+                          foreign_keys: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """FOREIGN_KEY counts for several key columns of ``df`` from one pass over it.
+
+    ``df`` is counted once per combination of its key values (map-side
+    combined); each key's orphans are then found from that much smaller table.
+    """
+    columns = list(foreign_keys)
+    combos = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__rows"))
+    frames = []
+    for column, (parent, parent_column) in foreign_keys.items():
+        # NULL keys are left out by the final sum, not by a filter: a filter
+        # would be pushed into this branch alone and stop the per-combination
+        # count being shared by all keys.
+        per_key = combos.groupBy(F.col(column).alias("__fk")).agg(F.sum("__rows").alias("count"))
+        parents = parent.select(F.col(parent_column).alias("__pk")).distinct()
+        orphans = per_key.join(parents, per_key["__fk"] == parents["__pk"], "left_anti")
+        counted = F.sum(F.when(F.col("__fk").isNotNull(), F.col("count")))
+        frames.append(orphans.agg(F.coalesce(counted, F.lit(0)).alias("__n")).select(
+            F.inline(F.array(_violation(table, "FOREIGN_KEY", column, F.col("__n"))))
+        ))
+    return union_all(frames)
+
+
+def audit(df: DataFrame, layer: str, table: str, key: str | None = None,
+          rules: Sequence[Rule] = (), checks: Sequence[str] = ALL_TABLE_CHECKS) -> DataFrame:
+    """Table checks on ``key`` (if given) and business ``rules`` in one scan of ``df``."""
+    aggregates, results = [], []
+    if key is not None:
+        k = F.col(key)
+        rows, non_null, distinct = F.col("__rows"), F.col("__non_null"), F.col("__distinct")
+        aggregates += [F.count(F.lit(1)).alias("__rows"), F.count(k).alias("__non_null")]
+        if DUPLICATE_KEY_CHECK in checks:
+            aggregates.append(F.count_distinct(k).alias("__distinct"))
+        made = {
+            INSERT_VALUE_CHECK: lambda: _result(
+                layer, table, INSERT_VALUE_CHECK, F.when(rows == 0, 1).otherwise(0), "CRITICAL"),
+            NULL_VALUE_CHECK: lambda: _result(
+                layer, table, NULL_VALUE_CHECK, rows - non_null, "WARNING"),
+            DUPLICATE_KEY_CHECK: lambda: _result(
+                layer, table, DUPLICATE_KEY_CHECK, rows - distinct, "WARNING"),
+        }
+        results += [made[c]() for c in checks]
+    for i, r in enumerate(rules):
+        aggregates.append(
+            F.count_if(F.coalesce(F.expr(r.violation), F.lit(False))).alias(f"__rule_{i}"))
+        results.append(_result(layer, table, r.name, F.col(f"__rule_{i}"), r.severity))
+    return _rows(df, aggregates, results)
+
+
 def length_violations(df: DataFrame, table: str, widths: dict[str, int]) -> DataFrame:
     """MAX_LENGTH: rows whose text, without trailing spaces, exceeds its width."""
     cols = list(widths)

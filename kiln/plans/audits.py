@@ -71,11 +71,10 @@ def silver_audit(tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
 
 def gold_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """The 13 results of the gold layer: table checks and rules, one scan per table."""
-    frames = []
-    for name, spec in specs.GOLD.items():
-        frames.append(Q.audit_table(tables[name], "gold", name, spec.key))
-        frames.append(Q.audit_rules(tables[name], "gold", name, GOLD_RULES[name]))
-    return union_all(frames)
+    return union_all([
+        Q.audit(tables[name], "gold", name, spec.key, GOLD_RULES[name])
+        for name, spec in specs.GOLD.items()
+    ])
 
 
 def gold_constraints(tables: dict[str, DataFrame]) -> DataFrame:
@@ -86,8 +85,11 @@ def gold_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         frames.append(Q.null_violations(df, name, spec.required))
         if spec.primary_key:
             frames.append(Q.key_violations(df, name, spec.primary_key))
-        for column, (parent, parent_column) in spec.foreign_keys.items():
-            frames.append(Q.orphan_violations(df, name, column, tables[parent], parent_column))
+        if spec.foreign_keys:
+            frames.append(Q.orphan_violations_all(df, name, {
+                column: (tables[parent], parent_column)
+                for column, (parent, parent_column) in spec.foreign_keys.items()
+            }))
         frames.append(Q.length_violations(df, name, spec.widths))
     return union_all(frames)
 
@@ -218,11 +220,10 @@ def enforce_primary_key(spark: SparkSession, root: str) -> DataFrame:
 
 def enforce_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     tables = _gold_tables(build_star(spark, root))
-    spec = specs.FACT_SALES
-    return union_all([
-        Q.orphan_violations(tables["fact_sales"], "fact_sales", column, tables[parent], parent_col)
-        for column, (parent, parent_col) in spec.foreign_keys.items()
-    ])
+    return Q.orphan_violations_all(tables["fact_sales"], "fact_sales", {
+        column: (tables[parent], parent_col)
+        for column, (parent, parent_col) in specs.FACT_SALES.foreign_keys.items()
+    })
 
 
 def enforce_max_length(spark: SparkSession, root: str) -> DataFrame:

@@ -16,8 +16,9 @@ from kiln.session import path_bytes
 
 # A table stored in fewer scan partitions than the session's parallelism (one
 # large file written as a single row group, say) would put every later step
-# of its plan on one core. From this size on it is split by a hash of its
-# rows, which needs no sort and is the same on every retry.
+# of its plan on one core. From this size on it is split by a hash of columns
+# that nearly identify a row: no sort is needed, every retry gives the same
+# split, and columns a query does not use are still pruned from the scan.
 SPLIT_MIN_BYTES = 1024 * 1024
 
 
@@ -30,7 +31,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, size_bytes: int) -> DataFrame:
+def spread(df: DataFrame, size_bytes: int, by: tuple[str, ...]) -> DataFrame:
     """``df`` split across the session's cores when its scan cannot be.
 
     Only a table of at least ``kiln.read.splitMinBytes`` (default 1 MiB)
@@ -41,20 +42,21 @@ def spread(df: DataFrame, size_bytes: int) -> DataFrame:
     setting = spark.conf.get("kiln.read.splitMinBytes", None)
     threshold = int(setting) if setting else SPLIT_MIN_BYTES
     parallelism = spark.sparkContext.defaultParallelism
-    if size_bytes < threshold or df.rdd.getNumPartitions() >= parallelism:
+    if not by or size_bytes < threshold or df.rdd.getNumPartitions() >= parallelism:
         return df
-    return df.repartition(parallelism, F.xxhash64(*[F.col(c) for c in df.columns]))
+    return df.repartition(parallelism, F.xxhash64(*[F.col(c) for c in by]))
 
 
-def read_table(spark: SparkSession, root: str, name: str,
-               schema: T.StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
+               spread_by: tuple[str, ...] | None = None) -> DataFrame:
     """Read the Parquet table ``name`` under ``root``, conformed to ``schema``."""
     path = table_path(root, name)
     df = spark.read.parquet(path)
-    if schema is None and name in specs.BRONZE:
-        schema = specs.BRONZE[name].schema
+    if name in specs.BRONZE:
+        schema = schema or specs.BRONZE[name].schema
+        spread_by = spread_by or specs.BRONZE[name].spread_by
     df = conform_schema(df, schema) if schema is not None else df
-    return spread(df, path_bytes(spark, path))
+    return spread(df, path_bytes(spark, path), spread_by or ())
 
 
 def read_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -64,4 +66,5 @@ def read_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     """The landing table of delivered sales CSV lines."""
-    return read_table(spark, root, "sales_feed_lines", specs.SALES_FEED_LINES)
+    return read_table(spark, root, "sales_feed_lines", specs.SALES_FEED_LINES,
+                      specs.SALES_FEED_LINES_SPREAD)

@@ -34,6 +34,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     widths: dict[str, int] = field(default_factory=dict)
     foreign_keys: dict[str, tuple[str, str]] = field(default_factory=dict)
+    spread_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -82,19 +83,19 @@ ERP_CUST_AZ12 = _schema("cid string, bdate date, gen string")
 ERP_LOC_A101 = _schema("cid string, cntry string")
 ERP_PX_CAT_G1V2 = _schema("id string, cat string, subcat string, maintenance string")
 
-# Feed name -> (schema, audited key column).
+# Feed name -> (schema, audited key column, columns that nearly identify a row).
 _FEEDS = [
-    ("crm_cust_info", CRM_CUST_INFO, "cst_id"),
-    ("crm_prd_info", CRM_PRD_INFO, "prd_id"),
-    ("crm_sales_details", CRM_SALES_DETAILS, "sls_ord_num"),
-    ("erp_cust_az12", ERP_CUST_AZ12, "cid"),
-    ("erp_loc_a101", ERP_LOC_A101, "cid"),
-    ("erp_px_cat_g1v2", ERP_PX_CAT_G1V2, "id"),
+    ("crm_cust_info", CRM_CUST_INFO, "cst_id", ("cst_id", "cst_key")),
+    ("crm_prd_info", CRM_PRD_INFO, "prd_id", ("prd_id", "prd_key")),
+    ("crm_sales_details", CRM_SALES_DETAILS, "sls_ord_num", ("sls_ord_num", "sls_prd_key")),
+    ("erp_cust_az12", ERP_CUST_AZ12, "cid", ("cid",)),
+    ("erp_loc_a101", ERP_LOC_A101, "cid", ("cid",)),
+    ("erp_px_cat_g1v2", ERP_PX_CAT_G1V2, "id", ("id",)),
 ]
 
 BRONZE: dict[str, TableSpec] = {
-    name: TableSpec(name, "bronze", schema, key=key, widths=_raw_widths(schema))
-    for name, schema, key in _FEEDS
+    name: TableSpec(name, "bronze", schema, key=key, widths=_raw_widths(schema), spread_by=spread)
+    for name, schema, key, spread in _FEEDS
 }
 FEED_NAMES: tuple[str, ...] = tuple(BRONZE)
 
@@ -234,3 +235,4 @@ LAYERS: dict[str, dict[str, TableSpec]] = {"bronze": BRONZE, "silver": SILVER, "
 # ------------------------------------------------------- delivered sales lines
 
 SALES_FEED_LINES = _schema("file_name string, received_at timestamp, line_no int, line string")
+SALES_FEED_LINES_SPREAD = ("file_name", "line_no")
