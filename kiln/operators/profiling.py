@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.functions import cleanse as C
+from kiln.operators.joins import enrich
 
 
 def profile(df: DataFrame, table: str) -> DataFrame:
@@ -103,11 +104,13 @@ def suspect_key_rows(df: DataFrame, key: str) -> DataFrame:
     """Whole rows whose key is NULL or occurs in two or more rows.
 
     Repeated keys are found by a map-side-combined count and matched back
-    with a left semi-join, so every qualifying row keeps its multiplicity.
+    with the sized join (an inner join with a list of distinct keys is a
+    semi-join), which salts a key holding a large share of the rows. Every
+    qualifying row keeps its multiplicity.
     """
     repeated = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__key")).count() \
         .where(F.col("count") > 1).select("__key")
-    with_repeats = df.join(repeated, df[key] == repeated["__key"], "left_semi")
+    with_repeats = enrich(df, repeated, [key], ["__key"], how="inner").drop("__key")
     return with_repeats.unionByName(df.where(F.col(key).isNull()))
 
 
