@@ -4,6 +4,14 @@ A versioned record (a product) has one row per version. Its validity period
 is rebuilt from the start dates alone: each version ends when the next version
 of the same key starts, and the last version stays open (NULL end). Periods
 are half-open, ``[start, end)``.
+
+``close_intervals`` is a ``lead`` over a window per key. A key holding a large
+share of all rows would put all of them in one task, so keys with at least
+``kiln.window.hotKeyRows`` rows take another route: their rows are range-
+partitioned by (key, start, tiebreak) so one key spans many tasks, ``lead``
+runs within each range partition, and each partition's last row takes the
+start of the key's first row in the next partition, from a small table of
+partition heads.
 """
 
 from __future__ import annotations
@@ -13,9 +21,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.operators.joins import MAX_HOT_KEYS, enrich, fits, hot_keys
+
+HOT_KEY_ROWS = 1_000_000
+
+
+def _setting(df: DataFrame, key: str, default: int) -> int:
+    value = df.sparkSession.conf.get(key, None)
+    return int(value) if value else default
+
 
 def close_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str,
-                    tiebreak: Sequence[str] = ()) -> DataFrame:
+                    tiebreak: Sequence[str] = (), hot_key_rows: int | None = None) -> DataFrame:
     """Set ``end`` to the next version's ``start`` within each key.
 
     Versions are ordered by ``start`` ascending with NULL last, then by the
@@ -23,8 +40,42 @@ def close_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str,
     ``end`` held before is discarded.
     """
     order = [F.col(start).asc_nulls_last()] + [F.col(t).asc_nulls_last() for t in tiebreak]
+    threshold = _setting(df, "kiln.window.hotKeyRows", HOT_KEY_ROWS) \
+        if hot_key_rows is None else hot_key_rows
+    hot = hot_keys(df, keys, threshold)
+    if fits(hot, 0) or not fits(hot, MAX_HOT_KEYS):
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(end, F.lead(F.col(start)).over(window))
+    names = [f"__hot_{i}" for i in range(len(keys))]
+    marked = enrich(df, hot.toDF(*names).withColumn("__is_hot", F.lit(True)), keys, names) \
+        .drop(*names)
+    cold = marked.where(F.col("__is_hot").isNull()).drop("__is_hot")
+    heavy = marked.where(F.col("__is_hot")).drop("__is_hot")
     window = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(end, F.lead(F.col(start)).over(window))
+    return cold.withColumn(end, F.lead(F.col(start)).over(window)) \
+        .unionByName(_ranged_lead(heavy, keys, start, end, order))
+
+
+def _ranged_lead(df: DataFrame, keys: Sequence[str], start: str, end: str,
+                 order: Sequence[Column]) -> DataFrame:
+    """``lead(start)`` per key over rows range-partitioned across many tasks."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    ranged = df.repartitionByRange(parts, *sort).withColumn("__part", F.spark_partition_id())
+    within = Window.partitionBy("__part", *keys).orderBy(*order)
+    led = ranged.withColumn("__lead", F.lead(F.col(start)).over(within)) \
+        .withColumn("__last", F.lead(F.lit(True)).over(within).isNull())
+    # The first row of a key in a partition has its smallest start (NULL last).
+    heads = ranged.groupBy("__part", *keys).agg(F.min(start).alias("__head"))
+    following = Window.partitionBy(*keys).orderBy("__part")
+    nexts = heads.withColumn("__next", F.lead("__head").over(following)).select(
+        F.col("__part").alias("__np"), *[F.col(k).alias(f"__nk_{i}") for i, k in enumerate(keys)],
+        "__next",
+    )
+    joined = enrich(led, nexts, ["__part", *keys],
+                    ["__np", *[f"__nk_{i}" for i in range(len(keys))]])
+    result = joined.withColumn(end, F.when(F.col("__last"), F.col("__next")).otherwise(F.col("__lead")))
+    return result.select(*df.columns) if end in df.columns else result.select(*df.columns, end)
 
 
 def current_rows(df: DataFrame, end: str) -> DataFrame:

@@ -171,3 +171,23 @@ def test_profiling_operators(spark):
     approx = {r.column_name: (r.rows, r.nulls, r.distinct_estimate, r.min_value, r.max_value)
               for r in P.approx_profile(df, "t").collect()}
     assert approx == {"id": (4, 2, 1, "1", "1"), "s": (4, 1, 2, "", "a")}
+
+
+def test_close_intervals_spreads_hot_keys(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(3000):
+        key = "HOT" if i % 3 else f"K{i % 40}"
+        start = None if rng.random() < 0.03 else D(2000, 1, 1) + dt.timedelta(days=rng.randint(0, 400))
+        rows.append((i % 2500, key, start, None))
+    df = spark.createDataFrame(rows, "prd_id bigint, prd_key string, prd_start_dt date, prd_end_dt date")
+    plain = close_intervals(df, ["prd_key"], "prd_start_dt", "prd_end_dt", ["prd_id"],
+                            hot_key_rows=10**9)
+    spread = close_intervals(df, ["prd_key"], "prd_start_dt", "prd_end_dt", ["prd_id"],
+                             hot_key_rows=100)
+    assert "RangePartitioning" not in plain._jdf.queryExecution().executedPlan().toString()
+    def rows_of(out):
+        return sorted((tuple(r) for r in out.collect()), key=repr)
+    assert rows_of(spread) == rows_of(plain)
