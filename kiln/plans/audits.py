@@ -94,6 +94,66 @@ def gold_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(frames)
 
 
+def gold_validation(tables: dict[str, DataFrame]) -> tuple[list[tuple], list[tuple]]:
+    """Constraint violations and the 13 audit rows of the gold layer, in few scans.
+
+    Each table is read by one aggregate that yields its row count, NULL and
+    distinct key counts, NULL counts of required columns, width violations
+    and rule violations; a primary key is broken when its non-NULL values
+    outnumber its distinct values. Only the foreign keys need a second pass
+    over the fact (pre-aggregated per key). Returns ``(violations, audit)``:
+    violations as ``(table, constraint, column, count)`` tuples with a count
+    above zero, audit rows as ``(layer, table, check, error_count, severity)``.
+    """
+    violations: list[tuple] = []
+    audit: list[tuple] = []
+    for name, spec in specs.GOLD.items():
+        df = tables[name]
+        rules = GOLD_RULES[name]
+        key = F.col(spec.key)
+        aggregates = [
+            F.count(F.lit(1)).alias("rows"), F.count(key).alias("non_null"),
+            F.count_distinct(key).alias("distinct"),
+        ]
+        aggregates += [F.count_if(F.col(c).isNull()).alias(f"null_{i}")
+                       for i, c in enumerate(spec.required)]
+        aggregates += [F.count_if(F.length(F.rtrim(F.col(c))) > w).alias(f"long_{i}")
+                       for i, (c, w) in enumerate(spec.widths.items())]
+        aggregates += [F.count_if(F.coalesce(F.expr(r.violation), F.lit(False))).alias(f"rule_{i}")
+                       for i, r in enumerate(rules)]
+        row = df.agg(*aggregates).first()
+        for i, c in enumerate(spec.required):
+            if row[f"null_{i}"]:
+                violations.append((name, "NOT_NULL", c, row[f"null_{i}"]))
+        for i, c in enumerate(spec.widths):
+            if row[f"long_{i}"]:
+                violations.append((name, "MAX_LENGTH", c, row[f"long_{i}"]))
+        if spec.primary_key and row["non_null"] > row["distinct"]:
+            violations.append((name, "PRIMARY_KEY", spec.primary_key,
+                               row["non_null"] - row["distinct"]))
+
+        def severity(count: int, bad: str) -> str:
+            return "PASS" if count == 0 else bad
+
+        empty = 1 if row["rows"] == 0 else 0
+        nulls = row["rows"] - row["non_null"]
+        repeats = row["rows"] - row["distinct"]
+        audit += [
+            ("gold", name, Q.INSERT_VALUE_CHECK, empty, severity(empty, "CRITICAL")),
+            ("gold", name, Q.NULL_VALUE_CHECK, nulls, severity(nulls, "WARNING")),
+            ("gold", name, Q.DUPLICATE_KEY_CHECK, repeats, severity(repeats, "WARNING")),
+        ]
+        audit += [("gold", name, r.name, row[f"rule_{i}"], severity(row[f"rule_{i}"], r.severity))
+                  for i, r in enumerate(rules)]
+        if spec.foreign_keys:
+            orphans = Q.orphan_violations_all(df, name, {
+                column: (tables[parent], parent_column)
+                for column, (parent, parent_column) in spec.foreign_keys.items()
+            }).where(F.col("violations") > 0)
+            violations += [tuple(r) for r in orphans.collect()]
+    return violations, audit
+
+
 def _gold_tables(star: Star) -> dict[str, DataFrame]:
     return {
         "dim_customers": star.dim_customers,
