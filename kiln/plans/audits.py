@@ -95,62 +95,75 @@ def gold_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def gold_validation(tables: dict[str, DataFrame]) -> tuple[list[tuple], list[tuple]]:
-    """Constraint violations and the 13 audit rows of the gold layer, in few scans.
+    """Constraint violations and the 13 audit rows of the gold layer, in one job.
 
     Each table is read by one aggregate that yields its row count, NULL and
     distinct key counts, NULL counts of required columns, width violations
     and rule violations; a primary key is broken when its non-NULL values
-    outnumber its distinct values. Only the foreign keys need a second pass
-    over the fact (pre-aggregated per key). Returns ``(violations, audit)``:
-    violations as ``(table, constraint, column, count)`` tuples with a count
-    above zero, audit rows as ``(layer, table, check, error_count, severity)``.
+    outnumber its distinct values. The foreign keys take one more pass over
+    the fact, pre-aggregated per key. All measures are unpivoted into
+    ``(table, measure, value)`` rows of one union, collected once. Returns
+    ``(violations, audit)``: violations as ``(table, constraint, column,
+    count)`` tuples with a count above zero, audit rows as ``(layer, table,
+    check, error_count, severity)``.
     """
-    violations: list[tuple] = []
-    audit: list[tuple] = []
+    frames = []
     for name, spec in specs.GOLD.items():
         df = tables[name]
-        rules = GOLD_RULES[name]
         key = F.col(spec.key)
-        aggregates = [
-            F.count(F.lit(1)).alias("rows"), F.count(key).alias("non_null"),
-            F.count_distinct(key).alias("distinct"),
-        ]
-        aggregates += [F.count_if(F.col(c).isNull()).alias(f"null_{i}")
-                       for i, c in enumerate(spec.required)]
-        aggregates += [F.count_if(F.length(F.rtrim(F.col(c))) > w).alias(f"long_{i}")
-                       for i, (c, w) in enumerate(spec.widths.items())]
-        aggregates += [F.count_if(F.coalesce(F.expr(r.violation), F.lit(False))).alias(f"rule_{i}")
-                       for i, r in enumerate(rules)]
-        row = df.agg(*aggregates).first()
-        for i, c in enumerate(spec.required):
-            if row[f"null_{i}"]:
-                violations.append((name, "NOT_NULL", c, row[f"null_{i}"]))
-        for i, c in enumerate(spec.widths):
-            if row[f"long_{i}"]:
-                violations.append((name, "MAX_LENGTH", c, row[f"long_{i}"]))
-        if spec.primary_key and row["non_null"] > row["distinct"]:
-            violations.append((name, "PRIMARY_KEY", spec.primary_key,
-                               row["non_null"] - row["distinct"]))
+        measures = {
+            "rows": F.count(F.lit(1)), "non_null": F.count(key),
+            "distinct": F.count_distinct(key),
+        }
+        measures.update({f"null:{c}": F.count_if(F.col(c).isNull()) for c in spec.required})
+        measures.update({f"long:{c}": F.count_if(F.length(F.rtrim(F.col(c))) > w)
+                         for c, w in spec.widths.items()})
+        measures.update({f"rule:{r.name}": F.count_if(F.coalesce(F.expr(r.violation), F.lit(False)))
+                         for r in GOLD_RULES[name]})
+        names = list(measures)
+        aggregated = df.agg(*[c.cast("long").alias(f"m{i}") for i, c in enumerate(measures.values())])
+        frames.append(aggregated.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit(m).alias("measure"),
+                     F.col(f"m{i}").alias("value"))
+            for i, m in enumerate(names)
+        ]))))
+        if spec.foreign_keys:
+            orphans = Q.orphan_violations_all(df, name, {
+                column: (tables[parent], parent_column)
+                for column, (parent, parent_column) in spec.foreign_keys.items()
+            })
+            frames.append(orphans.select(
+                "table_name", F.concat(F.lit("orphan:"), "column_name").alias("measure"),
+                F.col("violations").alias("value"),
+            ))
+    values = {(r.table_name, r.measure): r.value for r in union_all(frames).collect()}
 
-        def severity(count: int, bad: str) -> str:
-            return "PASS" if count == 0 else bad
+    def severity(count: int, bad: str) -> str:
+        return "PASS" if count == 0 else bad
 
-        empty = 1 if row["rows"] == 0 else 0
-        nulls = row["rows"] - row["non_null"]
-        repeats = row["rows"] - row["distinct"]
+    violations: list[tuple] = []
+    audit: list[tuple] = []
+    for name, spec in specs.GOLD.items():
+        v = {m: n for (t, m), n in values.items() if t == name}
+        violations += [(name, "NOT_NULL", c, v[f"null:{c}"]) for c in spec.required
+                       if v[f"null:{c}"]]
+        violations += [(name, "MAX_LENGTH", c, v[f"long:{c}"]) for c in spec.widths
+                       if v[f"long:{c}"]]
+        if spec.primary_key and v["non_null"] > v["distinct"]:
+            violations.append((name, "PRIMARY_KEY", spec.primary_key,
+                               v["non_null"] - v["distinct"]))
+        violations += [(name, "FOREIGN_KEY", c, v[f"orphan:{c}"]) for c in spec.foreign_keys
+                       if v[f"orphan:{c}"]]
+        empty = 1 if v["rows"] == 0 else 0
+        nulls = v["rows"] - v["non_null"]
+        repeats = v["rows"] - v["distinct"]
         audit += [
             ("gold", name, Q.INSERT_VALUE_CHECK, empty, severity(empty, "CRITICAL")),
             ("gold", name, Q.NULL_VALUE_CHECK, nulls, severity(nulls, "WARNING")),
             ("gold", name, Q.DUPLICATE_KEY_CHECK, repeats, severity(repeats, "WARNING")),
         ]
-        audit += [("gold", name, r.name, row[f"rule_{i}"], severity(row[f"rule_{i}"], r.severity))
-                  for i, r in enumerate(rules)]
-        if spec.foreign_keys:
-            orphans = Q.orphan_violations_all(df, name, {
-                column: (tables[parent], parent_column)
-                for column, (parent, parent_column) in spec.foreign_keys.items()
-            }).where(F.col("violations") > 0)
-            violations += [tuple(r) for r in orphans.collect()]
+        audit += [("gold", name, r.name, v[f"rule:{r.name}"],
+                   severity(v[f"rule:{r.name}"], r.severity)) for r in GOLD_RULES[name]]
     return violations, audit
 
 
