@@ -266,4 +266,5 @@ def width_exceeded(c: ColumnOrName, width: int) -> Column:
 
 
 def columns(names: Sequence[str]) -> list[Column]:
+    """Column objects for a list of column names."""
     return [F.col(n) for n in names]

@@ -85,6 +85,7 @@ def audit_rules(df: DataFrame, layer: str, table: str, rules: Sequence[Rule]) ->
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union of DataFrames with the same columns, matched by name."""
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

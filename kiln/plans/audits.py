@@ -27,6 +27,7 @@ SALES_DATES_RULE = Rule("INVALID_DATE_SALES", "sls_ship_dt < sls_order_dt")
 
 
 def birthdate_rule(as_of: dt.date) -> Rule:
+    """Birth dates after the run date or before 1920 are implausible."""
     return Rule(
         "INVALID_BIRTHDATE",
         f"bdate > DATE '{as_of.isoformat()}' OR bdate < DATE '1920-01-01'",
@@ -34,6 +35,7 @@ def birthdate_rule(as_of: dt.date) -> Rule:
 
 
 def silver_rules(as_of: dt.date) -> dict[str, list[Rule]]:
+    """The business rules the silver layer logs, by table."""
     return {
         "crm_prd_info": [PRODUCT_DATE_RULE],
         "crm_sales_details": [SALES_CONSISTENCY_RULE, SALES_DATES_RULE],
@@ -186,14 +188,17 @@ def _bronze_check(spark: SparkSession, root: str, check: str) -> DataFrame:
 
 
 def check_not_empty(spark: SparkSession, root: str) -> DataFrame:
+    """INSERT_VALUE_CHECK of every raw feed: an empty table is critical."""
     return _bronze_check(spark, root, Q.INSERT_VALUE_CHECK)
 
 
 def check_null_keys(spark: SparkSession, root: str) -> DataFrame:
+    """NULL_VALUE_CHECK of every raw feed: rows with a NULL key."""
     return _bronze_check(spark, root, Q.NULL_VALUE_CHECK)
 
 
 def check_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """DUPLICATE_KEY_CHECK of every raw feed: rows minus distinct non-NULL keys."""
     return _bronze_check(spark, root, Q.DUPLICATE_KEY_CHECK)
 
 
@@ -216,11 +221,13 @@ RAW_SALES_RULES = [
 
 
 def audit_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Caller-given rules over raw sales, all evaluated in one scan."""
     sales = read_table(spark, root, "crm_sales_details")
     return Q.audit_rules(sales, "bronze", "crm_sales_details", RAW_SALES_RULES)
 
 
 def rule_product_dates(spark: SparkSession, root: str) -> DataFrame:
+    """INVALID_PRODUCT_DATE on raw and on rebuilt product history."""
     star = build_star(spark, root)
     return union_all([
         Q.audit_rules(star.raw["crm_prd_info"], "bronze", "crm_prd_info", [PRODUCT_DATE_RULE]),
@@ -229,6 +236,7 @@ def rule_product_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_sales_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """INVALID_SALES before and after the sales repairs."""
     star = build_star(spark, root)
     name = "crm_sales_details"
     return union_all([
@@ -238,12 +246,14 @@ def rule_sales_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_sales_dates(spark: SparkSession, root: str) -> DataFrame:
+    """INVALID_DATE_SALES: silver lines shipped before they were ordered."""
     star = build_star(spark, root)
     name = "crm_sales_details"
     return Q.audit_rules(star.silver[name], "silver", name, [SALES_DATES_RULE])
 
 
 def rule_birthdate(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """INVALID_BIRTHDATE on raw and on cleaned demographics."""
     star = build_star(spark, root, as_of)
     name = "erp_cust_az12"
     rule = birthdate_rule(as_of)
@@ -254,6 +264,7 @@ def rule_birthdate(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_O
 
 
 def rule_gender_domain(spark: SparkSession, root: str) -> DataFrame:
+    """INVALID_GENDER on the customer dimension and on decoded CRM genders."""
     star = build_star(spark, root)
     decoded = star.silver["crm_cust_info"].select(F.col("cst_gndr").alias("gender"))
     return union_all([
@@ -263,20 +274,24 @@ def rule_gender_domain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_cost(spark: SparkSession, root: str) -> DataFrame:
+    """INVALID_COST: current products with a negative cost."""
     return Q.audit_rules(build_star(spark, root).dim_products, "gold", "dim_products", [COST_RULE])
 
 
 def rule_shipping_date(spark: SparkSession, root: str) -> DataFrame:
+    """INVALID_SHIPPING_DATE: fact rows shipped before their order date."""
     fact = build_star(spark, root).fact_sales
     return Q.audit_rules(fact, "gold", "fact_sales", [SHIPPING_DATE_RULE])
 
 
 def rule_sales_amount(spark: SparkSession, root: str) -> DataFrame:
+    """INVALID_SALES_AMOUNT: fact amounts that differ from quantity times decimal price."""
     fact = build_star(spark, root).fact_sales
     return Q.audit_rules(fact, "gold", "fact_sales", [SALES_AMOUNT_RULE])
 
 
 def enforce_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NOT_NULL violations of every required star-schema column."""
     tables = _gold_tables(build_star(spark, root))
     return union_all([
         Q.null_violations(tables[name], name, spec.required) for name, spec in specs.GOLD.items()
@@ -284,6 +299,7 @@ def enforce_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enforce_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """PRIMARY_KEY violations of both dimensions."""
     star = build_star(spark, root)
     return union_all([
         Q.key_violations(star.dim_customers, "dim_customers", "customer_key"),
@@ -292,6 +308,7 @@ def enforce_primary_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enforce_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """FOREIGN_KEY violations of the fact's product and customer keys."""
     tables = _gold_tables(build_star(spark, root))
     return Q.orphan_violations_all(tables["fact_sales"], "fact_sales", {
         column: (tables[parent], parent_col)
@@ -300,6 +317,7 @@ def enforce_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enforce_max_length(spark: SparkSession, root: str) -> DataFrame:
+    """MAX_LENGTH violations of raw text (50) and of the star schema's widths."""
     star = build_star(spark, root)
     frames = [
         Q.length_violations(star.raw[name], name, spec.widths) for name, spec in specs.BRONZE.items()
@@ -341,10 +359,12 @@ def rule_sql(layer: str, table: str, source: str, rule: Rule) -> str:
 
 
 def union_sql(selects: list[str]) -> str:
+    """SELECT statements joined by UNION ALL."""
     return "\nUNION ALL\n".join(selects)
 
 
 def bronze_audit_sql() -> list[str]:
+    """One SELECT per raw-layer table check."""
     return [
         table_check_sql("bronze", name, name, spec.key, check)
         for name, spec in specs.BRONZE.items() for check in Q.ALL_TABLE_CHECKS
@@ -364,6 +384,7 @@ GOLD_SOURCES = {
 
 
 def silver_audit_sql() -> list[str]:
+    """One SELECT per silver-layer rule."""
     return [
         rule_sql("silver", name, SILVER_SOURCES[name], rule)
         for name, rules in silver_rules(DEFAULT_AS_OF).items() for rule in rules
@@ -371,6 +392,7 @@ def silver_audit_sql() -> list[str]:
 
 
 def gold_audit_sql() -> list[str]:
+    """One SELECT per gold-layer table check and rule."""
     selects = []
     for name, spec in specs.GOLD.items():
         selects += [table_check_sql("gold", name, GOLD_SOURCES[name], spec.key, check)

@@ -50,6 +50,7 @@ def trim_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_marital_status(spark: SparkSession, root: str) -> DataFrame:
+    """Raw marital status beside its decoded label."""
     return read_table(spark, root, "crm_cust_info").select(
         "cst_id", "cst_key", "cst_marital_status",
         C.decode_marital_status("cst_marital_status").alias("marital_status"),
@@ -57,30 +58,35 @@ def decode_marital_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_crm_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Raw CRM gender beside its decoded label."""
     return read_table(spark, root, "crm_cust_info").select(
         "cst_id", "cst_key", "cst_gndr", C.decode_crm_gender("cst_gndr").alias("gender"),
     )
 
 
 def decode_product_line(spark: SparkSession, root: str) -> DataFrame:
+    """Raw product line code beside its decoded label."""
     return read_table(spark, root, "crm_prd_info").select(
         "prd_id", "prd_line", C.decode_product_line("prd_line").alias("product_line"),
     )
 
 
 def decode_erp_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Raw ERP gender text beside its decoded label."""
     return read_table(spark, root, "erp_cust_az12").select(
         "cid", "gen", C.decode_erp_gender("gen").alias("gender"),
     )
 
 
 def normalize_country(spark: SparkSession, root: str) -> DataFrame:
+    """Raw country text beside the standardised country."""
     return read_table(spark, root, "erp_loc_a101").select(
         "cid", "cntry", C.normalize_country("cntry").alias("country"),
     )
 
 
 def split_product_key(spark: SparkSession, root: str) -> DataFrame:
+    """Raw product key beside its category id and product number."""
     category, number = C.split_key("prd_key")
     return read_table(spark, root, "crm_prd_info").select(
         "prd_id", "prd_key", category.alias("cat_id"), number.alias("product_number"),
@@ -88,6 +94,7 @@ def split_product_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def default_missing_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Raw product cost beside the cost with missing values set to 0."""
     return read_table(spark, root, "crm_prd_info").select(
         "prd_id", "prd_cost", C.default_to("prd_cost", 0.0).alias("cost"),
     )
@@ -104,6 +111,7 @@ def parse_int_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_sales_amount(spark: SparkSession, root: str) -> DataFrame:
+    """Raw sales values beside the repaired line amount."""
     return read_table(spark, root, "crm_sales_details").select(
         "sls_ord_num", "sls_prd_key", "sls_sales", "sls_quantity", "sls_price",
         C.repair_amount("sls_sales", "sls_quantity", "sls_price").alias("sales_amount"),
@@ -111,6 +119,7 @@ def repair_sales_amount(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_unit_price(spark: SparkSession, root: str) -> DataFrame:
+    """Raw sales values beside the repaired unit price."""
     return read_table(spark, root, "crm_sales_details").select(
         "sls_ord_num", "sls_prd_key", "sls_sales", "sls_quantity", "sls_price",
         C.repair_price("sls_sales", "sls_quantity", "sls_price").alias("price"),
@@ -129,12 +138,14 @@ def conform_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strip_id_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """ERP customer id beside the id without its system prefix."""
     return read_table(spark, root, "erp_cust_az12").select(
         "cid", C.strip_prefix("cid").alias("customer_number"),
     )
 
 
 def strip_id_separators(spark: SparkSession, root: str) -> DataFrame:
+    """ERP location id beside the id without dashes."""
     return read_table(spark, root, "erp_loc_a101").select(
         "cid", C.remove_chars("cid", "-").alias("customer_number"),
     )
@@ -142,6 +153,7 @@ def strip_id_separators(spark: SparkSession, root: str) -> DataFrame:
 
 def null_implausible_birthdate(spark: SparkSession, root: str,
                                as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Raw birth date beside the date kept only when plausible on ``as_of``."""
     return read_table(spark, root, "erp_cust_az12").select(
         "cid", "bdate", C.plausible_birthdate("bdate", as_of).alias("birthday"),
     )
@@ -176,16 +188,19 @@ def resolve_gender(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_O
 
 
 def rebuild_validity(spark: SparkSession, root: str) -> DataFrame:
+    """Product versions with end dates rebuilt from the next version's start."""
     return silver.rebuild_validity(read_table(spark, root, "crm_prd_info")).select(
         "prd_id", "prd_key", "prd_start_dt", "prd_end_dt",
     )
 
 
 def current_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The open product versions after rebuilding validity."""
     return current_rows(rebuild_validity(spark, root), "prd_end_dt")
 
 
 def dedupe_customers(spark: SparkSession, root: str) -> DataFrame:
+    """One raw CRM row per customer id, by the customer ranking."""
     return silver.dedupe_customers(read_table(spark, root, "crm_cust_info"))
 
 

@@ -66,16 +66,19 @@ def value_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lines_per_order(spark: SparkSession, root: str) -> DataFrame:
+    """Number of sales lines per order number."""
     return read_table(spark, root, "crm_sales_details").groupBy("sls_ord_num").agg(
         F.count(F.lit(1)).cast(T.LongType()).alias("lines")
     )
 
 
 def inverted_date_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Product versions whose source end precedes the start, or with no start."""
     return P.inverted_ranges(read_table(spark, root, "crm_prd_info"), "prd_start_dt", "prd_end_dt")
 
 
 def invalid_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines whose amount or price is negative or missing."""
     return P.negative_or_null(
         read_table(spark, root, "crm_sales_details"),
         ["sls_price", "sls_sales"],
@@ -84,6 +87,7 @@ def invalid_amounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_quantities(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines whose quantity is negative, missing or fractional."""
     return P.invalid_quantities(
         read_table(spark, root, "crm_sales_details"),
         "sls_quantity",
@@ -92,6 +96,7 @@ def invalid_quantities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def malformed_int_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines with a zero or non-8-digit order or ship date."""
     sales = read_table(spark, root, "crm_sales_details")
     return sales.where(P.malformed_int_dates(sales, ["sls_order_dt", "sls_ship_dt"])).select(
         "sls_order_dt", P.lenient_date("sls_ship_dt").alias("ship_date")
@@ -99,6 +104,7 @@ def malformed_int_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def suspect_key_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw customer rows whose id is missing or repeated."""
     return P.suspect_key_rows(read_table(spark, root, "crm_cust_info"), "cst_id")
 
 

@@ -17,44 +17,54 @@ from kiln.plans.star import DEFAULT_AS_OF, build_star
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Clean customers: one per id, names trimmed, codes decoded."""
     return build_star(spark, root).silver["crm_cust_info"]
 
 
 def silver_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product version history with rebuilt validity and decoded lines."""
     return build_star(spark, root).silver["crm_prd_info"]
 
 
 def silver_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines with parsed dates and repaired amounts and prices."""
     return build_star(spark, root).silver["crm_sales_details"]
 
 
 def silver_demographics(spark: SparkSession, root: str,
                         as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """ERP demographics with clean ids, plausible birth dates and decoded genders."""
     return build_star(spark, root, as_of).silver["erp_cust_az12"]
 
 
 def silver_locations(spark: SparkSession, root: str) -> DataFrame:
+    """ERP locations with clean ids and standardised countries."""
     return build_star(spark, root).silver["erp_loc_a101"]
 
 
 def silver_categories(spark: SparkSession, root: str) -> DataFrame:
+    """ERP product categories with surrounding spaces trimmed."""
     return build_star(spark, root).silver["erp_px_cat_g1v2"]
 
 
 def dim_customers(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The customer dimension."""
     return build_star(spark, root, as_of).dim_customers
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    """The product dimension (current versions)."""
     return build_star(spark, root).dim_products
 
 
 def fact_sales(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The sales fact keyed to both dimensions."""
     return build_star(spark, root, as_of).fact_sales
 
 
 def join_customer_demographics(spark: SparkSession, root: str,
                                as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Clean customers with their ERP birth date and gender."""
     star = build_star(spark, root, as_of)
     joined = gold.join_customer_demographics(
         star.silver["crm_cust_info"], star.silver["erp_cust_az12"]
@@ -63,12 +73,14 @@ def join_customer_demographics(spark: SparkSession, root: str,
 
 
 def join_customer_location(spark: SparkSession, root: str) -> DataFrame:
+    """Clean customers with their standardised country."""
     star = build_star(spark, root)
     joined = gold.join_customer_location(star.silver["crm_cust_info"], star.silver["erp_loc_a101"])
     return joined.select("cst_id", "cst_key", F.col("__country").alias("country"))
 
 
 def join_product_category(spark: SparkSession, root: str) -> DataFrame:
+    """Current product versions with their category details."""
     from kiln.operators.history import current_rows
 
     star = build_star(spark, root)
@@ -78,12 +90,14 @@ def join_product_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_product_key(spark: SparkSession, root: str) -> DataFrame:
+    """Silver sales lines with the surrogate key of their current product."""
     star = build_star(spark, root)
     joined = gold.lookup_product_key(star.silver["crm_sales_details"], star.dim_products)
     return joined.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "product_key")
 
 
 def lookup_customer_key(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Silver sales lines with the surrogate key of their customer."""
     star = build_star(spark, root, as_of)
     joined = gold.lookup_customer_key(star.silver["crm_sales_details"], star.dim_customers)
     return joined.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "customer_key")
@@ -98,6 +112,7 @@ SQL_AS_OF = "DATE '2025-01-01'"
 
 
 def int_date_sql(column: str) -> str:
+    """DuckDB expression reading a ``yyyymmdd`` integer column as a date."""
     text = f"CAST({column} AS VARCHAR)"
     return (
         f"CASE WHEN {column} = 0 OR length({text}) <> 8 THEN NULL "

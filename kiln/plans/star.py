@@ -68,6 +68,7 @@ class Star:
 
 def star_from_raw(raw: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF,
                   loaded_at: dt.datetime | None = None) -> Star:
+    """The warehouse built lazily from already loaded raw tables."""
     return Star(raw, as_of, loaded_at or now())
 
 

@@ -51,6 +51,7 @@ def _jvm_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the file or folder exists."""
     fs, p = _jvm_path(spark, path)
     return bool(fs.exists(p))
 
@@ -93,6 +94,7 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents if missing."""
     fs, p = _jvm_path(spark, path)
     fs.mkdirs(p)
 

@@ -28,6 +28,7 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of the Parquet table of a feed under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
