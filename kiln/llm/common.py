@@ -50,3 +50,20 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         stream.write(bytearray(data))
     finally:
         stream.close()
+
+
+def split_words(text: Column) -> Column:
+    """The words of ``text`` in order: runs of digits, a-z and non-ASCII characters.
+
+    A-Z count as a-z. Text that starts or ends with another character gives an
+    empty string at that end, which is no word; see ``count_words``.
+    """
+    return F.split(ascii_lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS)
+
+
+def count_words(words: Column) -> Column:
+    """The number of words in a result of ``split_words``."""
+    ends = F.when(F.element_at(words, 1) == "", 1).otherwise(0) + F.when(
+        (F.size(words) > 1) & (F.element_at(words, -1) == ""), 1
+    ).otherwise(0)
+    return (F.size(words) - ends).cast("long")
