@@ -1,9 +1,9 @@
 """Groups of near-duplicate documents by the Jaccard similarity of word shingles.
 
-Documents with equal shingle sets are one set from the start. For the others,
-shingles are ordered from rare to common. Two similar sets must share one of
-the first few shingles in that order, so sets that share one form a candidate
-group. In each group a T-occurrence search finds the links: a set's short
+Documents with equal shingle sets are one set from the start. The others are
+dealt into parts by hash, so many that two similar sets must agree in a whole
+part; sets that do form candidate groups, which hold little else than near
+copies. In each group a T-occurrence search finds the links: a set's short
 inverted lists are merged to find sets that can reach the overlap, and its long
 lists are not read but probed for those (the DivideSkip method).
 """
@@ -25,8 +25,6 @@ from kiln.operators.joins import enrich
 
 #: Words in a shingle and the least similarity of a link, in hundredths.
 SHINGLE, PERCENT = 3, 90
-#: Common shingles whose order is known to all tasks; the rest is ordered by hash.
-COMMON = 1 << 20
 #: Shingles that one task compares at once; larger groups are split into pairs of parts.
 PART = 8_000_000
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -50,45 +48,37 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     return np.unique(runs.view(np.int64))
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Shingles in two or more documents of a batch, with their counts there."""
-    for batch in batches:
-        texts = {text for text in batch.column("text").to_pylist() if text}
-        if texts:
-            found, counts = np.unique(np.concatenate([shingles(text, size) for text in texts]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found[counts > 1]), pa.array(counts[counts > 1])], names=["shingle", "n"])
+def size_bands(largest: int, percent: int) -> list[int]:
+    """The smallest set size of each band, up to one above ``largest``."""
+    bands = [1]
+    while bands[-1] <= largest:
+        bands.append(max(-(-bands[-1] * 5 // 4), -(-100 * bands[-1] // percent)))
+    return bands
 
 
-def common_shingles(docs: DataFrame, size: int, most: int = COMMON) -> np.ndarray:
-    """At most ``most`` shingles, sorted by hash, with their counts over the corpus.
+def signatures(found: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of which two linked sets have at least one in common.
 
-    Counts are short of the truth by one per batch at most. They only order the
-    shingles; any order finds the same links.
+    Linked sets of at most ``u`` shingles differ in at most
+    ``2 * u * (100 - percent) / (100 + percent)`` of them. With the shingles dealt by
+    hash into one part more than that, the sets agree in a whole part. A set
+    signs the parts of its band of sizes, and those of the next band if a set there
+    could link with it.
     """
-    counts = stored(
-        docs.select("text").mapInArrow(lambda b: _count_shared(b, size), "shingle long, n long")
-        .groupBy("shingle").agg(F.sum("n").alias("n")),
-        "shingle-counts",
-    )
-    kept, least = 0, None
-    for n, shared in sorted(map(tuple, counts.groupBy("n").count().collect()), reverse=True):
-        if kept + shared > most:
-            break
-        kept, least = kept + shared, n
-    table = np.zeros(kept, [("shingle", np.int64), ("n", np.int64)])
-    if least:
-        columns = counts.filter(F.col("n") >= least).toPandas()
-        table["shingle"], table["n"] = columns["shingle"], columns["n"]
-    return np.sort(table, order="shingle")
-
-
-def rarest_first(found: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """``found`` ordered by count over the corpus, then by hash."""
-    if not len(common):
-        return found
-    at = np.minimum(np.searchsorted(common["shingle"], found), len(common) - 1)
-    counts = np.where(common["shingle"][at] == found, common["n"][at], 0)
-    return found[np.lexsort((found, counts))]
+    size, signed = len(found), [np.zeros(0, np.uint64)]
+    if not size:
+        return signed[0]
+    bands = size_bands(-(-100 * size // percent), percent)
+    hashes = found.view(np.uint64)
+    for band in range(len(bands) - 1):
+        if bands[band + 1] <= size or 100 * size < percent * bands[band]:
+            continue
+        parts = 2 * (bands[band + 1] - 1) * (100 - percent) // (100 + percent) + 1
+        sums = np.arange(parts, dtype=np.uint64) * FACTORS[0] + FACTORS[1:2] * np.uint64(band + 1)
+        np.add.at(sums, (hashes * FACTORS[2] >> np.uint64(33)) % np.uint64(parts), hashes)
+        sums *= FACTORS[3]
+        signed.append(sums ^ (sums >> np.uint64(31)))
+    return np.concatenate(signed)
 
 
 def least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -151,23 +141,21 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     without an id is linked with nothing and has no component. An empty table
     gives no rows, and columns besides ``doc_id`` and ``text`` are not read.
     """
-    spark = docs.sparkSession
-    common = spark.sparkContext.broadcast(common_shingles(docs, size))
-    kind = "doc_id long, n_shingles long, digest binary, prefix array<long>"
+    kind = "doc_id long, n_shingles long, digest binary, signatures array<long>"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, prefixes = [], [], []
+            counts, digests, signed = [], [], []
             for text in batch.column("text").to_pylist():
                 found = shingles(text, size)
                 counts.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                prefixes.append(rarest_first(found, common.value)[: len(found) - least_overlap(len(found), percent) + 1 if len(found) else 0])
-            offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])])
-            arrays = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes])))
+                signed.append(signatures(found, percent).view(np.int64))
+            offsets = np.cumsum([0, *map(len, signed)])
+            arrays = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *signed])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), arrays],
-                names=["doc_id", "n_shingles", "digest", "prefix"],
+                names=["doc_id", "n_shingles", "digest", "signatures"],
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -176,9 +164,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     equal = named.groupBy("digest").agg(F.min("doc_id").alias("node"))
     copies = named.select("doc_id", "digest").join(equal, "digest").filter("doc_id != node").select("doc_id", "node")
     nodes = named.join(equal.withColumnRenamed("digest", "of"), (F.col("digest") == F.col("of")) & (F.col("doc_id") == F.col("node")))
-    postings = nodes.select("node", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
-    groups = components(postings.join(shared.select("shingle", "least"), "shingle").select("node", "least"))
+    signed = nodes.select("node", F.explode("signatures").alias("signature"))
+    shared = signed.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
+    groups = components(signed.join(shared.select("signature", "least"), "signature").select("node", "least"))
     links = _links(texts, described, groups, size, percent, part)
     roots = components(copies.union(links))
     return enrich(described.select("doc_id", "n_shingles"), roots, ["doc_id"], ["node"]).select(
