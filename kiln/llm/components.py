@@ -35,7 +35,9 @@ def components(edges: DataFrame) -> DataFrame:
     step aggregates and joins, and no task or driver holds a whole component.
     """
     a, b = (F.col(c) for c in edges.columns)
-    edges = edges.filter(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+    edges = stored(
+        edges.filter(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), "graph-edges"
+    )
     seen = None
     while True:
         edges = stored(_small_star(_large_star(edges)), "component-edges")
