@@ -15,6 +15,7 @@ far enough in both orders, which the arrays' common-prefix lengths tell.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,15 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm.common import read_table, row_key, stored
-from kiln.operators.joins import fits
 
 LENGTH = 400
 #: Bytes that a trigger's hash covers.
 GRAM = 50
 #: Distinct phrases that one task compares at once, as far as their triggers differ.
 GROUP = 20_000
-#: Rows of places in documents that are small enough to be sent to every task.
-SENT = 1_000_000
 BASE = 0x9E3779B97F4A7C15
 PLACE_BITS = 24
 
@@ -140,7 +138,7 @@ def _with_places(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Texts by key with the list of their rows in ``places``, if any."""
     columns = [c for c in places.columns if c != "doc"]
     listed = places.groupBy("doc").agg(F.collect_list(F.struct(*columns)).alias("places"))
-    return docs.join(F.broadcast(listed) if fits(places, SENT) else listed, "doc", "left")
+    return docs.join(listed, "doc", "left")
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFrame:
@@ -172,7 +170,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) ->
     whole = parsed.join(repeated, "phrase", "left_semi").select("doc", F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
 
     several = dictionary.groupBy("trigger").agg(F.count("*").alias("phrases")).filter("phrases > 1")
-    compared = stored(dictionary.join(several, "trigger").select("trigger", "phrase", "n", "at.*"), "compared-phrases")
+    compared = stored(
+        dictionary.join(several, "trigger").select("trigger", "phrase", "n", (F.col("phrases") > group).alias("hot"), "at.*"),
+        "compared-phrases",
+    )
     groups = compared.count() // group + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,9 +186,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) ->
                 ], schema=cut_schema)
 
     numbers = ["doc", "trigger", "phrase", "n", "place"]
-    cut_schema = pa.schema([*((c, pa.int64()) for c in numbers), ("before", pa.binary()), ("after", pa.binary())])
-    cut_kind = ", ".join(f"{c} long" for c in numbers) + ", before binary, after binary"
-    texts = _with_places(docs, compared).filter("places is not null").mapInArrow(cut, cut_kind)
+    cut_schema = pa.schema([*((c, pa.int64()) for c in numbers), ("hot", pa.bool_()), ("before", pa.binary()), ("after", pa.binary())])
+    cut_kind = ", ".join(f"{c} long" for c in numbers) + ", hot boolean, before binary, after binary"
+    texts = stored(_with_places(docs, compared).filter("places is not null").mapInArrow(cut, cut_kind), "phrase-texts")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["trigger", "phrase"], ignore_index=True)  # rows may repeat a document
@@ -199,11 +200,26 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) ->
         place = rows["place"].to_numpy()[which[new]]
         return pd.DataFrame({"doc": rows["doc"].to_numpy()[which[new]], "start": place - before[ends], "stop": place - before[new] + length})
 
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                data, start = row["before"] + row["after"], row["place"] - len(row["before"])
+                windows = len(data) - length + 1
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(windows, row["doc"])), pa.array(start + np.arange(windows)),
+                    pa.array([xxhash.xxh3_128_digest(data[i : i + length]) for i in range(windows)], pa.binary()),
+                ], names=["doc", "start", "window"])
+
+    # A trigger with very many phrases, as at the edge of a passage that countless documents share, would fill a task;
+    # its windows are counted by digest instead, which combines equal ones before the shuffle.
+    windows = texts.filter("hot").dropDuplicates(["trigger", "phrase"]).mapInArrow(digests, "doc long, start long, window binary")
+    often = windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1")
+    hot = windows.join(often, "window", "left_semi").select("doc", "start", (F.col("start") + length).alias("stop"))
     partly = (
-        texts.withColumn("part", F.pmod(F.xxhash64("trigger"), F.lit(groups)))
+        texts.filter("not hot").withColumn("part", F.pmod(F.xxhash64("trigger"), F.lit(groups)))
         .groupBy("part").applyInPandas(compare, "doc long, start long, stop long")
     )
-    return whole.union(partly)
+    return whole.union(partly).union(hot)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -211,22 +227,23 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A byte goes if any string of ``length`` bytes over it also starts elsewhere, in
     another document or in the same, with overlaps; every copy goes, and strings
-    are judged on the texts as given. Returns all columns of ``docs`` and
-    ``kept`` (the remaining UTF-8 bytes joined), ``n_bytes``, ``n_removed`` and
-    ``n_spans`` (removed runs). Null texts are empty, and shorter ones than ``length``
-    stay whole. Repeated rows are copies of each other. An empty table gives no
-    rows. Columns of ``docs`` with the names of results are replaced.
+    are judged on the texts as given. Returns the columns of ``docs`` with what is
+    left of ``text``, and ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
+    ``kept_sha256`` (of the remaining UTF-8 bytes joined). A character that a cut
+    leaves in part is not in ``text``. Null texts are empty, and shorter ones than
+    ``length`` stay whole. Repeated rows are copies of each other. An empty table
+    gives no rows. Columns of ``docs`` with the names of results are replaced.
     """
-    results = "doc long, kept binary, n_bytes long, n_removed long, n_spans long"
+    results = ["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
     texts = docs.select(row_key().alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     spans = stored(repeated_spans(texts, length), "repeated-spans")
-    others = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
+    others = [c for c in docs.columns if c not in results]
     rows = docs.select(row_key().alias("doc"), F.coalesce("text", F.lit("")).alias("text"), F.struct(*others).alias("row"))
     row_kind = rows.schema["row"].dataType.simpleString()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, sizes, removed, runs = [], [], [], []
+            kept, sizes, runs = [], [], []
             for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist(), strict=True):
                 data, starts, stops = text.encode(), [], []
                 if places:
@@ -234,18 +251,23 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 cuts = [0, *(x for span in zip(starts, stops, strict=True) for x in span), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)))
                 sizes.append(len(data))
-                removed.append(len(data) - len(kept[-1]))
                 runs.append(len(starts))
+            removed = [size - len(data) for size, data in zip(sizes, kept, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, runs))],
-                names=["row", "kept", "n_bytes", "n_removed", "n_spans"],
+                [
+                    batch.column("row"), pa.array([data.decode(errors="ignore") for data in kept], pa.string()),
+                    *(pa.array(x, pa.int64()) for x in (sizes, removed, runs)),
+                    pa.array([hashlib.sha256(data).hexdigest() for data in kept], pa.string()),
+                ],
+                names=["row", *results],
             )
 
-    done = _with_places(rows, spans).mapInArrow(remove, f"row {row_kind}, {results.partition(', ')[2]}")
-    return done.select("row.*", "kept", "n_bytes", "n_removed", "n_spans")
+    kind = f"row {row_kind}, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    done = _with_places(rows, spans).mapInArrow(remove, kind)
+    return done.select(*[F.col("text") if c == "text" else F.col(f"row.{c}") for c in docs.columns if c == "text" or c in others], *results[1:])
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without repeated strings of 400 bytes."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return remove_repeats(docs).drop("text")
