@@ -7,8 +7,10 @@ repeated rows get equal results and no operator drops them.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kiln.session import new_work_dir
 
@@ -67,3 +69,29 @@ def count_words(words: Column) -> Column:
         (F.size(words) > 1) & (F.element_at(words, -1) == ""), 1
     ).otherwise(0)
     return (F.size(words) - ends).cast("long")
+
+
+def with_columns(docs: DataFrame, kind: str, compute) -> DataFrame:
+    """``docs`` with columns that ``compute`` makes from each Arrow batch.
+
+    ``kind`` is the new columns' schema. ``compute`` takes an iterator of batches and
+    yields for each one the list of its new columns. New columns replace those of
+    the same name.
+    """
+    added = T._parse_datatype_string(kind)
+    kept = [c for c in docs.columns if c not in added.names]
+    schema = T.StructType([*(f for f in docs.schema if f.name in kept), *added])
+
+    def extend(batches):
+        waiting = []
+
+        def seen():
+            for batch in batches:
+                waiting.append(batch)
+                yield batch
+
+        for columns in compute(seen()):
+            batch = waiting.pop(0)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *columns], names=schema.names)
+
+    return docs.mapInArrow(extend, schema)
