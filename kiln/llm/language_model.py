@@ -199,7 +199,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     marked = docs.select("doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("learnt"))
-    counts = count_words(marked.filter("learnt"), tokens, "token-counts")
+    counts = stored(count_words(marked.filter("learnt"), tokens), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = most_frequent(counts, KNOWN)
     vocabulary = Vocabulary([w for w, _ in frequent], np.array([n for _, n in frequent], np.int64), total, distinct)

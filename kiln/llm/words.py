@@ -9,11 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.llm.common import stored
 
-
-def count_words(docs: DataFrame, split: Callable[[str], list[str]], purpose: str) -> DataFrame:
-    """``word`` and ``n``, its occurrences in the ``text`` of all ``docs``, written once."""
+def count_words(docs: DataFrame, split: Callable[[str], list[str]]) -> DataFrame:
+    """``word`` and ``n``, its occurrences in the ``text`` of all ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -23,11 +21,11 @@ def count_words(docs: DataFrame, split: Callable[[str], list[str]], purpose: str
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
     counted = docs.select("text").mapInArrow(count, "word string, n long")
-    return stored(counted.groupBy("word").agg(F.sum("n").alias("n")), purpose)
+    return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def most_frequent(counts: DataFrame, most: int) -> list[tuple[str, int]]:
-    """At most ``most`` words with their counts, the most frequent first.
+def most_frequent(counts: DataFrame, most: int, *more: str) -> list[tuple]:
+    """At most ``most`` words with their counts and ``more`` columns, the most frequent first.
 
     Words that are equally frequent are all in or all out, so no sort over the
     vocabulary is needed to find them.
@@ -37,7 +35,7 @@ def most_frequent(counts: DataFrame, most: int) -> list[tuple[str, int]]:
         if kept + words > most:
             break
         kept, least = kept + words, n
-    found = counts.filter(F.col("n") >= least).toPandas() if least is not None else None
+    found = counts.filter(F.col("n") >= least).select("word", "n", *more).toPandas() if least is not None else None
     if found is None:
         return []
-    return sorted(zip(found["word"], found["n"].tolist(), strict=True), key=lambda x: (-x[1], x[0]))
+    return sorted(zip(found["word"], found["n"].tolist(), *(found[c] for c in more), strict=True), key=lambda x: (-x[1], x[0]))
