@@ -67,16 +67,34 @@ def split(text: str) -> list[str]:
     return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
+#: An edge of a byte-pair lattice is one long, so that edges sort by rank, then from left to right.
+START_BITS, SIZE_BITS = 36, 10
+#: Words whose cut points fit the bits of a long.
+SHORT = 62
+
+
 def _by_rank(edges: Column, length: Column) -> Column:
-    """Cut points left when edges are taken from the highest score to the lowest, and from left to right."""
+    """Cut points left when edges are taken by rank: an edge between two cut points removes those inside it."""
+    start = lambda edge: (F.shiftright(edge, SIZE_BITS).bitwiseAND(F.lit((1 << START_BITS) - 1)))
+    size = lambda edge: edge.bitwiseAND(F.lit((1 << SIZE_BITS) - 1))
+    one = F.lit(1).cast("long")
+    bit = lambda place: F.call_function("shiftleft", one, place.cast("int"))
+
+    def take_bits(cuts: Column, edge: Column) -> Column:
+        first, last = bit(start(edge)), bit(start(edge) + size(edge))
+        ends = first.bitwiseOR(last)
+        return F.when(cuts.bitwiseAND(ends) == ends, cuts.bitwiseAND(F.bitwise_not(last - first)).bitwiseOR(ends)).otherwise(cuts)
 
     def take(cuts: Column, edge: Column) -> Column:
-        start, stop = edge["start"], edge["start"] + edge["size"]
-        whole = F.array_contains(cuts, start) & F.array_contains(cuts, stop)
-        return F.when(whole, F.filter(cuts, lambda cut: (cut <= start) | (cut >= stop))).otherwise(cuts)
+        first, last = start(edge), start(edge) + size(edge)
+        whole = F.array_contains(cuts, first) & F.array_contains(cuts, last)
+        return F.when(whole, F.filter(cuts, lambda cut: (cut <= first) | (cut >= last))).otherwise(cuts)
 
-    ordered = F.array_sort(F.transform(F.filter(edges, lambda e: e["size"] > 1), lambda e: F.struct((-e["score"]).alias("rank"), e["start"].alias("start"), e["size"].alias("size"))))
-    return F.aggregate(ordered, F.sequence(F.lit(1), length + 1), take)
+    ordered, places = F.array_sort(edges), F.sequence(one, (length + 1).cast("long"))
+    bits = F.aggregate(ordered, bit(length + 2) - 2, take_bits)
+    # The folded bits are bound once, as the only element of an array, and not folded again for each place.
+    short = F.flatten(F.transform(F.array(bits), lambda b: F.filter(places, lambda place: b.bitwiseAND(bit(place)) != 0)))
+    return F.when(length < SHORT, short).otherwise(F.aggregate(ordered, places, take))
 
 
 def _by_sum(edges: Column, length: Column, unknown: float) -> Column:
@@ -99,12 +117,16 @@ def encode_words(words: DataFrame, table: PieceTable, unigram: bool = False) ->
     """``words`` (distinct, not empty) with the ``pieces`` of each ``word``."""
     spark = words.sparkSession
     # An empty piece keeps words that have no edge. The table is as large as the model's vocabulary.
-    rows = [("", 0.0), *((piece, float(score)) for piece, score in table.scores.items())]
-    pieces = F.broadcast(spark.createDataFrame(rows, "piece string, score double"))
+    ranked = sorted(table.scores.items(), key=lambda x: -x[1])
+    rows = [("", 0.0, 0), *((piece, float(score), rank) for rank, (piece, score) in enumerate(ranked))]
+    pieces = F.broadcast(spark.createDataFrame(rows, "piece string, score double, rank long"))
     length = F.length("word")
     most = F.least(length - F.col("start") + 1, F.lit(table.longest))
     least = 1 if unigram else 2
     sizes = F.when(F.col("start") == 0, F.array(F.lit(0))).when(most >= least, F.sequence(F.lit(least), most))
+    edge = F.struct("score", "start", "size") if unigram else (
+        F.col("rank") * (1 << (START_BITS + SIZE_BITS)) + F.col("start") * F.lit(1 << SIZE_BITS) + F.col("size")
+    )
     lattice = (
         words.select("*", F.explode(F.sequence(F.lit(0), length)).alias("start"))
         .select("*", F.explode(sizes).alias("size"))
@@ -112,14 +134,13 @@ def encode_words(words: DataFrame, table: PieceTable, unigram: bool = False) ->
         .join(pieces, F.col("part") == F.col("piece"))
         .groupBy("word").agg(
             *[F.first(c).alias(c) for c in words.columns if c != "word"],
-            F.collect_list(F.struct(F.col("score").cast("double").alias("score"), "start", "size")).alias("edges"),
+            F.collect_list(F.when(F.col("size") > 0, edge)).alias("edges"),
         )
     )
-    edges = F.filter("edges", lambda e: e["size"] > 0)
-    cuts = _by_sum(edges, length, min(table.scores.values()) - 10.0) if unigram else _by_rank(edges, length)
+    cuts = _by_sum(F.col("edges"), length, min(table.scores.values()) - 10.0) if unigram else _by_rank(F.col("edges"), length)
     return lattice.withColumn("cuts", cuts).select(
         *words.columns,
-        F.expr("transform(sequence(1, size(cuts) - 1), i -> substring(word, cuts[i - 1], cuts[i] - cuts[i - 1]))").alias("pieces"),
+        F.expr("transform(sequence(1, size(cuts) - 1), i -> substring(word, int(cuts[i - 1]), int(cuts[i] - cuts[i - 1])))").alias("pieces"),
     )
 
 

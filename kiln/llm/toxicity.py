@@ -177,9 +177,11 @@ class Reader(dict):
             yield bad, own[bad], float(own.max(initial=0.0)), float(own[bad].sum())
 
 
-def score_documents(docs: DataFrame, model: Field) -> DataFrame:
+def score_documents(docs: DataFrame, model: Field, prefix: str = "") -> DataFrame:
     """``docs`` with ``score`` (0 to 1), ``predicted`` (1 from a score of 0.5) and ``spans``.
 
+    ``prefix`` goes before these names; columns of ``docs`` with the same are replaced.
+
     A span is a toxic word: its first character, the one after its last, and its
     marginal probability. Null and empty texts are scored as texts without toxic
     words. Every row is scored by its text alone; equal texts get equal scores.
@@ -200,7 +202,7 @@ def score_documents(docs: DataFrame, model: Field) -> DataFrame:
             span = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("weight", pa.float64())]))
             yield [pa.array(scores, pa.float64()), pa.array([int(s >= 0.5) for s in scores], pa.int32()), pa.array(spans, span)]
 
-    return with_columns(docs, f"score double, predicted int, spans {SPAN}", score)
+    return with_columns(docs, f"{prefix}score double, {prefix}predicted int, {prefix}spans {SPAN}", score)
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Field:
