@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,14 +26,18 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import read_table, row_key, stored, with_columns
+from kiln.llm.common import read_table, stored, with_columns
 from kiln.llm.words import count_words, most_frequent
 
 SPACE = "▁"
 #: A word with the spaces before it; no piece goes on after a word's end.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Documents whose tokens a task holds at once.
+ROWS = 500
+#: Words whose parts a task remembers.
+MOST_PARTS = 300_000
 #: Encoded words that every task knows.
-KNOWN = 1 << 19
+KNOWN = 1 << 18
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -49,6 +54,24 @@ class PieceTable:
         }
         self.scores = {piece: table.get_score(i) for piece, i in self.plain.items()}
         self.longest = max(map(len, self.plain))
+        self.joined = {piece[i : i + 2] for piece in self.plain for i in range(len(piece) - 1)}
+        self.parts: dict[str, list[str]] = {}
+
+    def split(self, text: str) -> list[str]:
+        """A text in the model's spelling, cut at spaces and wherever no piece can go on.
+
+        Most marks after a word are so cut off, which leaves far fewer distinct parts.
+        """
+        if len(self.parts) > MOST_PARTS:
+            self.parts.clear()
+        found = []
+        for word in WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []:
+            parts = self.parts.get(word)
+            if parts is None:
+                ends = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined]
+                parts = self.parts[word] = [sys.intern(word[a:b]) for a, b in zip([0, *ends], [*ends, len(word)], strict=True)]
+            found += parts
+        return found
 
     def ids(self, pieces: list[str]) -> list[int]:
         """Ids of pieces; a character that is no piece becomes its UTF-8 bytes."""
@@ -62,11 +85,6 @@ class PieceTable:
         return b"".join(self.raw.get(i, b"") for i in ids).decode(errors="replace")[1:]
 
 
-def split(text: str) -> list[str]:
-    """Words of a text in the model's spelling, each with the spaces before it."""
-    return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
-
-
 #: An edge of a byte-pair lattice is one long, so that edges sort by rank, then from left to right.
 START_BITS, SIZE_BITS = 36, 10
 #: Words whose cut points fit the bits of a long.
@@ -162,48 +180,46 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
             ids = [np.array(sent_table.value.ids(pieces), "<i4").tobytes() for pieces in batch.column("pieces").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(ids, pa.binary())], names=["word", "n", "ids"])
 
-    words = count_words(docs, split)
+    words = count_words(docs, lambda text: sent_table.value.split(text))
     encoded = stored(encode_words(words, table, unigram).mapInArrow(to_ids, "word string, n long, ids binary"), "encoded-words")
     sent = spark.sparkContext.broadcast(most_frequent(encoded, known, "ids"))
 
-    def ask(batches: Iterator[pa.RecordBatch], with_codes: bool) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = {word: i for i, (word, _, _) in enumerate(sent.value)}
         for batch in batches:
             codes, asked = [], []
             for text in batch.column("text").to_pylist():
                 unknown: dict[str, int] = {}
-                code = [index[w] if w in index else -1 - unknown.setdefault(w, len(unknown)) for w in split(text or "")]
-                if with_codes:
-                    codes.append(zstandard.compress(np.array(code, "<i4").tobytes(), 1))
+                code = [index[w] if w in index else -1 - unknown.setdefault(w, len(unknown)) for w in sent_table.value.split(text or "")]
+                codes.append(zstandard.compress(np.array(code, "<i4").tobytes(), 1))
                 asked.append(list(unknown))
-            if with_codes:
-                yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("doc_id"), pa.array(codes, pa.binary())], names=["doc", "doc_id", "codes"])
-            else:
-                yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(asked, pa.list_(pa.string()))], names=["doc", "asked"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(codes, pa.binary()), pa.array(asked, pa.list_(pa.string()))],
+                names=["doc_id", "codes", "asked"],
+            )
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_ids = [np.frombuffer(ids, "<i4") for _, _, ids in sent.value]
         for batch in batches:
-            filled = [np.zeros(0, np.int32)]
-            lengths = [0]
-            for codes, answers in zip(batch.column("codes").to_pylist(), batch.column("answers").to_pylist(), strict=True):
-                own = {-1 - answer["slot"]: np.frombuffer(answer["ids"], "<i4") for answer in answers or []}
-                found = [known_ids[c] if c >= 0 else own[c] for c in np.frombuffer(zstandard.decompress(codes), "<i4").tolist()]
-                filled.extend(found)
-                lengths.append(sum(map(len, found)))
-            ids = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate(filled), pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
+            for lo in range(0, len(batch), ROWS):
+                part = batch.slice(lo, ROWS)
+                filled = []
+                for codes, answers in zip(part.column("codes").to_pylist(), part.column("answers").to_pylist(), strict=True):
+                    own = {-1 - answer["slot"]: answer["ids"] for answer in answers or []}
+                    found = np.frombuffer(zstandard.decompress(codes), "<i4").tolist()
+                    filled.append(b"".join([sent.value[c][2] if c >= 0 else own[c] for c in found]))
+                offsets = np.cumsum([0, *(len(ids) // 4 for ids in filled)])
+                ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(filled), "<i4")))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], names=["doc_id", "ids"])
 
     id_kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select(row_key().alias("doc"), "doc_id", "text")
-    questions = texts.mapInArrow(lambda b: ask(b, False), "doc long, asked array<string>")
+    looked_up = docs.select("doc_id", "text").mapInArrow(look_up, f"doc_id {id_kind}, codes binary, asked array<string>")
+    looked_up = stored(looked_up.withColumn("row", F.monotonically_increasing_id()), "word-codes")
     answers = (
-        questions.select("doc", F.posexplode("asked").alias("slot", "word"))
+        looked_up.select("row", F.posexplode("asked").alias("slot", "word"))
         .join(encoded.select("word", "ids"), "word")
-        .groupBy("doc").agg(F.collect_list(F.struct("slot", "ids")).alias("answers"))  # as many as a text has words
+        .groupBy("row").agg(F.collect_list(F.struct("slot", "ids")).alias("answers"))  # as many as a text has words
     )
-    coded = texts.mapInArrow(lambda b: ask(b, True), f"doc long, doc_id {id_kind}, codes binary")
-    return coded.join(answers, "doc", "left").mapInArrow(fill, f"doc_id {id_kind}, ids array<int>")
+    return looked_up.drop("asked").join(answers, "row", "left").mapInArrow(fill, f"doc_id {id_kind}, ids array<int>")
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -212,7 +228,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
         for batch in batches:
-            yield [pa.array([sent.value.text(ids or []) for ids in batch.column("ids").to_pylist()], pa.string())]
+            yield [pa.array([sent.value.text(ids.as_py() or []) for ids in batch.column("ids")], pa.string())]
 
     return with_columns(encoded, "text string", read)
 

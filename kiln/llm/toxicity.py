@@ -11,6 +11,7 @@ toxic spans, and a logistic curve over them its score.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -78,16 +79,21 @@ def _telling(texts: list[list[str]], toxic: np.ndarray) -> dict[str, int]:
     Near copies would make every word of theirs telling, so of texts whose distinct
     words have the same four smallest hashes only one counts.
     """
-    counts, families = {True: Counter(), False: Counter()}, {}
+    families = {}
     for words, label in zip(texts, toxic, strict=True):
         distinct = set(words)
         families.setdefault(tuple(sorted(map(xxhash.xxh3_64_intdigest, distinct))[:4]), (distinct, bool(label)))
+    counts = {True: Counter(), False: Counter()}
     for distinct, label in families.values():
-        counts[label].update({f for w in distinct for f in features(w)})
+        if label:
+            counts[True].update({f for w in distinct for f in features(w)})
+    often = {f for f, n in counts[True].items() if n >= 3}
+    for distinct, label in families.values():
+        if not label:
+            counts[False].update({f for w in distinct for f in features(w) if f in often})
     share = sum(label for _, label in families.values()) / max(len(families), 1)
-    often = [f for f, n in counts[True].items() if n >= 3]
     found = {}
-    for f in often:
+    for f in sorted(often):
         t, c = counts[True][f], counts[False][f]
         gain = t * np.log(t / (t + c) / share) + (c * np.log(c / (t + c) / (1 - share)) if c else 0)
         if t / (t + c) > max(0.8, share) and gain > np.log(len(often)):
@@ -110,12 +116,13 @@ def train(texts: Iterable[str | None], labels: Iterable[int]) -> Field:
 
     With one label only, or none at all, every score is low.
     """
-    words = [WORD.findall((text or "").lower()) for text in texts]
+    words = [[sys.intern(word) for word in WORD.findall((text or "").lower())] for text in texts]
     toxic = np.array(list(labels), bool)
     telling, model = _telling(words, toxic), Field()
     if not telling:
         return model
-    held = [[sorted(telling[f] for f in features(w) if f in telling) for w in text] for text in words]
+    known = {w: tuple(sorted(telling[f] for f in features(w) if f in telling)) for text in words for w in set(text)}
+    held = [[known[w] for w in text] for text in words]
     chains = [(text[i : i + CHAIN], label) for text, label in zip(held, toxic, strict=True) for i in range(0, len(text), CHAIN)]
     order = np.random.default_rng(1).permutation(len(chains))
     chains = [chains[i] for i in sorted(order, key=lambda i: not any(chains[i][0]))[:TRAINING_CHAINS]]
