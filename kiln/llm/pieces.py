@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import os
 import re
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,13 +33,22 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Documents whose tokens a task holds at once.
 ROWS = 500
-#: Words whose parts a task remembers.
-MOST_PARTS = 300_000
+#: Words whose codes a task remembers.
+MOST_WORDS = 300_000
 #: Encoded words that every task knows.
 KNOWN = 1 << 18
 MODEL_FILE = "piece_bpe_32k.model"
 
 
+def split(text: str) -> list[str]:
+    """Words of a text in the model's spelling, each with the spaces before it."""
+    if not text:
+        return []
+    if SPACE in text or "  " in text or text[0] == " " or text[-1] == " ":
+        return WORD.findall(SPACE + text.replace(" ", SPACE))
+    return (SPACE + text.replace(" ", " " + SPACE)).split(" ")
+
+
 class PieceTable:
     """Pieces and scores of a SentencePiece model file with byte pieces."""
 
@@ -53,25 +61,21 @@ class PieceTable:
             if not (table.is_byte(i) or table.is_control(i) or table.is_unknown(i) or table.is_unused(i))
         }
         self.scores = {piece: table.get_score(i) for piece, i in self.plain.items()}
+        self.raw = [b"" for _ in ids]  # other pieces, such as the end of a text, stand for no text
+        for piece, i in self.plain.items():
+            self.raw[i] = piece.replace(SPACE, " ").encode()
+        for byte, i in self.bytes.items():
+            self.raw[i] = bytes([byte])
         self.longest = max(map(len, self.plain))
         self.joined = {piece[i : i + 2] for piece in self.plain for i in range(len(piece) - 1)}
-        self.parts: dict[str, list[str]] = {}
 
-    def split(self, text: str) -> list[str]:
-        """A text in the model's spelling, cut at spaces and wherever no piece can go on.
+    def parts(self, word: str) -> list[str]:
+        """A word cut wherever no piece goes on.
 
         Most marks after a word are so cut off, which leaves far fewer distinct parts.
         """
-        if len(self.parts) > MOST_PARTS:
-            self.parts.clear()
-        found = []
-        for word in WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []:
-            parts = self.parts.get(word)
-            if parts is None:
-                ends = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined]
-                parts = self.parts[word] = [sys.intern(word[a:b]) for a, b in zip([0, *ends], [*ends, len(word)], strict=True)]
-            found += parts
-        return found
+        ends = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined]
+        return [word[a:b] for a, b in zip([0, *ends], [*ends, len(word)], strict=True)]
 
     def ids(self, pieces: list[str]) -> list[int]:
         """Ids of pieces; a character that is no piece becomes its UTF-8 bytes."""
@@ -79,10 +83,7 @@ class PieceTable:
 
     def text(self, ids: list[int]) -> str:
         """The text that ``ids`` stand for."""
-        if not hasattr(self, "raw"):
-            self.raw = {i: p.replace(SPACE, " ").encode() for p, i in self.plain.items()}
-            self.raw |= {i: bytes([b]) for b, i in self.bytes.items()}
-        return b"".join(self.raw.get(i, b"") for i in ids).decode(errors="replace")[1:]
+        return b"".join([self.raw[i] for i in ids]).decode(errors="replace")[1:]
 
 
 #: An edge of a byte-pair lattice is one long, so that edges sort by rank, then from left to right.
@@ -180,18 +181,27 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
             ids = [np.array(sent_table.value.ids(pieces), "<i4").tobytes() for pieces in batch.column("pieces").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(ids, pa.binary())], names=["word", "n", "ids"])
 
-    words = count_words(docs, lambda text: sent_table.value.split(text))
+    words = count_words(docs, split, lambda word: sent_table.value.parts(word))
     encoded = stored(encode_words(words, table, unigram).mapInArrow(to_ids, "word string, n long, ids binary"), "encoded-words")
     sent = spark.sparkContext.broadcast(most_frequent(encoded, known, "ids"))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = {word: i for i, (word, _, _) in enumerate(sent.value)}
+        table, pack, known_words = sent_table.value, zstandard.ZstdCompressor(1), {}
         for batch in batches:
             codes, asked = [], []
             for text in batch.column("text").to_pylist():
-                unknown: dict[str, int] = {}
-                code = [index[w] if w in index else -1 - unknown.setdefault(w, len(unknown)) for w in sent_table.value.split(text or "")]
-                codes.append(zstandard.compress(np.array(code, "<i4").tobytes(), 1))
+                code, unknown = [], {}
+                for word in split(text or ""):
+                    if word in known_words:
+                        code += known_words[word]
+                        continue
+                    parts = table.parts(word)
+                    own = [index[p] if p in index else -1 - unknown.setdefault(p, len(unknown)) for p in parts]
+                    code += own
+                    if min(own) >= 0 and len(known_words) < MOST_WORDS:
+                        known_words[word] = own
+                codes.append(pack.compress(np.array(code, "<i4").tobytes()))
                 asked.append(list(unknown))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(codes, pa.binary()), pa.array(asked, pa.list_(pa.string()))],
@@ -199,14 +209,15 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
             )
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_ids, pack = [ids for _, _, ids in sent.value], zstandard.ZstdDecompressor()
         for batch in batches:
             for lo in range(0, len(batch), ROWS):
                 part = batch.slice(lo, ROWS)
                 filled = []
                 for codes, answers in zip(part.column("codes").to_pylist(), part.column("answers").to_pylist(), strict=True):
                     own = {-1 - answer["slot"]: answer["ids"] for answer in answers or []}
-                    found = np.frombuffer(zstandard.decompress(codes), "<i4").tolist()
-                    filled.append(b"".join([sent.value[c][2] if c >= 0 else own[c] for c in found]))
+                    found = np.frombuffer(pack.decompress(codes), "<i4").tolist()
+                    filled.append(b"".join([known_ids[c] if c >= 0 else own[c] for c in found]))
                 offsets = np.cumsum([0, *(len(ids) // 4 for ids in filled)])
                 ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(filled), "<i4")))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], names=["doc_id", "ids"])
@@ -228,7 +239,10 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
         for batch in batches:
-            yield [pa.array([sent.value.text(ids.as_py() or []) for ids in batch.column("ids")], pa.string())]
+            lists = batch.column("ids")
+            ends = np.cumsum(np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64)
+            ids = lists.flatten().to_numpy()
+            yield [pa.array([sent.value.text(ids[a:b].tolist()) for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.string())]
 
     return with_columns(encoded, "text string", read)
 

@@ -10,14 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def count_words(docs: DataFrame, split: Callable[[str], list[str]]) -> DataFrame:
-    """``word`` and ``n``, its occurrences in the ``text`` of all ``docs``."""
+def count_words(docs: DataFrame, split: Callable[[str], list[str]], parts: Callable[[str], list[str]] | None = None) -> DataFrame:
+    """``word`` and ``n``, its occurrences in the ``text`` of all ``docs``.
+
+    With ``parts``, words are cut further by it, and their parts are counted.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = Counter()
             for text in batch.column("text").to_pylist():
                 counts.update(split(text or ""))
+            if parts:
+                words, counts = counts, Counter()
+                for word, n in words.items():
+                    for part in parts(word):
+                        counts[part] += n
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
     counted = docs.select("text").mapInArrow(count, "word string, n long")
