@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Documents whose words a task counts before it hands them on.
+ROWS = 3000
+
 
 def count_words(docs: DataFrame, split: Callable[[str], list[str]], parts: Callable[[str], list[str]] | None = None) -> DataFrame:
     """``word`` and ``n``, its occurrences in the ``text`` of all ``docs``.
@@ -17,7 +20,7 @@ def count_words(docs: DataFrame, split: Callable[[str], list[str]], parts: Calla
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(lo, ROWS) for whole in batches for lo in range(0, len(whole), ROWS)):
             counts = Counter()
             for text in batch.column("text").to_pylist():
                 counts.update(split(text or ""))
