@@ -11,17 +11,21 @@ share of all rows would put all of them in one task, so keys with at least
 partitioned by (key, start, tiebreak) so one key spans many tasks, ``lead``
 runs within each range partition, and each partition's last row takes the
 start of the key's first row in the next partition, from a small table of
-partition heads.
+partition heads. The partitioned rows are written once and then read for both,
+since partitioning them a second time may draw other borders. Rows without a
+key count as one key, as in a window, and take the same route when many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.operators.joins import MAX_HOT_KEYS, enrich, fits, hot_keys
+from kiln.operators.joins import checked_broadcast, fits
+from kiln.session import new_work_dir
 
 HOT_KEY_ROWS = 1_000_000
 
@@ -42,13 +46,13 @@ def close_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str,
     order = [F.col(start).asc_nulls_last()] + [F.col(t).asc_nulls_last() for t in tiebreak]
     threshold = _setting(df, "kiln.window.hotKeyRows", HOT_KEY_ROWS) \
         if hot_key_rows is None else hot_key_rows
-    hot = hot_keys(df, keys, threshold)
-    if fits(hot, 0) or not fits(hot, MAX_HOT_KEYS):
+    hot = df.groupBy(*keys).count().where(F.col("count") >= threshold).drop("count")
+    if fits(hot, 0):
         window = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumn(end, F.lead(F.col(start)).over(window))
     names = [f"__hot_{i}" for i in range(len(keys))]
-    marked = enrich(df, hot.toDF(*names).withColumn("__is_hot", F.lit(True)), keys, names) \
-        .drop(*names)
+    hot = hot.toDF(*names).withColumn("__is_hot", F.lit(True))
+    marked = df.join(checked_broadcast(hot) or hot, _same(keys, names), "left").drop(*names)
     cold = marked.where(F.col("__is_hot").isNull()).drop("__is_hot")
     heavy = marked.where(F.col("__is_hot")).drop("__is_hot")
     window = Window.partitionBy(*keys).orderBy(*order)
@@ -56,12 +60,19 @@ def close_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str,
         .unionByName(_ranged_lead(heavy, keys, start, end, order))
 
 
+def _same(left: Sequence[str], right: Sequence[str]) -> Column:
+    """True when the columns are equal in pairs, or both NULL."""
+    return reduce(Column.__and__, [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(left, right, strict=True)])
+
+
 def _ranged_lead(df: DataFrame, keys: Sequence[str], start: str, end: str,
                  order: Sequence[Column]) -> DataFrame:
     """``lead(start)`` per key over rows range-partitioned across many tasks."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    ranged = df.repartitionByRange(parts, *sort).withColumn("__part", F.spark_partition_id())
+    path = new_work_dir(df.sparkSession, "key-ranges")
+    df.repartitionByRange(parts, *sort).withColumn("__part", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     within = Window.partitionBy("__part", *keys).orderBy(*order)
     led = ranged.withColumn("__lead", F.lead(F.col(start)).over(within)) \
         .withColumn("__last", F.lead(F.lit(True)).over(within).isNull())
@@ -72,8 +83,8 @@ def _ranged_lead(df: DataFrame, keys: Sequence[str], start: str, end: str,
         F.col("__part").alias("__np"), *[F.col(k).alias(f"__nk_{i}") for i, k in enumerate(keys)],
         "__next",
     )
-    joined = enrich(led, nexts, ["__part", *keys],
-                    ["__np", *[f"__nk_{i}" for i in range(len(keys))]])
+    same = _same(["__part", *keys], ["__np", *[f"__nk_{i}" for i in range(len(keys))]])
+    joined = led.join(checked_broadcast(nexts) or nexts, same, "left")
     result = joined.withColumn(end, F.when(F.col("__last"), F.col("__next")).otherwise(F.col("__lead")))
     return result.select(*df.columns) if end in df.columns else result.select(*df.columns, end)
 

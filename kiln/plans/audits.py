@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from kiln import specs
 from kiln.operators import quality as Q
 from kiln.operators.quality import Rule, union_all
-from kiln.plans.layers import with_warehouse
 from kiln.plans.star import DEFAULT_AS_OF, Star, build_star
 from kiln.sources.tables import read_feeds, read_table
 
@@ -180,7 +179,7 @@ def _gold_tables(star: Star) -> dict[str, DataFrame]:
 # ------------------------------------------------------------------- reports
 
 def _bronze_check(spark: SparkSession, root: str, check: str) -> DataFrame:
-    feeds = read_feeds(spark, root)
+    feeds = read_feeds(spark, root, split=False)
     return union_all([
         Q.audit_table(feeds[name], "bronze", name, spec.key, [check])
         for name, spec in specs.BRONZE.items()
@@ -330,8 +329,7 @@ def enforce_max_length(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- reference SQL
-# DuckDB SQL that states the audit and constraint results, over the raw feed
-# tables and the silver and gold tables of ``kiln.plans.layers.with_warehouse``.
+# DuckDB SQL that states the audit results of the raw feed tables.
 
 def table_check_sql(layer: str, table: str, source: str, key: str, check: str) -> str:
     """One table check as a one-row DuckDB SELECT."""
@@ -383,24 +381,6 @@ GOLD_SOURCES = {
 }
 
 
-def silver_audit_sql() -> list[str]:
-    """One SELECT per silver-layer rule."""
-    return [
-        rule_sql("silver", name, SILVER_SOURCES[name], rule)
-        for name, rules in silver_rules(DEFAULT_AS_OF).items() for rule in rules
-    ]
-
-
-def gold_audit_sql() -> list[str]:
-    """One SELECT per gold-layer table check and rule."""
-    selects = []
-    for name, spec in specs.GOLD.items():
-        selects += [table_check_sql("gold", name, GOLD_SOURCES[name], spec.key, check)
-                    for check in Q.ALL_TABLE_CHECKS]
-        selects += [rule_sql("gold", name, GOLD_SOURCES[name], rule) for rule in GOLD_RULES[name]]
-    return selects
-
-
 CHECK_NOT_EMPTY_SQL = union_sql([
     table_check_sql("bronze", n, n, s.key, Q.INSERT_VALUE_CHECK) for n, s in specs.BRONZE.items()
 ])
@@ -411,77 +391,7 @@ CHECK_DUPLICATE_KEYS_SQL = union_sql([
     table_check_sql("bronze", n, n, s.key, Q.DUPLICATE_KEY_CHECK) for n, s in specs.BRONZE.items()
 ])
 
-AUDIT_TABLE_SQL = with_warehouse(union_sql(
-    [table_check_sql("silver", "crm_cust_info", "silver_customers", "cst_id", c)
-     for c in Q.ALL_TABLE_CHECKS]
-    + [table_check_sql("bronze", "crm_cust_info", "crm_cust_info", "cst_key", c)
-       for c in Q.ALL_TABLE_CHECKS]
-    + [table_check_sql("bronze", "crm_sales_details", "crm_sales_details", "sls_prd_key", c)
-       for c in Q.ALL_TABLE_CHECKS]
-))
 
 AUDIT_RULES_SQL = union_sql([
     rule_sql("bronze", "crm_sales_details", "crm_sales_details", r) for r in RAW_SALES_RULES
 ])
-
-RULE_PRODUCT_DATES_SQL = with_warehouse(union_sql([
-    rule_sql("bronze", "crm_prd_info", "crm_prd_info", PRODUCT_DATE_RULE),
-    rule_sql("silver", "crm_prd_info", "silver_products", PRODUCT_DATE_RULE),
-]))
-RULE_SALES_CONSISTENCY_SQL = with_warehouse(union_sql([
-    rule_sql("bronze", "crm_sales_details", "crm_sales_details", SALES_CONSISTENCY_RULE),
-    rule_sql("silver", "crm_sales_details", "silver_sales", SALES_CONSISTENCY_RULE),
-]))
-RULE_SALES_DATES_SQL = with_warehouse(
-    rule_sql("silver", "crm_sales_details", "silver_sales", SALES_DATES_RULE))
-RULE_BIRTHDATE_SQL = with_warehouse(union_sql([
-    rule_sql("bronze", "erp_cust_az12", "erp_cust_az12", birthdate_rule(DEFAULT_AS_OF)),
-    rule_sql("silver", "erp_cust_az12", "silver_demographics", birthdate_rule(DEFAULT_AS_OF)),
-]))
-RULE_GENDER_DOMAIN_SQL = with_warehouse(union_sql([
-    rule_sql("gold", "dim_customers", "gold_dim_customers", GENDER_DOMAIN_RULE),
-    rule_sql("silver", "crm_cust_info",
-             "(SELECT cst_gndr AS gender FROM silver_customers) decoded", GENDER_DOMAIN_RULE),
-]))
-RULE_COST_SQL = with_warehouse(rule_sql("gold", "dim_products", "gold_dim_products", COST_RULE))
-RULE_SHIPPING_DATE_SQL = with_warehouse(
-    rule_sql("gold", "fact_sales", "gold_fact_sales", SHIPPING_DATE_RULE))
-RULE_SALES_AMOUNT_SQL = with_warehouse(
-    rule_sql("gold", "fact_sales", "gold_fact_sales", SALES_AMOUNT_RULE))
-
-
-def _constraint_sql(table: str, constraint: str, column: str, count: str, source: str) -> str:
-    return (
-        f"SELECT '{table}' AS table_name, '{constraint}' AS \"constraint\", "
-        f"'{column}' AS column_name, CAST({count} AS BIGINT) AS violations FROM {source}"
-    )
-
-
-ENFORCE_NOT_NULL_SQL = with_warehouse(union_sql([
-    _constraint_sql(n, "NOT_NULL", c, f"count(*) FILTER (WHERE {c} IS NULL)", GOLD_SOURCES[n])
-    for n, s in specs.GOLD.items() for c in s.required
-]))
-
-ENFORCE_PRIMARY_KEY_SQL = with_warehouse(union_sql([
-    _constraint_sql(
-        n, "PRIMARY_KEY", s.primary_key, "count(*)",
-        f"(SELECT {s.primary_key} FROM {GOLD_SOURCES[n]} WHERE {s.primary_key} IS NOT NULL "
-        f"GROUP BY {s.primary_key} HAVING count(*) > 1) repeated")
-    for n, s in specs.GOLD.items() if s.primary_key
-]))
-
-ENFORCE_FOREIGN_KEYS_SQL = with_warehouse(union_sql([
-    _constraint_sql(
-        "fact_sales", "FOREIGN_KEY", column, "count(*)",
-        f"(SELECT 1 FROM gold_fact_sales f WHERE f.{column} IS NOT NULL AND NOT EXISTS "
-        f"(SELECT 1 FROM {GOLD_SOURCES[parent]} p WHERE p.{parent_col} = f.{column})) orphans")
-    for column, (parent, parent_col) in specs.FACT_SALES.foreign_keys.items()
-]))
-
-ENFORCE_MAX_LENGTH_SQL = with_warehouse(union_sql(
-    [_constraint_sql(n, "MAX_LENGTH", c, f"count(*) FILTER (WHERE length(rtrim({c})) > {w})", n)
-     for n, s in specs.BRONZE.items() for c, w in s.widths.items()]
-    + [_constraint_sql(n, "MAX_LENGTH", c, f"count(*) FILTER (WHERE length(rtrim({c})) > {w})",
-                       GOLD_SOURCES[n])
-       for n, s in specs.GOLD.items() for c, w in s.widths.items()]
-))

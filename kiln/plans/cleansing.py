@@ -20,7 +20,6 @@ from kiln.operators.history import current_rows
 from kiln.operators.quality import union_all
 from kiln.plans import silver
 from kiln.plans.gold import join_customer_demographics
-from kiln.plans.layers import SQL_AS_OF, int_date_sql, with_warehouse
 from kiln.plans.star import DEFAULT_AS_OF, build_star
 from kiln.sources.tables import read_table
 
@@ -208,150 +207,3 @@ def stamp_load_time(spark: SparkSession, root: str,
                     loaded_at: dt.datetime = dt.datetime(2025, 1, 1, 6, 0, 0)) -> DataFrame:
     """Categories stamped with one load time for the whole load."""
     return silver.stamp(read_table(spark, root, "erp_px_cat_g1v2"), "dwh_created_at", loaded_at)
-
-
-# --------------------------------------------------------------- reference SQL
-# DuckDB SQL over the raw feed tables that states what each rule returns.
-
-DROP_NULL_KEYS_SQL = "SELECT * FROM crm_cust_info WHERE cst_id IS NOT NULL"
-
-TRIM_TEXT_SQL = """
-    SELECT 'crm_cust_info' AS source, cst_id, cst_key, trim(cst_firstname) AS first_name,
-           trim(cst_lastname) AS last_name, CAST(NULL AS VARCHAR) AS id,
-           CAST(NULL AS VARCHAR) AS cat, CAST(NULL AS VARCHAR) AS subcat,
-           CAST(NULL AS VARCHAR) AS maintenance
-    FROM crm_cust_info
-    UNION ALL
-    SELECT 'erp_px_cat_g1v2', NULL, NULL, NULL, NULL, trim(id), trim(cat), trim(subcat),
-           trim(maintenance)
-    FROM erp_px_cat_g1v2"""
-
-DECODE_MARITAL_STATUS_SQL = """
-    SELECT cst_id, cst_key, cst_marital_status,
-           CASE WHEN cst_marital_status IS NULL THEN 'n/a'
-                WHEN upper(trim(cst_marital_status)) = 'M' THEN 'Married'
-                WHEN upper(trim(cst_marital_status)) = 'S' THEN 'Single' END AS marital_status
-    FROM crm_cust_info"""
-
-DECODE_CRM_GENDER_SQL = """
-    SELECT cst_id, cst_key, cst_gndr,
-           CASE WHEN cst_gndr IS NULL THEN 'n/a'
-                WHEN upper(trim(cst_gndr)) = 'M' THEN 'Male'
-                WHEN upper(trim(cst_gndr)) = 'F' THEN 'Female' END AS gender
-    FROM crm_cust_info"""
-
-DECODE_PRODUCT_LINE_SQL = """
-    SELECT prd_id, prd_line,
-           CASE upper(trim(prd_line)) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road'
-                WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring' ELSE 'N/A' END AS product_line
-    FROM crm_prd_info"""
-
-DECODE_ERP_GENDER_SQL = """
-    SELECT cid, gen,
-           CASE WHEN upper(trim(gen)) IN ('F', 'FEMALE') THEN 'Female'
-                WHEN upper(trim(gen)) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gender
-    FROM erp_cust_az12"""
-
-NORMALIZE_COUNTRY_SQL = """
-    SELECT cid, cntry,
-           CASE WHEN trim(cntry) = 'DE' THEN 'Germany'
-                WHEN trim(cntry) IN ('US', 'USA') THEN 'United States'
-                WHEN cntry IS NULL OR trim(cntry) = '' THEN 'n/a'
-                ELSE trim(cntry) END AS country
-    FROM erp_loc_a101"""
-
-SPLIT_PRODUCT_KEY_SQL = """
-    SELECT prd_id, prd_key, replace(substring(prd_key, 1, 5), '-', '_') AS cat_id,
-           substring(prd_key, 7) AS product_number
-    FROM crm_prd_info"""
-
-DEFAULT_MISSING_COST_SQL = """
-    SELECT prd_id, prd_cost, coalesce(prd_cost, 0.0) AS cost FROM crm_prd_info"""
-
-PARSE_INT_DATES_SQL = f"""
-    SELECT sls_ord_num, sls_prd_key,
-           {int_date_sql('sls_order_dt')} AS order_date,
-           {int_date_sql('sls_ship_dt')} AS ship_date,
-           {int_date_sql('sls_due_dt')} AS due_date
-    FROM crm_sales_details"""
-
-_REPAIRED_AMOUNT_SQL = """
-    CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> abs(sls_quantity * sls_price)
-         THEN abs(sls_quantity * sls_price) ELSE sls_sales END"""
-
-_REPAIRED_PRICE_SQL = """
-    CASE WHEN sls_quantity <> 0 AND (sls_price IS NULL OR sls_price <= 0)
-         THEN CAST(abs(sls_sales) // abs(sls_quantity) AS DOUBLE) ELSE sls_price END"""
-
-REPAIR_SALES_AMOUNT_SQL = f"""
-    SELECT sls_ord_num, sls_prd_key, sls_sales, sls_quantity, sls_price,
-           CAST(round_even({_REPAIRED_AMOUNT_SQL}, 0) AS INTEGER) AS sales_amount
-    FROM crm_sales_details"""
-
-REPAIR_UNIT_PRICE_SQL = f"""
-    SELECT sls_ord_num, sls_prd_key, sls_sales, sls_quantity, sls_price,
-           {_REPAIRED_PRICE_SQL} AS price
-    FROM crm_sales_details"""
-
-CONFORM_TYPES_SQL = f"""
-    SELECT sls_ord_num, sls_prd_key,
-           CAST(round_even({_REPAIRED_AMOUNT_SQL}, 0) AS INTEGER) AS sales_amount,
-           CAST(CAST({_REPAIRED_PRICE_SQL} AS VARCHAR) AS DECIMAL(10, 2)) AS price
-    FROM crm_sales_details"""
-
-STRIP_ID_PREFIX_SQL = """
-    SELECT cid, CASE WHEN length(cid) > 10 THEN substring(cid, 4) ELSE cid END AS customer_number
-    FROM erp_cust_az12"""
-
-STRIP_ID_SEPARATORS_SQL = """
-    SELECT cid, replace(cid, '-', '') AS customer_number FROM erp_loc_a101"""
-
-NULL_IMPLAUSIBLE_BIRTHDATE_SQL = f"""
-    SELECT cid, bdate,
-           CASE WHEN bdate > {SQL_AS_OF} THEN NULL
-                WHEN ({SQL_AS_OF} - bdate) // 365 > 100 THEN NULL
-                ELSE bdate END AS birthday
-    FROM erp_cust_az12"""
-
-SURROGATE_KEY_SQL = """
-    SELECT 'customer' AS entity, source_id, md5(source_id || 'crm') AS surrogate_key
-    FROM (SELECT DISTINCT CAST(cst_id AS VARCHAR) AS source_id FROM crm_cust_info)
-    UNION ALL
-    SELECT 'product', source_id, md5(source_id || 'crm')
-    FROM (SELECT DISTINCT CAST(prd_id AS VARCHAR) AS source_id FROM crm_prd_info)
-    UNION ALL
-    SELECT 'order', source_id, md5(source_id || 'crm')
-    FROM (SELECT DISTINCT sls_ord_num AS source_id FROM crm_sales_details)"""
-
-RESOLVE_GENDER_SQL = with_warehouse("""
-    SELECT c.cst_id, c.cst_gndr AS crm_gender, d.gen AS erp_gender,
-           coalesce(nullif(c.cst_gndr, 'n/a'), d.gen, 'n/a') AS gender
-    FROM silver_customers c LEFT JOIN silver_demographics d ON c.cst_key = d.cid""")
-
-REBUILD_VALIDITY_SQL = """
-    SELECT prd_id, prd_key, prd_start_dt,
-           lead(prd_start_dt) OVER (PARTITION BY prd_key
-                                    ORDER BY prd_start_dt ASC NULLS LAST, prd_id ASC NULLS LAST)
-             AS prd_end_dt
-    FROM crm_prd_info"""
-
-CURRENT_VERSIONS_SQL = f"""
-    SELECT * FROM ({REBUILD_VALIDITY_SQL}) rebuilt WHERE prd_end_dt IS NULL"""
-
-DEDUPE_CUSTOMERS_SQL = """
-    SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,
-           cst_create_date
-    FROM (
-      SELECT *, row_number() OVER (
-               PARTITION BY cst_id
-               ORDER BY upper(cst_marital_status) DESC NULLS FIRST,
-                        cst_create_date DESC NULLS LAST,
-                        cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST,
-                        cst_lastname ASC NULLS FIRST, cst_gndr ASC NULLS FIRST,
-                        cst_marital_status ASC NULLS FIRST) AS rn
-      FROM crm_cust_info WHERE cst_id IS NOT NULL) ranked
-    WHERE rn = 1"""
-
-STAMP_LOAD_TIME_SQL = """
-    SELECT id, cat, subcat, maintenance, TIMESTAMP '2025-01-01 06:00:00' AS dwh_created_at
-    FROM erp_px_cat_g1v2"""

@@ -19,7 +19,7 @@ from kiln.sources.tables import read_feeds, read_table
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
     """Position, name, type, non-NULL count and row count of every feed column."""
-    feeds = read_feeds(spark, root)
+    feeds = read_feeds(spark, root, split=False)
     return union_all([P.profile(df, name) for name, df in feeds.items()])
 
 
@@ -35,7 +35,7 @@ PREVIEW_ROWS = {"crm_cust_info": 100, "crm_sales_details": 20}
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     """A sample of raw rows: 100 customers and 20 sales lines, unordered."""
     frames = [
-        P.preview(read_table(spark, root, name), n).withColumn("source", F.lit(name))
+        P.preview(read_table(spark, root, name, split=False), n).withColumn("source", F.lit(name))
         for name, n in PREVIEW_ROWS.items()
     ]
     columns = ["source"] + specs.BRONZE["crm_cust_info"].columns \

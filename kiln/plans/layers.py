@@ -101,161 +101,3 @@ def lookup_customer_key(spark: SparkSession, root: str, as_of: dt.date = DEFAULT
     star = build_star(spark, root, as_of)
     joined = gold.lookup_customer_key(star.silver["crm_sales_details"], star.dim_customers)
     return joined.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "customer_key")
-
-
-# --------------------------------------------------------------- reference SQL
-# DuckDB SQL over the raw feed tables (registered as views under their own
-# names) that states what the silver and gold tables hold, for tests. The run
-# date is 2025-01-01; load-time columns are not compared and come out NULL.
-
-SQL_AS_OF = "DATE '2025-01-01'"
-
-
-def int_date_sql(column: str) -> str:
-    """DuckDB expression reading a ``yyyymmdd`` integer column as a date."""
-    text = f"CAST({column} AS VARCHAR)"
-    return (
-        f"CASE WHEN {column} = 0 OR length({text}) <> 8 THEN NULL "
-        f"ELSE CAST(strptime({text}, '%Y%m%d') AS DATE) END"
-    )
-
-
-SILVER_CTES = {
-    "silver_customers": """
-        SELECT cst_id, cst_key, trim(cst_firstname) AS cst_firstname,
-               trim(cst_lastname) AS cst_lastname,
-               CASE WHEN cst_marital_status IS NULL THEN 'n/a'
-                    WHEN upper(trim(cst_marital_status)) = 'M' THEN 'Married'
-                    WHEN upper(trim(cst_marital_status)) = 'S' THEN 'Single' END
-                 AS cst_marital_status,
-               CASE WHEN cst_gndr IS NULL THEN 'n/a'
-                    WHEN upper(trim(cst_gndr)) = 'M' THEN 'Male'
-                    WHEN upper(trim(cst_gndr)) = 'F' THEN 'Female' END AS cst_gndr,
-               cst_create_date
-        FROM (
-          SELECT *, row_number() OVER (
-                   PARTITION BY cst_id
-                   ORDER BY upper(cst_marital_status) DESC NULLS FIRST,
-                            cst_create_date DESC NULLS LAST,
-                            cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST,
-                            cst_lastname ASC NULLS FIRST, cst_gndr ASC NULLS FIRST,
-                            cst_marital_status ASC NULLS FIRST) AS rn
-          FROM crm_cust_info WHERE cst_id IS NOT NULL) ranked
-        WHERE rn = 1""",
-    "rebuilt_products": """
-        SELECT *, lead(prd_start_dt) OVER (
-                 PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS LAST, prd_id ASC NULLS LAST)
-                 AS rebuilt_end_dt
-        FROM crm_prd_info""",
-    "silver_products": """
-        SELECT prd_id, replace(substring(prd_key, 1, 5), '-', '_') AS cat_id,
-               substring(prd_key, 7) AS prd_key, prd_nm,
-               coalesce(prd_cost, 0) AS prd_cost,
-               CASE upper(trim(prd_line)) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road'
-                    WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring' ELSE 'N/A' END AS prd_line,
-               prd_start_dt, rebuilt_end_dt AS prd_end_dt
-        FROM rebuilt_products""",
-    "silver_sales": f"""
-        SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-               {int_date_sql('sls_order_dt')} AS sls_order_dt,
-               {int_date_sql('sls_ship_dt')} AS sls_ship_dt,
-               {int_date_sql('sls_due_dt')} AS sls_due_dt,
-               CAST(round_even(CASE WHEN sls_sales IS NULL OR sls_sales <= 0
-                                      OR sls_sales <> abs(sls_quantity * sls_price)
-                                    THEN abs(sls_quantity * sls_price)
-                                    ELSE sls_sales END, 0) AS INTEGER) AS sls_sales,
-               sls_quantity,
-               CASE WHEN sls_quantity <> 0 AND (sls_price IS NULL OR sls_price <= 0)
-                    THEN CAST(abs(sls_sales) // abs(sls_quantity) AS DOUBLE)
-                    ELSE sls_price END AS sls_price
-        FROM crm_sales_details""",
-    "silver_demographics": f"""
-        SELECT CASE WHEN length(cid) > 10 THEN substring(cid, 4) ELSE cid END AS cid,
-               CASE WHEN bdate > {SQL_AS_OF} THEN NULL
-                    WHEN ({SQL_AS_OF} - bdate) // 365 > 100 THEN NULL
-                    ELSE bdate END AS bdate,
-               CASE WHEN upper(trim(gen)) IN ('F', 'FEMALE') THEN 'Female'
-                    WHEN upper(trim(gen)) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen
-        FROM erp_cust_az12""",
-    "silver_locations": """
-        SELECT replace(cid, '-', '') AS cid,
-               CASE WHEN trim(cntry) = 'DE' THEN 'Germany'
-                    WHEN trim(cntry) IN ('US', 'USA') THEN 'United States'
-                    WHEN cntry IS NULL OR trim(cntry) = '' THEN 'n/a'
-                    ELSE trim(cntry) END AS cntry
-        FROM erp_loc_a101""",
-    "silver_categories": """
-        SELECT trim(id) AS id, trim(cat) AS cat, trim(subcat) AS subcat,
-               trim(maintenance) AS maintenance
-        FROM erp_px_cat_g1v2""",
-    "gold_dim_customers": """
-        SELECT md5(CAST(c.cst_id AS VARCHAR) || 'crm') AS customer_key, c.cst_id AS customer_id,
-               c.cst_key AS customer_number, c.cst_firstname AS first_name,
-               c.cst_lastname AS last_name, l.cntry AS country,
-               c.cst_marital_status AS marital_status,
-               coalesce(nullif(c.cst_gndr, 'n/a'), d.gen, 'n/a') AS gender,
-               d.bdate AS birthday, CAST(c.cst_create_date AS TIMESTAMP) AS created_at
-        FROM silver_customers c
-        LEFT JOIN silver_demographics d ON c.cst_key = d.cid
-        LEFT JOIN silver_locations l ON c.cst_key = l.cid""",
-    "gold_dim_products": """
-        SELECT md5(CAST(p.prd_id AS VARCHAR) || 'crm') AS product_key, p.prd_id AS product_id,
-               p.prd_key AS product_number, p.prd_nm AS product_name, p.cat_id AS category_id,
-               c.cat AS category, c.subcat AS subcategory, c.maintenance,
-               CAST(CAST(p.prd_cost AS VARCHAR) AS DECIMAL(10, 2)) AS cost,
-               p.prd_line AS product_line, p.prd_start_dt AS start_date
-        FROM silver_products p LEFT JOIN silver_categories c ON p.cat_id = c.id
-        WHERE p.prd_end_dt IS NULL""",
-    "gold_fact_sales": """
-        SELECT md5(s.sls_ord_num || 'crm') AS order_key, p.product_key, c.customer_key,
-               s.sls_ord_num AS order_number, s.sls_order_dt AS order_date,
-               s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
-               s.sls_sales AS sales_amount, s.sls_quantity AS quantity,
-               CAST(CAST(s.sls_price AS VARCHAR) AS DECIMAL(10, 2)) AS price
-        FROM silver_sales s
-        LEFT JOIN gold_dim_products p ON s.sls_prd_key = p.product_number
-        LEFT JOIN gold_dim_customers c ON s.sls_cust_id = c.customer_id""",
-}
-
-
-def with_warehouse(select: str) -> str:
-    """``select`` preceded by the silver and gold tables as common table expressions."""
-    ctes = ",\n".join(f"{name} AS ({body}\n)" for name, body in SILVER_CTES.items())
-    return f"WITH {ctes}\n{select}"
-
-
-SILVER_CUSTOMERS_SQL = with_warehouse(
-    "SELECT *, CAST(NULL AS TIMESTAMP) AS dwh_created_at FROM silver_customers")
-SILVER_PRODUCTS_SQL = with_warehouse(
-    "SELECT *, CAST(NULL AS TIMESTAMP) AS dwh_created_at FROM silver_products")
-SILVER_SALES_SQL = with_warehouse(
-    "SELECT *, CAST(NULL AS TIMESTAMP) AS dwh_created_at FROM silver_sales")
-SILVER_DEMOGRAPHICS_SQL = with_warehouse(
-    "SELECT *, CAST(NULL AS TIMESTAMP) AS dwh_created_at FROM silver_demographics")
-SILVER_LOCATIONS_SQL = with_warehouse(
-    "SELECT *, CAST(NULL AS TIMESTAMP) AS dwh_created_at FROM silver_locations")
-SILVER_CATEGORIES_SQL = with_warehouse(
-    "SELECT *, CAST(NULL AS TIMESTAMP) AS dwh_created_at FROM silver_categories")
-DIM_CUSTOMERS_SQL = with_warehouse(
-    "SELECT *, CAST(NULL AS TIMESTAMPTZ) AS dwh_registered_at FROM gold_dim_customers")
-DIM_PRODUCTS_SQL = with_warehouse(
-    "SELECT *, CAST(NULL AS TIMESTAMPTZ) AS dwh_registered_at FROM gold_dim_products")
-FACT_SALES_SQL = with_warehouse(
-    "SELECT *, CAST(NULL AS TIMESTAMPTZ) AS dwh_registered_at FROM gold_fact_sales")
-
-JOIN_CUSTOMER_DEMOGRAPHICS_SQL = with_warehouse("""
-    SELECT c.cst_id, c.cst_key, d.bdate, d.gen
-    FROM silver_customers c LEFT JOIN silver_demographics d ON c.cst_key = d.cid""")
-JOIN_CUSTOMER_LOCATION_SQL = with_warehouse("""
-    SELECT c.cst_id, c.cst_key, l.cntry AS country
-    FROM silver_customers c LEFT JOIN silver_locations l ON c.cst_key = l.cid""")
-JOIN_PRODUCT_CATEGORY_SQL = with_warehouse("""
-    SELECT p.prd_id, p.cat_id, c.cat, c.subcat, c.maintenance
-    FROM silver_products p LEFT JOIN silver_categories c ON p.cat_id = c.id
-    WHERE p.prd_end_dt IS NULL""")
-LOOKUP_PRODUCT_KEY_SQL = with_warehouse("""
-    SELECT s.sls_ord_num, s.sls_prd_key, s.sls_cust_id, p.product_key
-    FROM silver_sales s LEFT JOIN gold_dim_products p ON s.sls_prd_key = p.product_number""")
-LOOKUP_CUSTOMER_KEY_SQL = with_warehouse("""
-    SELECT s.sls_ord_num, s.sls_prd_key, s.sls_cust_id, c.customer_key
-    FROM silver_sales s LEFT JOIN gold_dim_customers c ON s.sls_cust_id = c.customer_id""")

@@ -8,6 +8,7 @@ the other four are single projections that run map-side.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 from kiln.functions import cleanse as C
 from kiln.operators.dedupe import drop_null_keys, keep_first
 from kiln.operators.history import close_intervals
+from kiln.sources.tables import LazyTables
 
 
 def ntz_literal(value: dt.datetime) -> Column:
@@ -145,14 +147,14 @@ def silver_categories(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     return stamp(out, "dwh_created_at", loaded_at)
 
 
-def build_silver(raw: dict[str, DataFrame], as_of: dt.date,
-                 loaded_at: dt.datetime) -> dict[str, DataFrame]:
-    """All six silver tables from the six raw tables, keyed by feed name."""
-    return {
-        "crm_cust_info": silver_customers(raw["crm_cust_info"], loaded_at),
-        "crm_prd_info": silver_products(raw["crm_prd_info"], loaded_at),
-        "crm_sales_details": silver_sales(raw["crm_sales_details"], loaded_at),
-        "erp_cust_az12": silver_demographics(raw["erp_cust_az12"], as_of, loaded_at),
-        "erp_loc_a101": silver_locations(raw["erp_loc_a101"], loaded_at),
-        "erp_px_cat_g1v2": silver_categories(raw["erp_px_cat_g1v2"], loaded_at),
-    }
+def build_silver(raw: Mapping[str, DataFrame], as_of: dt.date,
+                 loaded_at: dt.datetime) -> Mapping[str, DataFrame]:
+    """The six silver tables from the six raw tables, keyed by feed name and built on first use."""
+    return LazyTables({
+        "crm_cust_info": lambda: silver_customers(raw["crm_cust_info"], loaded_at),
+        "crm_prd_info": lambda: silver_products(raw["crm_prd_info"], loaded_at),
+        "crm_sales_details": lambda: silver_sales(raw["crm_sales_details"], loaded_at),
+        "erp_cust_az12": lambda: silver_demographics(raw["erp_cust_az12"], as_of, loaded_at),
+        "erp_loc_a101": lambda: silver_locations(raw["erp_loc_a101"], loaded_at),
+        "erp_px_cat_g1v2": lambda: silver_categories(raw["erp_px_cat_g1v2"], loaded_at),
+    })

@@ -23,13 +23,16 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent, a fresh temporary folder is created and set
-    as both the setting and the context's checkpoint directory.
+    When the setting is absent, a local session gets a fresh temporary folder,
+    set as both the setting and the context's checkpoint directory; on a cluster,
+    whose executors could not share it, this is an error.
     """
     current = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="kiln-")
         spark.conf.set(CHECKPOINT_DIR_KEY, current)
     if not spark.sparkContext.getCheckpointDir():
@@ -97,4 +100,3 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if missing."""
     fs, p = _jvm_path(spark, path)
     fs.mkdirs(p)
-

@@ -7,6 +7,9 @@ depends on how the writer typed them, and column pruning reaches the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,20 +52,43 @@ def spread(df: DataFrame, size_bytes: int, by: tuple[str, ...]) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
-               spread_by: tuple[str, ...] | None = None) -> DataFrame:
-    """Read the Parquet table ``name`` under ``root``, conformed to ``schema``."""
+               spread_by: tuple[str, ...] | None = None, split: bool = True) -> DataFrame:
+    """Read the Parquet table ``name`` under ``root``, conformed to ``schema``.
+
+    ``split=False`` leaves the scan as it is, for counts and previews, which cost
+    less than a shuffle of the table.
+    """
     path = table_path(root, name)
     df = spark.read.parquet(path)
     if name in specs.BRONZE:
         schema = schema or specs.BRONZE[name].schema
         spread_by = spread_by or specs.BRONZE[name].spread_by
     df = conform_schema(df, schema) if schema is not None else df
-    return spread(df, path_bytes(spark, path), spread_by or ())
+    return spread(df, path_bytes(spark, path), spread_by or ()) if split else df
+
+
+class LazyTables(Mapping):
+    """Tables by name, each built when it is first asked for."""
+
+    def __init__(self, builders: Mapping[str, Callable[[], DataFrame]]):
+        self._builders = dict(builders)
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
 
 
-def read_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """All six CRM and ERP feeds under ``root``, typed by their specs."""
-    return {name: read_table(spark, root, name) for name in specs.FEED_NAMES}
+def read_feeds(spark: SparkSession, root: str, split: bool = True) -> Mapping[str, DataFrame]:
+    """The six CRM and ERP feeds under ``root``, typed by their specs and opened on first use."""
+    return LazyTables({name: partial(read_table, spark, root, name, split=split) for name in specs.FEED_NAMES})
 
 
 def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators import profiling as P
@@ -191,3 +192,20 @@ def test_close_intervals_spreads_hot_keys(spark):
     def rows_of(out):
         return sorted((tuple(r) for r in out.collect()), key=repr)
     assert rows_of(spread) == rows_of(plain)
+
+
+@pytest.mark.parametrize("missing_keys", [False, True])
+def test_hot_keys_end_like_a_plain_window_with_all_columns(spark, missing_keys):
+    rows = spark.range(200_000).select(
+        F.col("id").alias("prd_id"),
+        F.when(F.col("id") % 3 > 0, F.lit(None if missing_keys else "CO-FR-1")).otherwise(F.concat(F.lit("K"), F.col("id") % 900)).alias("prd_key"),
+        F.concat(F.lit("name "), F.col("id")).alias("prd_nm"),
+        (F.col("id") % 50).cast("double").alias("prd_cost"),
+        F.lit("M").alias("prd_line"),
+        F.date_add(F.lit("2013-01-01").cast("date"), (F.xxhash64("id") % 2000).cast("int")).alias("prd_start_dt"),
+        F.lit(None).cast("date").alias("prd_end_dt"),
+    )
+    close = lambda most: close_intervals(rows, ["prd_key"], "prd_start_dt", "prd_end_dt", ["prd_id"], hot_key_rows=most)
+    plain, spread = close(10_000_000), close(1_000)
+    assert spread.count() == 200_000
+    assert plain.exceptAll(spread).isEmpty()
