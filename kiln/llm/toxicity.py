@@ -81,17 +81,22 @@ def _telling(texts: list[list[str]], toxic: np.ndarray) -> dict[str, int]:
     """
     families = {}
     for words, label in zip(texts, toxic, strict=True):
-        distinct = set(words)
+        distinct = list(set(words))
         families.setdefault(tuple(sorted(map(xxhash.xxh3_64_intdigest, distinct))[:4]), (distinct, bool(label)))
+    share = sum(label for _, label in families.values()) / max(len(families), 1)
+    held = lambda words: {f for w in words for f in features(w)}
+    # Hashes find the few features worth counting by name in much less memory.
+    hashes = [np.fromiter(map(xxhash.xxh3_64_intdigest, held(words)), np.uint64) for words, label in families.values() if label]
+    seen, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
+    kept = set(seen[times >= 3].tolist())
     counts = {True: Counter(), False: Counter()}
-    for distinct, label in families.values():
+    for words, label in families.values():
         if label:
-            counts[True].update({f for w in distinct for f in features(w)})
-    often = {f for f, n in counts[True].items() if n >= 3}
-    for distinct, label in families.values():
+            counts[True].update(f for f in held(words) if xxhash.xxh3_64_intdigest(f) in kept)
+    often = set(counts[True])
+    for words, label in families.values():
         if not label:
-            counts[False].update({f for w in distinct for f in features(w) if f in often})
-    share = sum(label for _, label in families.values()) / max(len(families), 1)
+            counts[False].update(held(words) & often)
     found = {}
     for f in sorted(often):
         t, c = counts[True][f], counts[False][f]
@@ -122,10 +127,10 @@ def train(texts: Iterable[str | None], labels: Iterable[int]) -> Field:
     if not telling:
         return model
     known = {w: tuple(sorted(telling[f] for f in features(w) if f in telling)) for text in words for w in set(text)}
-    held = [[known[w] for w in text] for text in words]
-    chains = [(text[i : i + CHAIN], label) for text, label in zip(held, toxic, strict=True) for i in range(0, len(text), CHAIN)]
-    order = np.random.default_rng(1).permutation(len(chains))
-    chains = [chains[i] for i in sorted(order, key=lambda i: not any(chains[i][0]))[:TRAINING_CHAINS]]
+    places = [(n, i) for n, text in enumerate(words) for i in range(0, len(text), CHAIN)]
+    places = [places[k] for k in np.random.default_rng(1).permutation(len(places))]
+    places = sorted(places, key=lambda at: not any(known[w] for w in words[at[0]][at[1] : at[1] + CHAIN]))[:TRAINING_CHAINS]
+    chains = [([known[w] for w in words[n][i : i + CHAIN]], toxic[n]) for n, i in places]
     cells = [(t, b, f) for b, (chain, _) in enumerate(chains) for t, found in enumerate(chain) for f in found]
     at, chain, feature = np.array(cells).T
     truth = np.zeros((CHAIN, len(chains)))
@@ -145,7 +150,9 @@ def train(texts: Iterable[str | None], labels: Iterable[int]) -> Field:
     x = _climb(gradient, np.concatenate([[-3.0], np.zeros(3 + len(telling))]), TRAINING_STEPS, 0.2)
     model.bias, model.steps = float(x[0]), x[1:4]
     model.weights = {f: float(x[4 + i]) for f, i in telling.items()}
-    shape = np.array([[1.0, most, np.log1p(total)] for _, _, most, total in Reader(model).read(words)])
+    reader = Reader(model)
+    found = (read for lo in range(0, len(words), 500) for read in reader.read(words[lo : lo + 500]))
+    shape = np.array([[1.0, most, np.log1p(total)] for _, _, most, total in found])
     model.curve = _climb(lambda c: shape.T @ (toxic - 1 / (1 + np.exp(-shape @ c))) - 0.01 * c, np.zeros(3), 400, 0.1)
     return model
 
