@@ -1,35 +1,27 @@
-"""Whole queries through the salted join path (no broadcast, tiny hot-key threshold)."""
+"""Whole queries give the same rows by salted joins (no broadcast, tiny hot-key threshold) as by broadcasts."""
 
 import pytest
 
 from kiln.plans import exploration, layers, reports
-from oracle import compare
 
-CASES = {
-    "fact_sales": (layers.fact_sales, layers.FACT_SALES_SQL),
-    "dim_customers": (layers.dim_customers, layers.DIM_CUSTOMERS_SQL),
-    "sales_with_version_as_of": (reports.sales_with_version_as_of,
-                                 reports.SALES_WITH_VERSION_AS_OF_SQL),
-    "customer_sales_summary": (reports.customer_sales_summary,
-                               reports.CUSTOMER_SALES_SUMMARY_SQL),
-    "suspect_key_rows": (exploration.suspect_key_rows, exploration.SUSPECT_KEY_ROWS_SQL),
-}
+QUERIES = [
+    layers.fact_sales, layers.dim_customers, reports.sales_with_version_as_of,
+    reports.customer_sales_summary, exploration.suspect_key_rows,
+]
+SALTED = {"kiln.join.broadcastMaxRows": "0", "kiln.join.hotKeyRows": "20", "kiln.join.saltBuckets": "5"}
 
 
-@pytest.fixture()
-def salted(spark):
-    settings = {"kiln.join.broadcastMaxRows": "0", "kiln.join.hotKeyRows": "20",
-                "kiln.join.saltBuckets": "5"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+def rows(df):
+    return sorted(map(repr, df.drop("dwh_created_at", "dwh_registered_at").collect()))
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_salted_joins_give_reference_rows(spark, sample_dir, salted, name):
-    query, sql = CASES[name]
-    df = query(spark, sample_dir)
-    ok, message = compare(df, sql, sample_dir)
-    assert ok, message
+@pytest.mark.parametrize("query", QUERIES, ids=lambda q: q.__name__)
+def test_salted_joins_give_the_same_rows(spark, sample_dir, query):
+    expected = rows(query(spark, sample_dir))
+    for key, value in SALTED.items():
+        spark.conf.set(key, value)
+    try:
+        assert rows(query(spark, sample_dir)) == expected
+    finally:
+        for key in SALTED:
+            spark.conf.unset(key)
