@@ -1,4 +1,4 @@
-"""Estimating queries against exact answers computed by brute force in DuckDB."""
+"""Estimating queries against exact answers computed by brute force."""
 
 import math
 import os
@@ -6,8 +6,7 @@ import os
 import duckdb
 import pytest
 
-from kiln.plans import exploration, reports
-from kiln.plans.layers import int_date_sql, with_warehouse
+from kiln.plans import exploration, layers, reports
 from oracle import TABLES
 
 
@@ -31,10 +30,12 @@ def root(request, sample_dir, odd_dir):
 
 def test_distinct_customers_by_month(spark, root):
     got = {r.month: r for r in reports.approx_distinct_customers_by_month(spark, root).collect()}
-    month = f"CAST(date_trunc('month', {int_date_sql('sls_order_dt')}) AS DATE)"
-    exact = duck(root).execute(f"""
-        SELECT {month} AS month, count(DISTINCT sls_cust_id), count(DISTINCT sls_ord_num)
-        FROM crm_sales_details GROUP BY 1""").fetchall()
+    months = {}
+    for order, customer, day in layers.silver_sales(spark, root).select("sls_ord_num", "sls_cust_id", "sls_order_dt").collect():
+        customers, orders = months.setdefault(day and day.replace(day=1), (set(), set()))
+        customers.add(customer)
+        orders.add(order)
+    exact = [(month, len(customers - {None}), len(orders - {None})) for month, (customers, orders) in months.items()]
     assert set(got) == {m for m, _, _ in exact}
     for month_start, customers, orders in exact:
         assert close_enough(got[month_start].customers, customers)
@@ -43,11 +44,12 @@ def test_distinct_customers_by_month(spark, root):
 
 def test_amount_percentiles_within_rank_error(spark, root):
     got = {r.product_line: r for r in reports.approx_amount_percentiles(spark, root).collect()}
-    con = duck(root)
-    groups = con.execute(with_warehouse("""
-        SELECT p.prd_line, s.sls_sales
-        FROM silver_sales s LEFT JOIN silver_products p
-          ON s.sls_prd_key = p.prd_key AND p.prd_end_dt IS NULL""")).fetchall()
+    lines = {}
+    for key, line, end in layers.silver_products(spark, root).select("prd_key", "prd_line", "prd_end_dt").collect():
+        if key is not None and end is None:
+            lines.setdefault(key, []).append(line)
+    sales = layers.silver_sales(spark, root).select("sls_prd_key", "sls_sales").collect()
+    groups = [(line, amount) for key, amount in sales for line in lines.get(key, [None])]
     by_line = {}
     for line, amount in groups:
         by_line.setdefault(line, []).append(amount)
