@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Documents whose words a task counts before it hands them on.
-ROWS = 3000
+ROWS = 1500
 
 
 def count_words(docs: DataFrame, split: Callable[[str], list[str]], parts: Callable[[str], list[str]] | None = None) -> DataFrame:
@@ -26,10 +26,13 @@ def count_words(docs: DataFrame, split: Callable[[str], list[str]], parts: Calla
                 counts.update(split(text or ""))
             if parts:
                 words, counts = counts, Counter()
-                for word, n in words.items():
+                while words:
+                    word, n = words.popitem()
                     for part in parts(word):
                         counts[part] += n
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+            del counts
+            pa.default_memory_pool().release_unused()  # workers stay for later stages and would keep it
 
     counted = docs.select("text").mapInArrow(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
