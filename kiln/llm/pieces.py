@@ -29,26 +29,13 @@ from kiln.llm.common import read_table, stored, with_columns
 from kiln.llm.words import count_words, most_frequent
 
 SPACE = "▁"
-#: A word with the spaces before it; no piece goes on after a word's end.
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Documents whose tokens a task holds at once.
 ROWS = 500
-#: Words whose codes a task remembers.
-MOST_WORDS = 300_000
 #: Encoded words that every task knows.
 KNOWN = 1 << 18
 MODEL_FILE = "piece_bpe_32k.model"
 
 
-def split(text: str) -> list[str]:
-    """Words of a text in the model's spelling, each with the spaces before it."""
-    if not text:
-        return []
-    if SPACE in text or "  " in text or text[0] == " " or text[-1] == " ":
-        return WORD.findall(SPACE + text.replace(" ", SPACE))
-    return (SPACE + text.replace(" ", " " + SPACE)).split(" ")
-
-
 class PieceTable:
     """Pieces and scores of a SentencePiece model file with byte pieces."""
 
@@ -67,15 +54,27 @@ class PieceTable:
         for byte, i in self.bytes.items():
             self.raw[i] = bytes([byte])
         self.longest = max(map(len, self.plain))
-        self.joined = {piece[i : i + 2] for piece in self.plain for i in range(len(piece) - 1)}
+        self.words = self._word_pattern()
 
-    def parts(self, word: str) -> list[str]:
-        """A word cut wherever no piece goes on.
+    def _word_pattern(self) -> re.Pattern:
+        """Matches runs of letters and runs of marks, each with the spaces before it.
 
-        Most marks after a word are so cut off, which leaves far fewer distinct parts.
+        No piece goes on after such a run. Characters that pieces join with marks
+        count as marks; if those were all letters, a run would be a whole word.
         """
-        ends = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined]
-        return [word[a:b] for a, b in zip([0, *ends], [*ends, len(word)], strict=True)]
+        pairs = {piece[i : i + 2] for piece in self.plain for i in range(len(piece) - 1)}
+        pairs = {pair for pair in pairs if SPACE not in pair}
+        marks, more = set(), {"_"}
+        while more:
+            marks |= more
+            letter = lambda c: c not in marks and re.match(r"\w", c) is not None
+            more = {c for a, b in pairs if letter(a) != letter(b) for c in (a, b) if letter(c)}
+        own = re.escape("".join(sorted(marks)))
+        return re.compile(rf"{SPACE}*[^\W{own}]+|{SPACE}*(?:[^\w{SPACE}]|[{own}])+|{SPACE}+")
+
+    def split(self, text: str | None) -> list[str]:
+        """Words and marks of a text in the model's spelling."""
+        return self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
     def ids(self, pieces: list[str]) -> list[int]:
         """Ids of pieces; a character that is no piece becomes its UTF-8 bytes."""
@@ -109,7 +108,7 @@ def _by_rank(edges: Column, length: Column) -> Column:
         whole = F.array_contains(cuts, first) & F.array_contains(cuts, last)
         return F.when(whole, F.filter(cuts, lambda cut: (cut <= first) | (cut >= last))).otherwise(cuts)
 
-    ordered, places = F.array_sort(edges), F.sequence(one, (length + 1).cast("long"))
+    ordered, places = F.sort_array(edges), F.sequence(one, (length + 1).cast("long"))
     bits = F.aggregate(ordered, bit(length + 2) - 2, take_bits)
     # The folded bits are bound once, as the only element of an array, and not folded again for each place.
     short = F.flatten(F.transform(F.array(bits), lambda b: F.filter(places, lambda place: b.bitwiseAND(bit(place)) != 0)))
@@ -138,20 +137,23 @@ def encode_words(words: DataFrame, table: PieceTable, unigram: bool = False) ->
     # An empty piece keeps words that have no edge. The table is as large as the model's vocabulary.
     ranked = sorted(table.scores.items(), key=lambda x: -x[1])
     rows = [("", 0.0, 0), *((piece, float(score), rank) for rank, (piece, score) in enumerate(ranked))]
-    pieces = F.broadcast(spark.createDataFrame(rows, "piece string, score double, rank long"))
+    pieces = F.broadcast(spark.createDataFrame(rows, "piece string, score double, rank long").withColumn("hash", F.xxhash64("piece")))
     length = F.length("word")
-    most = F.least(length - F.col("start") + 1, F.lit(table.longest))
     least = 1 if unigram else 2
+    most = F.least(length - F.col("start") + 1, F.lit(table.longest))
     sizes = F.when(F.col("start") == 0, F.array(F.lit(0))).when(most >= least, F.sequence(F.lit(least), most))
+    # Hashes are far faster to look up than strings; the comparisons then see to it that the strings are equal.
+    part = F.expr("substring(word, start, size)")
+    same = (F.xxhash64(part) == F.col("hash")) & (part >= F.col("piece")) & (part <= F.col("piece"))
     edge = F.struct("score", "start", "size") if unigram else (
         F.col("rank") * (1 << (START_BITS + SIZE_BITS)) + F.col("start") * F.lit(1 << SIZE_BITS) + F.col("size")
     )
     lattice = (
-        words.select("*", F.explode(F.sequence(F.lit(0), length)).alias("start"))
+        words.withColumn("row", F.monotonically_increasing_id())
+        .select("*", F.explode(F.sequence(F.lit(0), length)).alias("start"))
         .select("*", F.explode(sizes).alias("size"))
-        .withColumn("part", F.expr("substring(word, start, size)"))
-        .join(pieces, F.col("part") == F.col("piece"))
-        .groupBy("word").agg(
+        .join(pieces, same)
+        .groupBy("row", "word").agg(  # rows come in this order, which spares sorting them
             *[F.first(c).alias(c) for c in words.columns if c != "word"],
             F.collect_list(F.when(F.col("size") > 0, edge)).alias("edges"),
         )
@@ -181,26 +183,22 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
             ids = [np.array(sent_table.value.ids(pieces), "<i4").tobytes() for pieces in batch.column("pieces").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(ids, pa.binary())], names=["word", "n", "ids"])
 
-    words = count_words(docs, split, lambda word: sent_table.value.parts(word))
+    words = count_words(docs, lambda text: sent_table.value.split(text))
     encoded = stored(encode_words(words, table, unigram).mapInArrow(to_ids, "word string, n long, ids binary"), "encoded-words")
-    sent = spark.sparkContext.broadcast(most_frequent(encoded, known, "ids"))
+    frequent = most_frequent(encoded, known, "ids")
+    sent_codes = spark.sparkContext.broadcast({word: i for i, (word, _, _) in enumerate(frequent)})
+    sent_ids = spark.sparkContext.broadcast([ids for _, _, ids in frequent])
+    del frequent
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = {word: i for i, (word, _, _) in enumerate(sent.value)}
-        table, pack, known_words = sent_table.value, zstandard.ZstdCompressor(1), {}
-        for batch in batches:
+        known_codes, table, pack = sent_codes.value, sent_table.value, zstandard.ZstdCompressor(1)
+        for batch in (whole.slice(lo, ROWS) for whole in batches for lo in range(0, len(whole), ROWS)):
             codes, asked = [], []
             for text in batch.column("text").to_pylist():
-                code, unknown = [], {}
-                for word in split(text or ""):
-                    if word in known_words:
-                        code += known_words[word]
-                        continue
-                    parts = table.parts(word)
-                    own = [index[p] if p in index else -1 - unknown.setdefault(p, len(unknown)) for p in parts]
-                    code += own
-                    if min(own) >= 0 and len(known_words) < MOST_WORDS:
-                        known_words[word] = own
+                words, unknown = table.split(text), {}
+                code = list(map(known_codes.get, words))
+                if None in code:
+                    code = [-1 - unknown.setdefault(w, len(unknown)) if c is None else c for w, c in zip(words, code, strict=True)]
                 codes.append(pack.compress(np.array(code, "<i4").tobytes()))
                 asked.append(list(unknown))
             yield pa.RecordBatch.from_arrays(
@@ -209,7 +207,7 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
             )
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_ids, pack = [ids for _, _, ids in sent.value], zstandard.ZstdDecompressor()
+        known_ids, pack = sent_ids.value, zstandard.ZstdDecompressor()
         for batch in batches:
             for lo in range(0, len(batch), ROWS):
                 part = batch.slice(lo, ROWS)
