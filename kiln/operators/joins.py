@@ -6,31 +6,31 @@ It picks one of three physical strategies:
 1. **Broadcast**, when the lookup side is proven small: ``limit(n + 1).count()``
    shows that it has at most ``n`` rows, with work bounded by ``n``. The large
    side is then streamed with no shuffle at all.
-2. **Salted shuffle join**, otherwise. Keys that hold at least ``hot_key_rows``
-   rows of the large side are found with a map-side-combined count; at most
-   ``rows / hot_key_rows`` keys can qualify, so that list has a proven bound
-   and is broadcast. Rows of hot keys (and of NULL keys, which match nothing)
-   are spread over ``salt_buckets`` sub-partitions with a deterministic hash,
-   and lookup rows of hot keys are copied once per bucket.
-3. **Plain shuffle join** when the hot-key list is itself too long to ship;
-   adaptive execution still splits skewed partitions at run time.
+2. **Salted shuffle join**, otherwise. A key with more rows of the large side
+   than one task should hold is dealt over as many sub-partitions as it needs,
+   with a deterministic hash, and its lookup rows are copied once per
+   sub-partition. Rows with a NULL key match nothing and are dealt over all
+   tasks. At most the ``MAX_HOT_KEYS`` most frequent keys are treated so, which
+   bounds the list that is broadcast; every other key is rarer than those.
 
 Every strategy returns the same rows. Thresholds are read from the session
-(``kiln.join.broadcastMaxRows``, ``kiln.join.hotKeyRows``,
-``kiln.join.saltBuckets``) so a cluster can tune them without code changes.
+(``kiln.join.broadcastMaxRows``, ``kiln.join.hotKeyRows``) so a cluster can tune
+them without code changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.session import new_work_dir
+
 BROADCAST_MAX_ROWS = 2_000_000
 HOT_KEY_ROWS = 2_000_000
-SALT_BUCKETS = 64
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 100_000
 
 
 def _setting(df: DataFrame, key: str, default: int) -> int:
@@ -71,12 +71,13 @@ def enrich(
     *,
     max_broadcast_rows: int | None = None,
     hot_key_rows: int | None = None,
-    salt_buckets: int | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``right`` onto ``left`` on equal keys (plus an optional ``condition``).
 
     Column names of the two sides must not collide. ``how`` is ``left`` or
-    ``inner``; every left row keeps its multiplicity times its matches.
+    ``inner``; every left row keeps its multiplicity times its matches. Joins
+    of one table on several keys can share its counts of ``hot`` keys.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type: {how}")
@@ -84,59 +85,65 @@ def enrich(
     if small is not None:
         cond = _equal(left, small, left_on, right_on)
         return left.join(small, cond if condition is None else cond & condition, how)
-    return _salted_join(
-        left, right, left_on, right_on, how, condition,
-        _setting(left, "kiln.join.hotKeyRows", HOT_KEY_ROWS) if hot_key_rows is None
-        else hot_key_rows,
-        _setting(left, "kiln.join.saltBuckets", SALT_BUCKETS) if salt_buckets is None
-        else salt_buckets,
-    )
+    return _salted_join(left, right, left_on, right_on, how, condition,
+                        hot or HotKeys(left, left_on, min_rows=hot_key_rows))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
-    """Non-NULL key values that occur in at least ``min_rows`` rows.
+class HotKeys:
+    """Keys of a table with at least ``min_rows`` rows, for one or more sets of key columns.
 
-    The count is combined map-side before the shuffle, so a hot key costs one
-    partial count per task.
+    One pass over the table counts all sets when the first one is asked for.
+    Counts are combined map-side, so a hot key costs one partial count per task,
+    and the few keys found are written to the shared folder.
     """
-    not_null = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        not_null = c if not_null is None else not_null & c
-    return (
-        df.where(not_null).groupBy(*keys).count()
-        .where(F.col("count") >= min_rows).drop("count")
-    )
+
+    def __init__(self, df: DataFrame, *key_sets: Sequence[str], min_rows: int | None = None):
+        self.df = df
+        self.key_sets = [list(keys) for keys in key_sets]
+        self.min_rows = _setting(df, "kiln.join.hotKeyRows", HOT_KEY_ROWS) if min_rows is None else min_rows
+
+    @cached_property
+    def counted(self) -> DataFrame:
+        columns = list(dict.fromkeys(k for keys in self.key_sets for k in keys))
+        members = [F.struct(F.lit(i).alias("key_set"), *[
+            (F.col(c) if c in keys else F.lit(None).cast(self.df.schema[c].dataType)).alias(c) for c in columns
+        ]) for i, keys in enumerate(self.key_sets)]
+        path = new_work_dir(self.df.sparkSession, "hot-keys")
+        self.df.select(F.explode(F.array(*members)).alias("key")).select("key.*") \
+            .groupBy("key_set", *columns).agg(F.count(F.lit(1)).alias("rows")) \
+            .where(F.col("rows") >= self.min_rows).write.parquet(path)
+        return self.df.sparkSession.read.parquet(path)
+
+    def buckets(self, keys: Sequence[str]) -> DataFrame:
+        """Hot values of ``keys`` (none is NULL) and the ``buckets`` to deal their rows over."""
+        found = self.counted.where(F.col("key_set") == self.key_sets.index(list(keys))).dropna(subset=list(keys))
+        return found.orderBy(F.desc("rows"), *keys).limit(MAX_HOT_KEYS).select(
+            *keys, F.ceil(F.col("rows") / max(self.min_rows, 1)).cast("long").alias("buckets")
+        )
 
 
 def _salted_join(left: DataFrame, right: DataFrame, left_on: Sequence[str],
                  right_on: Sequence[str], how: str, condition: Column | None,
-                 hot_key_rows: int, buckets: int) -> DataFrame:
+                 hot: HotKeys) -> DataFrame:
     hot_names = [f"__hot_{i}" for i in range(len(left_on))]
-    hot = hot_keys(left, left_on, hot_key_rows).toDF(*hot_names).withColumn("__is_hot", F.lit(True))
-    if not fits(hot, MAX_HOT_KEYS):
-        cond = _equal(left, right, left_on, right_on)
-        return left.join(right, cond if condition is None else cond & condition, how)
-    hot = F.broadcast(hot)
-
-    left_cols = left.columns
+    buckets = F.broadcast(hot.buckets(left_on).toDF(*hot_names, "__buckets"))
     left_key_null = None
     for k in left_on:
         c = F.col(k).isNull()
         left_key_null = c if left_key_null is None else left_key_null | c
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left_cols]), F.lit(buckets))
+    spread = F.xxhash64(*[F.col(c) for c in left.columns])
     left_salted = (
-        left.join(hot, _equal(left, hot, left_on, hot_names), "left")
-        .withColumn("__salt", F.when(F.col("__is_hot") | left_key_null, spread)
+        left.join(buckets, _equal(left, buckets, left_on, hot_names), "left")
+        .withColumn("__salt", F.when(left_key_null, spread)
+                    .when(F.col("__buckets").isNotNull(), F.pmod(spread, F.col("__buckets")))
                     .otherwise(F.lit(0)).cast("long"))
-        .drop("__is_hot", *hot_names)
+        .drop("__buckets", *hot_names)
     )
-    copies = F.when(F.col("__is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<long>")) \
-        .otherwise(F.array(F.lit(0).cast("long")))
+    copies = F.sequence(F.lit(0).cast("long"), F.coalesce("__buckets", F.lit(1)) - 1)
     right_salted = (
-        right.join(hot, _equal(right, hot, right_on, hot_names), "left")
+        right.join(buckets, _equal(right, buckets, right_on, hot_names), "left")
         .withColumn("__salt_r", F.explode(copies))
-        .drop("__is_hot", *hot_names)
+        .drop("__buckets", *hot_names)
     )
     cond = _equal(left_salted, right_salted, left_on, right_on) & (
         left_salted["__salt"] == right_salted["__salt_r"]

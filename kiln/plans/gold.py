@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from kiln.functions import cleanse as C
 from kiln.operators.history import current_rows
-from kiln.operators.joins import enrich
+from kiln.operators.joins import HotKeys, enrich
 from kiln.plans.silver import stamp
 
 
@@ -83,22 +83,32 @@ def dim_products(products: DataFrame, categories: DataFrame, loaded_at: dt.datet
     return stamp(out, "dwh_registered_at", loaded_at, with_zone=True)
 
 
-def lookup_product_key(sales: DataFrame, products: DataFrame) -> DataFrame:
+def lookup_product_key(sales: DataFrame, products: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Sales lines with ``product_key`` of the current version of their number."""
     keys = products.select(F.col("product_number").alias("__product_number"), "product_key")
-    return enrich(sales, keys, ["sls_prd_key"], ["__product_number"]).drop("__product_number")
+    return enrich(sales, keys, ["sls_prd_key"], ["__product_number"], hot=hot).drop("__product_number")
 
 
-def lookup_customer_key(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def lookup_customer_key(sales: DataFrame, customers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Sales lines with the ``customer_key`` of their customer id."""
     keys = customers.select(F.col("customer_id").alias("__customer_id"), "customer_key")
-    return enrich(sales, keys, ["sls_cust_id"], ["__customer_id"]).drop("__customer_id")
+    return enrich(sales, keys, ["sls_cust_id"], ["__customer_id"], hot=hot).drop("__customer_id")
+
+
+def keyed_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales lines with the keys of both dimensions; both joins share one count of hot keys."""
+    hot = HotKeys(sales, ["sls_prd_key"], ["sls_cust_id"])
+    return lookup_customer_key(lookup_product_key(sales, products, hot), customers, hot)
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
                loaded_at: dt.datetime) -> DataFrame:
     """Sales fact: every silver line keyed to both dimensions."""
-    keyed = lookup_customer_key(lookup_product_key(sales, products), customers)
+    return fact_rows(keyed_sales(sales, products, customers), loaded_at)
+
+
+def fact_rows(keyed: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Keyed sales lines with the columns of the sales fact."""
     out = keyed.select(
         C.surrogate_key("sls_ord_num").alias("order_key"),
         "product_key",

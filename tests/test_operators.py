@@ -85,8 +85,7 @@ def test_enrich_strategies_return_the_same_rows(spark):
         return sorted(tuple(r) for r in df.select("id", "key", "value").collect())
 
     broadcast = rows(enrich(left, right, ["key"], ["rkey"]))
-    salted = rows(enrich(left, right, ["key"], ["rkey"], max_broadcast_rows=0, hot_key_rows=50,
-                         salt_buckets=8))
+    salted = rows(enrich(left, right, ["key"], ["rkey"], max_broadcast_rows=0, hot_key_rows=50))
     plain = rows(enrich(left, right, ["key"], ["rkey"], max_broadcast_rows=0,
                         hot_key_rows=10**9))
     assert broadcast == salted == plain

@@ -8,7 +8,7 @@ QUERIES = [
     layers.fact_sales, layers.dim_customers, reports.sales_with_version_as_of,
     reports.customer_sales_summary, exploration.suspect_key_rows,
 ]
-SALTED = {"kiln.join.broadcastMaxRows": "0", "kiln.join.hotKeyRows": "20", "kiln.join.saltBuckets": "5"}
+SALTED = {"kiln.join.broadcastMaxRows": "0", "kiln.join.hotKeyRows": "20"}
 
 
 def rows(df):
@@ -25,3 +25,15 @@ def test_salted_joins_give_the_same_rows(spark, sample_dir, query):
     finally:
         for key in SALTED:
             spark.conf.unset(key)
+
+
+def test_salted_fact_reads_sales_once_more_for_all_hot_keys(spark, sample_dir):
+    for key, value in SALTED.items():
+        spark.conf.set(key, value)
+    try:
+        plan = layers.fact_sales(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in SALTED:
+            spark.conf.unset(key)
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "sls_ord_num" in line.split("Batched")[0]]
+    assert len(scans) == 1  # the other read is the count of hot keys, which is written
