@@ -31,6 +31,8 @@ from kiln.llm.words import count_words, most_frequent
 SPACE = "▁"
 #: Documents whose tokens a task holds at once.
 ROWS = 500
+#: Two digests of a row's id and text, which tell rows apart; repeated rows get the same ids.
+ROW = ["row", "row_check"]
 #: Encoded words that every task knows.
 KNOWN = 1 << 18
 MODEL_FILE = "piece_bpe_32k.model"
@@ -202,8 +204,8 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
                 codes.append(pack.compress(np.array(code, "<i4").tobytes()))
                 asked.append(list(unknown))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(codes, pa.binary()), pa.array(asked, pa.list_(pa.string()))],
-                names=["doc_id", "codes", "asked"],
+                [*(batch.column(c) for c in ROW), batch.column("doc_id"), pa.array(codes, pa.binary()), pa.array(asked, pa.list_(pa.string()))],
+                names=[*ROW, "doc_id", "codes", "asked"],
             )
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,14 +223,16 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], names=["doc_id", "ids"])
 
     id_kind = docs.schema["doc_id"].dataType.simpleString()
-    looked_up = docs.select("doc_id", "text").mapInArrow(look_up, f"doc_id {id_kind}, codes binary, asked array<string>")
-    looked_up = stored(looked_up.withColumn("row", F.monotonically_increasing_id()), "word-codes")
+    # Texts are looked up once for the words they ask for and once for their codes:
+    # this costs less than keeping the codes of a whole corpus between the two.
+    rows = docs.select(F.xxhash64("doc_id", "text").alias(ROW[0]), F.hash("text", "doc_id").alias(ROW[1]), "doc_id", "text")
+    looked_up = rows.mapInArrow(look_up, f"{ROW[0]} long, {ROW[1]} int, doc_id {id_kind}, codes binary, asked array<string>")
     answers = (
-        looked_up.select("row", F.posexplode("asked").alias("slot", "word"))
+        looked_up.select(*ROW, F.posexplode("asked").alias("slot", "word"))
         .join(encoded.select("word", "ids"), "word")
-        .groupBy("row").agg(F.collect_list(F.struct("slot", "ids")).alias("answers"))  # as many as a text has words
+        .groupBy(*ROW).agg(F.collect_set(F.struct("slot", "ids")).alias("answers"))  # as many as a text has words
     )
-    return looked_up.drop("asked").join(answers, "row", "left").mapInArrow(fill, f"doc_id {id_kind}, ids array<int>")
+    return looked_up.drop("asked").join(answers, ROW, "left").mapInArrow(fill, f"doc_id {id_kind}, ids array<int>")
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
