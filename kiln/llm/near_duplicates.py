@@ -2,7 +2,7 @@
 
 Documents with equal shingle sets are one set from the start. The others are
 dealt into parts by hash, so many that two similar sets must agree in a whole
-part; sets that do form candidate groups, which hold little else than near
+part that isn't empty; sets that do form candidate groups, which hold little else than near
 copies. In each group a T-occurrence search finds the links: a set's short
 inverted lists are merged to find sets that can reach the overlap, and its long
 lists are not read but probed for those (the DivideSkip method).
@@ -11,6 +11,7 @@ lists are not read but probed for those (the DivideSkip method).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -56,16 +57,36 @@ def size_bands(largest: int, percent: int) -> list[int]:
     return bands
 
 
+def least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """The fewest shingles that a set of ``size`` shares with any set it links with."""
+    return -(-size * percent // 100)
+
+
+@cache
+def dealt_parts(smallest: int, largest: int, percent: int) -> tuple[int, int]:
+    """Parts to deal sets of these sizes into, and the most parts in which two linked ones differ.
+
+    There are enough parts that a set seldom leaves so many empty that it fills no more than can differ.
+    """
+    differ = parts = 2 * largest * (100 - percent) // (100 + percent)
+    parts += 1
+    while parts < smallest and 1.5 * parts * (1 - 1 / parts) ** smallest > parts - differ - 1:
+        parts += 1
+    return parts, differ
+
+
 def signatures(found: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of which two linked sets have at least one in common.
 
     Linked sets of at most ``u`` shingles differ in at most
-    ``2 * u * (100 - percent) / (100 + percent)`` of them. With the shingles dealt by
-    hash into one part more than that, the sets agree in a whole part. A set
-    signs the parts of its band of sizes, and those of the next band if a set there
-    could link with it.
+    ``2 * u * (100 - percent) / (100 + percent)`` of them, and so in at most as many
+    of the parts that shingles are dealt into by hash. A set that fills more parts has
+    one in common with every set it is linked with. Empty parts say nothing and are
+    not signed. Sets that fill fewer sign their smallest shingles instead: so many that two
+    linked ones share one. A set signs the parts of its band of sizes, and those of
+    the next band if a set there could link with it.
     """
-    size, signed = len(found), [np.zeros(0, np.uint64)]
+    size, signed, sparse = len(found), [np.zeros(0, np.uint64)], False
     if not size:
         return signed[0]
     bands = size_bands(-(-100 * size // percent), percent)
@@ -73,19 +94,19 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
     for band in range(len(bands) - 1):
         if bands[band + 1] <= size or 100 * size < percent * bands[band]:
             continue
-        parts = 2 * (bands[band + 1] - 1) * (100 - percent) // (100 + percent) + 1
+        parts, differ = dealt_parts(least_overlap(bands[band], percent), bands[band + 1] - 1, percent)
         sums = np.arange(parts, dtype=np.uint64) * FACTORS[0] + FACTORS[1:2] * np.uint64(band + 1)
-        np.add.at(sums, (hashes * FACTORS[2] >> np.uint64(33)) % np.uint64(parts), hashes)
-        sums *= FACTORS[3]
+        dealt = (hashes * FACTORS[2] >> np.uint64(33)) % np.uint64(parts)
+        np.add.at(sums, dealt, hashes)
+        filled = np.bincount(dealt.astype(np.int64), minlength=parts) > 0
+        sparse |= np.count_nonzero(filled) <= differ
+        sums = sums[filled] * FACTORS[3]
         signed.append(sums ^ (sums >> np.uint64(31)))
+    if sparse:
+        signed.append(hashes[: size - least_overlap(size, percent) + 1] * FACTORS[4])
     return np.concatenate(signed)
 
 
-def least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
-    """The fewest shingles that a set of ``size`` shares with any set it links with."""
-    return -(-size * percent // 100)
-
-
 def link_sets(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     """For each set the index of one that stands for all sets it is linked with.
 

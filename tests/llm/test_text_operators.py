@@ -16,7 +16,7 @@ from kiln.llm import pieces, toxicity
 from kiln.llm.decontamination import contamination
 from kiln.llm.language_model import Parameters, score_texts
 from kiln.llm.licenses import scan_licenses
-from kiln.llm.near_duplicates import link_sets, near_duplicates
+from kiln.llm.near_duplicates import link_sets, near_duplicates, signatures
 from kiln.llm.repeated_text import remove_repeats, repeated_spans
 from kiln.llm.sharding import shuffle_into_shards
 
@@ -56,6 +56,16 @@ def test_sets_are_linked_through_others():
     assert len(set(link_sets([*chain, np.arange(500, 600)]))) == 2
 
 
+def test_only_linked_sets_share_signatures():
+    draw = np.random.default_rng(3)
+    for size in (*range(1, 60), 400):
+        one, other = (np.unique(draw.integers(-(1 << 63), (1 << 63) - 1, size)) for _ in range(2))
+        assert not np.intersect1d(signatures(one, 80), signatures(other, 80)).size
+        for changed in range(size // 9 + 1):  # that many of both leave a similarity of 0.8 or more
+            near = np.sort(np.concatenate([one[changed:], other[:changed]]))
+            assert np.intersect1d(signatures(one, 80), signatures(near, 80)).size
+
+
 def without_repeats(rows, length):
     data = [(i, (text or "").encode()) for i, text in rows]
     times = Counter(d[k : k + length] for _, d in data for k in range(len(d) - length + 1))
