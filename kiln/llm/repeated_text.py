@@ -11,6 +11,9 @@ Other repeats are found in the dictionary of distinct phrases that share a
 trigger's hash. One suffix array orders what follows the triggers, another what
 precedes them, read backwards. Two windows are equal when their phrases agree
 far enough in both orders, which the arrays' common-prefix lengths tell.
+
+Repeats can also be told by their number of words. The same triggers, over words
+instead of bytes, then find the places to compare.
 """
 
 from __future__ import annotations
@@ -30,16 +33,20 @@ from kiln.llm.common import read_table, row_key, stored
 LENGTH = 400
 #: Bytes that a trigger's hash covers.
 GRAM = 50
+#: Words that a trigger's hash covers in a search by words.
+WORD_GRAM = 17
 #: Distinct phrases that one task compares at once, as far as their triggers differ.
 GROUP = 20_000
 BASE = 0x9E3779B97F4A7C15
 PLACE_BITS = 24
+WHITE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 
 
 class RollingHash:
-    """Hashes of all strings of ``GRAM`` bytes in a text."""
+    """Hashes of all runs of ``gram`` values, such as the bytes of a text."""
 
-    def __init__(self) -> None:
+    def __init__(self, gram: int = GRAM) -> None:
+        self.gram = gram
         self.powers = self.inverses = np.ones(1, np.uint64)
 
     def _extend(self, n: int) -> None:
@@ -52,7 +59,7 @@ class RollingHash:
     def __call__(self, data: np.ndarray) -> np.ndarray:
         self._extend(len(data))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * self.powers[: len(data)], dtype=np.uint64)])
-        hashes = (sums[GRAM:] - sums[:-GRAM]) * self.inverses[: len(data) - GRAM + 1]
+        hashes = (sums[self.gram :] - sums[: -self.gram]) * self.inverses[: len(data) - self.gram + 1]
         hashes ^= hashes >> np.uint64(31)
         hashes *= np.uint64(0xD6E8FEB86659FD93)
         return hashes ^ (hashes >> np.uint64(32))
@@ -69,13 +76,13 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:count], ahead[width - 1 : width - 1 + count])
 
 
-def phrases(data: bytes, hashing: RollingHash, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Trigger, first and last window start, and trigger hash of each phrase of a text."""
+def phrases(data: np.ndarray, hashing: RollingHash, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """Trigger, first and last window start, and trigger hash of each phrase of a text's bytes or word hashes."""
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none, none, none, none
-    hashes = hashing(np.frombuffer(data, np.uint8).astype(np.uint64))
-    width, low_bits = length - GRAM + 1, np.uint64((1 << PLACE_BITS) - 1)
+    hashes = hashing(data.astype(np.uint64))
+    width, low_bits = length - hashing.gram + 1, np.uint64((1 << PLACE_BITS) - 1)
     triggers = []
     for start in range(0, len(hashes) - width + 1, 1 << (PLACE_BITS - 1)):  # places in very long texts need more bits
         part = hashes[start : start + (1 << (PLACE_BITS - 1)) + width - 1]
@@ -153,7 +160,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) ->
         for batch in batches:
             for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 data = text.encode()
-                trigger, first, last, trigger_hash = phrases(data, hashing, length)
+                trigger, first, last, trigger_hash = phrases(np.frombuffer(data, np.uint8), hashing, length)
                 if len(trigger):
                     whole = [xxhash.xxh3_64_intdigest(data[a : b + length], t - a) for t, a, b in zip(trigger.tolist(), first.tolist(), last.tolist(), strict=True)]
                     yield pa.RecordBatch.from_arrays([
@@ -222,9 +229,53 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) ->
     return whole.union(partly).union(hot)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def hashed_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of each word of a text."""
+    white = np.concatenate([[True], WHITE[np.frombuffer(data, np.uint8)], [True]])
+    edges = np.flatnonzero(white[1:] != white[:-1])
+    words = data.split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), edges[::2], edges[1::2]
+
+
+def repeated_runs(docs: DataFrame, words: int) -> DataFrame:
+    """Spans of ``words`` words in a row that stand elsewhere too, whatever white space parts them.
+
+    Takes and returns the same columns as ``repeated_spans``.
+    """
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashing = RollingHash(min(WORD_GRAM, words))
+        for batch in batches:
+            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                _, first, last, trigger = phrases(hashed_words(text.encode())[0], hashing, words)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(first), doc, np.int64)), *map(pa.array, (first, last, trigger))], names=["doc", "first", "last", "trigger"]
+                )
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                hashes, starts, ends = hashed_words(row["text"].encode())
+                runs = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in row["places"]])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(runs), row["doc"], np.int64)), pa.array(starts[runs]), pa.array(ends[runs + words - 1]),
+                    pa.array([xxhash.xxh3_128_digest(hashes[i : i + words]) for i in runs.tolist()], pa.binary()),
+                ], names=["doc", "start", "stop", "run"])
+
+    parsed = stored(docs.mapInArrow(parse, "doc long, first long, last long, trigger long"), "word-phrases")
+    several = parsed.groupBy("trigger").agg(F.count("*").alias("n")).filter("n > 1")
+    places = parsed.join(several, "trigger", "left_semi").select("doc", "first", "last")
+    compared = _with_places(docs, places).filter("places is not null")
+    runs = stored(compared.mapInArrow(digests, "doc long, start long, stop long, run binary"), "word-runs")
+    often = runs.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1")
+    return runs.join(often, "run", "left_semi").select("doc", "start", "stop")
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """Documents without the bytes that a repeated string of ``length`` bytes covers.
 
+    With ``words``, repeated runs of that many words go too, however short they are.
+
     A byte goes if any string of ``length`` bytes over it also starts elsewhere, in
     another document or in the same, with overlaps; every copy goes, and strings
     are judged on the texts as given. Returns the columns of ``docs`` with what is
@@ -236,7 +287,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     results = ["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
     texts = docs.select(row_key().alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
-    spans = stored(repeated_spans(texts, length), "repeated-spans")
+    spans = repeated_spans(texts, length)
+    spans = stored(spans if words is None else spans.union(repeated_runs(texts, words)), "repeated-spans")
     others = [c for c in docs.columns if c not in results]
     rows = docs.select(row_key().alias("doc"), F.coalesce("text", F.lit("")).alias("text"), F.struct(*others).alias("row"))
     row_kind = rows.schema["row"].dataType.simpleString()
