@@ -100,3 +100,9 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if missing."""
     fs, p = _jvm_path(spark, path)
     fs.mkdirs(p)
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds. Callers pass only folders that they made themselves."""
+    fs, p = _jvm_path(spark, path)
+    fs.delete(p, True)
