@@ -89,6 +89,21 @@ def _ranged_lead(df: DataFrame, keys: Sequence[str], start: str, end: str,
     return result.select(*df.columns) if end in df.columns else result.select(*df.columns, end)
 
 
+def merge_runs(df: DataFrame, keys: Sequence[str], start: str, end: str, attributes: Sequence[str]) -> DataFrame:
+    """Periods of equal ``attributes`` per key, from dated records.
+
+    Records of a key are taken in ``start`` order, NULL first. One whose attributes
+    all equal those of the record before it opens no period. A period ends at the
+    start of the key's next one; the last stays open. A key needs at most one record
+    per ``start``, which also bounds what one task holds of it.
+    """
+    order = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first())
+    state = F.struct(*attributes)
+    before = F.lag(F.struct(state.alias("state"))).over(order)  # NULL for the first record only
+    opened = df.withColumn("__opens", before.isNull() | ~before["state"].eqNullSafe(state)).where("__opens").drop("__opens")
+    return opened.withColumn(end, F.lead(start).over(order))
+
+
 def current_rows(df: DataFrame, end: str) -> DataFrame:
     """The open versions: rows whose rebuilt end is NULL."""
     return df.where(F.col(end).isNull())

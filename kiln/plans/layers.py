@@ -12,8 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln import specs
+from kiln.operators.totals import with_group_totals
 from kiln.plans import gold
-from kiln.plans.star import DEFAULT_AS_OF, build_star
+from kiln.plans.star import DEFAULT_AS_OF, build_star, star_from_raw
+from kiln.sources.tables import LazyTables, read_feeds, read_table
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -62,6 +65,26 @@ def fact_sales(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -
     return build_star(spark, root, as_of).fact_sales
 
 
+def fact_with_revenue(fact: DataFrame) -> DataFrame:
+    """Sales fact rows with the revenue of their whole product and of their whole customer."""
+    return with_group_totals(fact.drop("dwh_registered_at"), {
+        "product_revenue": ("product_key", "sales_amount"), "customer_revenue": ("customer_key", "sales_amount"),
+    })
+
+
+def skewed_fact_sales(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The fact of the table ``skewed_sales_details``, with revenue per product and per customer.
+
+    One product and one customer may each be on a third of all lines.
+    """
+    spec = specs.BRONZE["crm_sales_details"]
+    feeds = read_feeds(spark, root)
+    raw = LazyTables({name: lambda name=name: feeds[name] for name in feeds} | {
+        spec.name: lambda: read_table(spark, root, "skewed_sales_details", spec.schema, spec.spread_by)
+    })
+    return fact_with_revenue(star_from_raw(raw, as_of).fact_sales)
+
+
 def join_customer_demographics(spark: SparkSession, root: str,
                                as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Clean customers with their ERP birth date and gender."""

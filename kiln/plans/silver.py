@@ -64,8 +64,12 @@ def dedupe_customers(raw: DataFrame) -> DataFrame:
 
 def silver_customers(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Clean customers: deduplicated, names trimmed, codes decoded."""
-    kept = dedupe_customers(raw)
-    out = kept.select(
+    return stamp(clean_customers(dedupe_customers(raw)), "dwh_created_at", loaded_at)
+
+
+def clean_customers(raw: DataFrame) -> DataFrame:
+    """CRM customer rows with trimmed names and decoded codes."""
+    return raw.select(
         "cst_id",
         "cst_key",
         C.trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -74,7 +78,6 @@ def silver_customers(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         C.decode_crm_gender("cst_gndr").alias("cst_gndr"),
         "cst_create_date",
     )
-    return stamp(out, "dwh_created_at", loaded_at)
 
 
 def rebuild_validity(raw: DataFrame) -> DataFrame:
