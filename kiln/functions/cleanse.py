@@ -32,11 +32,19 @@ COUNTRY_CODES = {"DE": "Germany", "US": "United States", "USA": "United States"}
 
 NOT_AVAILABLE = "n/a"
 
+# What counts as a number in a feed. Spark's cast also takes Java's type suffixes, as in 50d or 1f.
+NUMBER = r"(?i)^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\s*$"
+
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_number(c: ColumnOrName) -> Column:
+    """The number that a text spells out; NULL for any other text."""
+    return F.when(_col(c).rlike(NUMBER), _col(c).try_cast(T.DoubleType()))
+
+
 def trim_spaces(c: ColumnOrName) -> Column:
     """Remove leading and trailing U+0020 spaces; tabs and inner spaces stay."""
     return F.trim(_col(c))
