@@ -9,32 +9,39 @@ sum of scores expresses: there the edges are taken by rank, and one whose ends
 are both still cut points removes the cut points inside it.
 
 Encoded words are then put in place of the words of each text: the most
-frequent ones are sent to every task, all others are joined by word.
+frequent ones are sent to every task as a few flat arrays, where a digest finds
+them, and all others are joined by word. Texts are cut at spaces first, and what
+lies between two spaces is cut into words only when it is new to a task.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm.common import read_table, stored, with_columns
-from kiln.llm.words import count_words, most_frequent
+from kiln.llm.words import least_count
 
 SPACE = "▁"
 #: Documents whose tokens a task holds at once.
 ROWS = 500
 #: Two digests of a row's id and text, which tell rows apart; repeated rows get the same ids.
 ROW = ["row", "row_check"]
-#: Encoded words that every task knows.
-KNOWN = 1 << 18
+#: Encoded words that every task knows, and the longest of them.
+KNOWN, LONGEST_KNOWN = 1 << 20, 48
+#: Strings between spaces that a task counts, or remembers the words of.
+HELD, REMEMBERED = 200_000, 120_000
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -74,9 +81,9 @@ class PieceTable:
         own = re.escape("".join(sorted(marks)))
         return re.compile(rf"{SPACE}*[^\W{own}]+|{SPACE}*(?:[^\w{SPACE}]|[{own}])+|{SPACE}+")
 
-    def split(self, text: str | None) -> list[str]:
-        """Words and marks of a text in the model's spelling."""
-        return self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []
+    def cut(self, text: str) -> list[str]:
+        """Words and marks of a text, or of what follows one space, in the model's spelling."""
+        return self.words.findall(SPACE + text.replace(" ", SPACE))
 
     def ids(self, pieces: list[str]) -> list[int]:
         """Ids of pieces; a character that is no piece becomes its UTF-8 bytes."""
@@ -167,6 +174,120 @@ def encode_words(words: DataFrame, table: PieceTable, unigram: bool = False) ->
     )
 
 
+def between_spaces(text: str) -> list[str]:
+    """Parts of a text whose words are those of the text; a single one if spaces stand together."""
+    if not text:
+        return []
+    return [text] if text[0] == " " or "  " in text or SPACE in text else text.split(" ")
+
+
+def count_words(docs: DataFrame, sent_table) -> DataFrame:
+    """``word`` and ``n``, its occurrences in the ``text`` of all ``docs``."""
+
+    def table(parts: Counter, words: Counter) -> pa.RecordBatch:
+        for part, n in parts.items():
+            for word in sent_table.value.cut(part):
+                words[word] += n
+        return pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], names=["word", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, words = Counter(), Counter()
+        for batch in (whole.slice(lo, ROWS) for whole in batches for lo in range(0, len(whole), ROWS)):
+            for found in map(between_spaces, filter(None, batch.column("text").to_pylist())):
+                if len(found) > 1:
+                    parts.update(found)
+                else:
+                    words.update(sent_table.value.cut(found[0]))
+            if len(parts) + len(words) > HELD:
+                yield table(parts, words)
+                parts, words = Counter(), Counter()
+        yield table(parts, words)
+        pa.default_memory_pool().release_unused()  # workers stay for later stages and would keep it
+
+    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def digests(words: list[str]) -> np.ndarray:
+    """128-bit digests of words, one row of two numbers each."""
+    return np.frombuffer(b"".join([xxhash.xxh3_128_digest(word.encode()) for word in words]), np.uint64).reshape(-1, 2)
+
+
+class KnownWords:
+    """Ids of the most frequent words. A word's code is its rank, and ``starts`` says where its ids start."""
+
+    def __init__(self, digest: np.ndarray, counts: np.ndarray, ids: list[bytes]):
+        rank = np.lexsort((digest[:, 0], -counts))
+        sizes = np.array([len(ids[i]) // 4 for i in rank], np.int64)
+        self.starts = np.concatenate([[0], np.cumsum(sizes)])
+        self.ids = np.frombuffer(b"".join([ids[i] for i in rank]), "<i4")
+        code = np.empty(len(rank), np.int32)
+        code[rank] = np.arange(len(rank))
+        order = np.argsort(digest[:, 0])
+        self.digest, self.code = digest[order], code[order]
+
+    def codes(self, words: list[str]) -> np.ndarray:
+        """Codes of ``words``, -1 for those that aren't known."""
+        if not len(self.code) or not words:
+            return np.full(len(words), -1, np.int32)
+        asked = digests(words)
+        at = np.minimum(np.searchsorted(self.digest[:, 0], asked[:, 0]), len(self.code) - 1)
+        return np.where((self.digest[at] == asked).all(axis=1), self.code[at], -1).astype(np.int32)
+
+    def put(self, codes: np.ndarray, own: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``codes`` in a row, and how many each has; a code -1 - k stands for the ids ``own[k]``."""
+        more = np.cumsum([len(self.ids), *(len(ids) // 4 for ids in own)])
+        starts, ends = np.concatenate([self.starts[:-1], more[:-1]]), np.concatenate([self.starts[1:], more[1:]])
+        ids = np.concatenate([self.ids, np.frombuffer(b"".join(own), "<i4")])
+        codes = np.where(codes < 0, len(self.starts) - 2 - codes, codes)
+        sizes = ends[codes] - starts[codes]
+        before = np.cumsum(sizes) - sizes
+        return ids[np.repeat(starts[codes] - before, sizes) + np.arange(sizes.sum())], sizes
+
+
+class Coder(dict):
+    """Codes of texts; remembers those of the strings between spaces."""
+
+    def __init__(self, known: KnownWords, table: PieceTable):
+        super().__init__()
+        self.known, self.table = known, table
+
+    def read(self, texts: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
+        """Per text its codes and the words it has to ask for; the code -1 - k is the word k of those."""
+        parts = [between_spaces(text) for text in texts]
+        asked = set(chain.from_iterable(parts))
+        new = asked - self.keys()
+        if len(self) + len(new) > REMEMBERED:
+            self.clear()
+            new = asked
+        new = list(new)
+        words = list(map(self.table.cut, new))
+        flat = list(chain.from_iterable(words))
+        codes, strange = self.known.codes(flat), {}
+        for i in np.flatnonzero(codes < 0):
+            codes[i] = -1 - strange.setdefault(flat[i], len(strange))
+        unknown = np.concatenate([[0], np.cumsum(codes < 0)])
+        packed, forget, at = codes.astype("<i4").tobytes(), [], 0
+        for part, own in zip(new, words, strict=True):
+            end = at + len(own)
+            self[part] = packed[4 * at : 4 * end]
+            if unknown[end] > unknown[at] or len(part) > LONGEST_KNOWN:
+                forget.append(part)
+            at = end
+        names = list(strange)
+        for found in parts:
+            codes = np.frombuffer(b"".join(map(self.__getitem__, found)), "<i4")
+            missing = codes < 0
+            if not missing.any():
+                yield codes, []
+                continue
+            own, slots = np.unique(codes[missing], return_inverse=True)
+            codes = codes.copy()
+            codes[missing] = -1 - slots
+            yield codes, [names[-1 - k] for k in own]
+        for part in forget:
+            del self[part]
+
+
 def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KNOWN) -> DataFrame:
     """Token ids of every document under a SentencePiece model.
 
@@ -185,42 +306,42 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
             ids = [np.array(sent_table.value.ids(pieces), "<i4").tobytes() for pieces in batch.column("pieces").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(ids, pa.binary())], names=["word", "n", "ids"])
 
-    words = count_words(docs, lambda text: sent_table.value.split(text))
+    def to_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digest = np.ascontiguousarray(digests(batch.column("word").to_pylist()).view(np.int64).T)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, digest), batch.column("n"), batch.column("ids")], names=["high", "low", "n", "ids"])
+
+    words = count_words(docs, sent_table)
     encoded = stored(encode_words(words, table, unigram).mapInArrow(to_ids, "word string, n long, ids binary"), "encoded-words")
-    frequent = most_frequent(encoded, known, "ids")
-    sent_codes = spark.sparkContext.broadcast({word: i for i, (word, _, _) in enumerate(frequent)})
-    sent_ids = spark.sparkContext.broadcast([ids for _, _, ids in frequent])
-    del frequent
+    least = least_count(encoded, known)
+    sent = encoded.filter((F.col("n") >= least if least else F.lit(False)) & (F.length("word") <= LONGEST_KNOWN))
+    frequent = sent.mapInArrow(to_digests, "high long, low long, n long, ids binary").toArrow()
+    digest = np.stack([frequent.column(c).to_numpy() for c in ("high", "low")], axis=1).view(np.uint64)
+    sent_words = spark.sparkContext.broadcast(KnownWords(digest, frequent.column("n").to_numpy(), frequent.column("ids").to_pylist()))
+    del frequent, digest
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_codes, table, pack = sent_codes.value, sent_table.value, zstandard.ZstdCompressor(1)
+        coder, pack = Coder(sent_words.value, sent_table.value), zstandard.ZstdCompressor(1)
         for batch in (whole.slice(lo, ROWS) for whole in batches for lo in range(0, len(whole), ROWS)):
-            codes, asked = [], []
-            for text in batch.column("text").to_pylist():
-                words, unknown = table.split(text), {}
-                code = list(map(known_codes.get, words))
-                if None in code:
-                    code = [-1 - unknown.setdefault(w, len(unknown)) if c is None else c for w, c in zip(words, code, strict=True)]
-                codes.append(pack.compress(np.array(code, "<i4").tobytes()))
-                asked.append(list(unknown))
+            found = list(coder.read([text or "" for text in batch.column("text").to_pylist()]))
+            codes = [pack.compress(code.tobytes()) for code, _ in found]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ROW), batch.column("doc_id"), pa.array(codes, pa.binary()), pa.array(asked, pa.list_(pa.string()))],
+                [*(batch.column(c) for c in ROW), batch.column("doc_id"), pa.array(codes, pa.binary()), pa.array([own for _, own in found], pa.list_(pa.string()))],
                 names=[*ROW, "doc_id", "codes", "asked"],
             )
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_ids, pack = sent_ids.value, zstandard.ZstdDecompressor()
-        for batch in batches:
-            for lo in range(0, len(batch), ROWS):
-                part = batch.slice(lo, ROWS)
-                filled = []
-                for codes, answers in zip(part.column("codes").to_pylist(), part.column("answers").to_pylist(), strict=True):
-                    own = {-1 - answer["slot"]: answer["ids"] for answer in answers or []}
-                    found = np.frombuffer(pack.decompress(codes), "<i4").tolist()
-                    filled.append(b"".join([known_ids[c] if c >= 0 else own[c] for c in found]))
-                offsets = np.cumsum([0, *(len(ids) // 4 for ids in filled)])
-                ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(filled), "<i4")))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], names=["doc_id", "ids"])
+        pack = zstandard.ZstdDecompressor()
+        for part in (whole.slice(lo, ROWS) for whole in batches for lo in range(0, len(whole), ROWS)):
+            codes, own = [], []
+            for packed, answers in zip(part.column("codes").to_pylist(), part.column("answers").to_pylist(), strict=True):
+                code = np.frombuffer(pack.decompress(packed), "<i4")
+                codes.append(np.where(code < 0, code - len(own), code))
+                own += [answer["ids"] for answer in sorted(answers or [], key=lambda answer: answer["slot"])]
+            sizes = np.array(list(map(len, codes)))
+            ids, each = sent_words.value.put(np.concatenate(codes), own)
+            offsets = np.concatenate([[0], np.cumsum(each)])[np.concatenate([[0], np.cumsum(sizes)])]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))], names=["doc_id", "ids"])
 
     id_kind = docs.schema["doc_id"].dataType.simpleString()
     # Texts are looked up once for the words they ask for and once for their codes:

@@ -29,18 +29,23 @@ def count_words(docs: DataFrame, split: Callable[[str], list[str]]) -> DataFrame
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def most_frequent(counts: DataFrame, most: int, *more: str) -> list[tuple]:
-    """At most ``most`` words with their counts and ``more`` columns, the most frequent first.
+def least_count(counts: DataFrame, most: int) -> int | None:
+    """The smallest ``n`` that at most ``most`` words reach; None if more share the highest one, or none has any.
 
-    Words that are equally frequent are all in or all out, so no sort over the
-    vocabulary is needed to find them.
+    Equally frequent words are all in or all out, so no sort over the vocabulary is needed.
     """
     kept, least = 0, None
     for n, words in sorted(map(tuple, counts.groupBy("n").count().collect()), reverse=True):
         if kept + words > most:
             break
         kept, least = kept + words, n
-    found = counts.filter(F.col("n") >= least).select("word", "n", *more).toPandas() if least is not None else None
-    if found is None:
+    return least
+
+
+def most_frequent(counts: DataFrame, most: int) -> list[tuple]:
+    """At most ``most`` words with their counts, the most frequent first."""
+    least = least_count(counts, most)
+    if least is None:
         return []
-    return sorted(zip(found["word"], found["n"].tolist(), *(found[c] for c in more), strict=True), key=lambda x: (-x[1], x[0]))
+    found = counts.filter(F.col("n") >= least).select("word", "n").toPandas()
+    return sorted(zip(found["word"], found["n"].tolist(), strict=True), key=lambda x: (-x[1], x[0]))
