@@ -18,14 +18,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +32,14 @@ from kiln.llm.common import read_table, stored, with_columns
 from kiln.llm.words import least_count
 
 SPACE = "▁"
-#: Documents whose tokens a task holds at once.
-ROWS = 500
+#: Documents whose words, or tokens, a task holds at once.
+ROWS, TOKEN_ROWS = 1500, 500
 #: Two digests of a row's id and text, which tell rows apart; repeated rows get the same ids.
 ROW = ["row", "row_check"]
 #: Encoded words that every task knows, and the longest of them.
 KNOWN, LONGEST_KNOWN = 1 << 20, 48
-#: Strings between spaces that a task counts, or remembers the words of.
-HELD, REMEMBERED = 200_000, 120_000
+#: Distinct words that a task counts before it hands them on.
+HELD = 1_000_000
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -174,118 +172,94 @@ def encode_words(words: DataFrame, table: PieceTable, unigram: bool = False) ->
     )
 
 
-def between_spaces(text: str) -> list[str]:
-    """Parts of a text whose words are those of the text; a single one if spaces stand together."""
-    if not text:
-        return []
-    return [text] if text[0] == " " or "  " in text or SPACE in text else text.split(" ")
+def parts(texts: pa.StringArray) -> pa.ListArray:
+    """What lies between the spaces of each text; a text in which spaces stand together is one part."""
+    texts = pc.fill_null(texts, "")
+    uneven = pc.or_(pc.match_substring_regex(texts, f"^ |  |{SPACE}"), pc.equal(texts, ""))
+    if not pc.any(uneven).as_py():
+        return pc.split_pattern(texts, " ")
+    split = [[text] if whole else text.split(" ") for text, whole in zip(texts.to_pylist(), uneven.to_pylist(), strict=True)]
+    return pa.array([own if own != [""] else [] for own in split], pa.list_(pa.string()))
+
+
+def cut_parts(distinct: pa.StringArray, table: PieceTable) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of all ``distinct`` parts in a row, and where those of each part start and the last ones end."""
+    uneven = pc.or_(pc.match_substring_regex(distinct, f" |{SPACE}"), pc.equal(distinct, ""))
+    if len(distinct) and not pc.any(uneven).as_py():
+        # A single search cuts all parts: a word that starts with a space starts a part.
+        whole = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(distinct)], pa.int32()), distinct), " ")[0].as_py()
+        words = pa.array(table.cut(whole), pa.string())
+        return words, np.append(np.flatnonzero(pc.starts_with(words, SPACE).to_numpy(zero_copy_only=False)), len(words))
+    words = list(map(table.cut, distinct.to_pylist()))
+    return pa.array([word for own in words for word in own], pa.string()), np.cumsum([0, *map(len, words)])
+
+
+def gather(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The slices ``codes[start:end]`` in a row."""
+    sizes = ends - starts
+    return codes[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
 
 
 def count_words(docs: DataFrame, sent_table) -> DataFrame:
     """``word`` and ``n``, its occurrences in the ``text`` of all ``docs``."""
 
-    def table(parts: Counter, words: Counter) -> pa.RecordBatch:
-        for part, n in parts.items():
-            for word in sent_table.value.cut(part):
-                words[word] += n
-        return pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], names=["word", "n"])
+    def add(tables: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(tables).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, words = Counter(), Counter()
+        held = pa.table({"word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
         for batch in (whole.slice(lo, ROWS) for whole in batches for lo in range(0, len(whole), ROWS)):
-            for found in map(between_spaces, filter(None, batch.column("text").to_pylist())):
-                if len(found) > 1:
-                    parts.update(found)
-                else:
-                    words.update(sent_table.value.cut(found[0]))
-            if len(parts) + len(words) > HELD:
-                yield table(parts, words)
-                parts, words = Counter(), Counter()
-        yield table(parts, words)
+            times = parts(batch.column("text")).flatten().value_counts()
+            words, starts = cut_parts(times.field("values"), sent_table.value)
+            held = add([held, pa.table({"word": words, "n": np.repeat(times.field("counts").to_numpy(), np.diff(starts))})])
+            if len(held) > HELD:
+                yield from held.to_batches(10_000)
+                held = held.slice(0, 0)
+        yield from held.to_batches(10_000)
+        del held
         pa.default_memory_pool().release_unused()  # workers stay for later stages and would keep it
 
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def digests(words: list[str]) -> np.ndarray:
-    """128-bit digests of words, one row of two numbers each."""
-    return np.frombuffer(b"".join([xxhash.xxh3_128_digest(word.encode()) for word in words]), np.uint64).reshape(-1, 2)
-
-
 class KnownWords:
-    """Ids of the most frequent words. A word's code is its rank, and ``starts`` says where its ids start."""
-
-    def __init__(self, digest: np.ndarray, counts: np.ndarray, ids: list[bytes]):
-        rank = np.lexsort((digest[:, 0], -counts))
-        sizes = np.array([len(ids[i]) // 4 for i in rank], np.int64)
-        self.starts = np.concatenate([[0], np.cumsum(sizes)])
-        self.ids = np.frombuffer(b"".join([ids[i] for i in rank]), "<i4")
-        code = np.empty(len(rank), np.int32)
-        code[rank] = np.arange(len(rank))
-        order = np.argsort(digest[:, 0])
-        self.digest, self.code = digest[order], code[order]
-
-    def codes(self, words: list[str]) -> np.ndarray:
-        """Codes of ``words``, -1 for those that aren't known."""
-        if not len(self.code) or not words:
-            return np.full(len(words), -1, np.int32)
-        asked = digests(words)
-        at = np.minimum(np.searchsorted(self.digest[:, 0], asked[:, 0]), len(self.code) - 1)
-        return np.where((self.digest[at] == asked).all(axis=1), self.code[at], -1).astype(np.int32)
+    """The most frequent words and their ids. A word's code is its rank, and ``starts`` says where its ids start."""
+
+    def __init__(self, found: pa.Table):
+        ranked = found.sort_by([("n", "descending"), ("word", "ascending")])
+        self.words = pa.array(ranked.column("word").to_pylist(), pa.string())
+        ids = ranked.column("ids").to_pylist()
+        self.starts = np.cumsum([0, *(len(own) // 4 for own in ids)])
+        self.ids = np.frombuffer(b"".join(ids), "<i4")
+
+    def read(self, texts: pa.StringArray, table: PieceTable) -> tuple[list[np.ndarray], pa.ListArray]:
+        """Per text the codes of its words, and the words it has to ask for; the code -1 - k is the word k of those."""
+        found = parts(texts)
+        distinct = found.flatten().dictionary_encode()
+        words, starts = cut_parts(distinct.dictionary, table)
+        known = pc.index_in(words, value_set=self.words)
+        codes = pc.fill_null(known, -1).to_numpy(zero_copy_only=False).copy()
+        strange = words.filter(known.is_null()).dictionary_encode()
+        codes[codes < 0] = -1 - strange.indices.to_numpy()
+        at = distinct.indices.to_numpy()
+        codes, before = gather(codes, starts[at], starts[at + 1]), np.concatenate([[0], np.cumsum(np.diff(starts)[at])])
+        ends = before[np.concatenate([[0], np.cumsum(found.value_lengths().to_numpy())])]
+        missing = np.flatnonzero(codes < 0)
+        text, names = np.searchsorted(ends, missing, "right") - 1, max(len(strange.dictionary), 1)
+        asked, slot = np.unique(text * names - 1 - codes[missing], return_inverse=True)
+        first = np.searchsorted(asked, np.arange(len(texts) + 1) * names)
+        codes[missing] = first[text] - slot - 1
+        own = strange.dictionary.take(pa.array(asked % names))
+        return np.split(codes, ends[1:-1]), pa.ListArray.from_arrays(pa.array(first, pa.int32()), own)
+
 
     def put(self, codes: np.ndarray, own: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``codes`` in a row, and how many each has; a code -1 - k stands for the ids ``own[k]``."""
         more = np.cumsum([len(self.ids), *(len(ids) // 4 for ids in own)])
         starts, ends = np.concatenate([self.starts[:-1], more[:-1]]), np.concatenate([self.starts[1:], more[1:]])
-        ids = np.concatenate([self.ids, np.frombuffer(b"".join(own), "<i4")])
         codes = np.where(codes < 0, len(self.starts) - 2 - codes, codes)
-        sizes = ends[codes] - starts[codes]
-        before = np.cumsum(sizes) - sizes
-        return ids[np.repeat(starts[codes] - before, sizes) + np.arange(sizes.sum())], sizes
-
-
-class Coder(dict):
-    """Codes of texts; remembers those of the strings between spaces."""
-
-    def __init__(self, known: KnownWords, table: PieceTable):
-        super().__init__()
-        self.known, self.table = known, table
-
-    def read(self, texts: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
-        """Per text its codes and the words it has to ask for; the code -1 - k is the word k of those."""
-        parts = [between_spaces(text) for text in texts]
-        asked = set(chain.from_iterable(parts))
-        new = asked - self.keys()
-        if len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = asked
-        new = list(new)
-        words = list(map(self.table.cut, new))
-        flat = list(chain.from_iterable(words))
-        codes, strange = self.known.codes(flat), {}
-        for i in np.flatnonzero(codes < 0):
-            codes[i] = -1 - strange.setdefault(flat[i], len(strange))
-        unknown = np.concatenate([[0], np.cumsum(codes < 0)])
-        packed, forget, at = codes.astype("<i4").tobytes(), [], 0
-        for part, own in zip(new, words, strict=True):
-            end = at + len(own)
-            self[part] = packed[4 * at : 4 * end]
-            if unknown[end] > unknown[at] or len(part) > LONGEST_KNOWN:
-                forget.append(part)
-            at = end
-        names = list(strange)
-        for found in parts:
-            codes = np.frombuffer(b"".join(map(self.__getitem__, found)), "<i4")
-            missing = codes < 0
-            if not missing.any():
-                yield codes, []
-                continue
-            own, slots = np.unique(codes[missing], return_inverse=True)
-            codes = codes.copy()
-            codes[missing] = -1 - slots
-            yield codes, [names[-1 - k] for k in own]
-        for part in forget:
-            del self[part]
+        ids = np.concatenate([self.ids, np.frombuffer(b"".join(own), "<i4")])
+        return gather(ids, starts[codes], ends[codes]), (ends - starts)[codes]
 
 
 def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KNOWN) -> DataFrame:
@@ -306,36 +280,26 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
             ids = [np.array(sent_table.value.ids(pieces), "<i4").tobytes() for pieces in batch.column("pieces").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(ids, pa.binary())], names=["word", "n", "ids"])
 
-    def to_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digest = np.ascontiguousarray(digests(batch.column("word").to_pylist()).view(np.int64).T)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, digest), batch.column("n"), batch.column("ids")], names=["high", "low", "n", "ids"])
-
     words = count_words(docs, sent_table)
     encoded = stored(encode_words(words, table, unigram).mapInArrow(to_ids, "word string, n long, ids binary"), "encoded-words")
     least = least_count(encoded, known)
     sent = encoded.filter((F.col("n") >= least if least else F.lit(False)) & (F.length("word") <= LONGEST_KNOWN))
-    frequent = sent.mapInArrow(to_digests, "high long, low long, n long, ids binary").toArrow()
-    digest = np.stack([frequent.column(c).to_numpy() for c in ("high", "low")], axis=1).view(np.uint64)
-    sent_words = spark.sparkContext.broadcast(KnownWords(digest, frequent.column("n").to_numpy(), frequent.column("ids").to_pylist()))
-    del frequent, digest
+    sent_words = spark.sparkContext.broadcast(KnownWords(sent.select("word", "n", "ids").toArrow()))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, pack = Coder(sent_words.value, sent_table.value), zstandard.ZstdCompressor(1)
+        pack = zstandard.ZstdCompressor(1)
         for batch in (whole.slice(lo, ROWS) for whole in batches for lo in range(0, len(whole), ROWS)):
-            found = list(coder.read([text or "" for text in batch.column("text").to_pylist()]))
-            codes = [pack.compress(code.tobytes()) for code, _ in found]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ROW), batch.column("doc_id"), pa.array(codes, pa.binary()), pa.array([own for _, own in found], pa.list_(pa.string()))],
-                names=[*ROW, "doc_id", "codes", "asked"],
-            )
+            codes, asked = sent_words.value.read(batch.column("text"), sent_table.value)
+            # Halves of codes pack better apart: frequent words have small ones.
+            packed = pa.array([pack.compress(own.astype("<i4").view("<u2").reshape(-1, 2).T.tobytes()) for own in codes], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ROW), batch.column("doc_id"), packed, asked], names=[*ROW, "doc_id", "codes", "asked"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdDecompressor()
-        for part in (whole.slice(lo, ROWS) for whole in batches for lo in range(0, len(whole), ROWS)):
+        for part in (whole.slice(lo, TOKEN_ROWS) for whole in batches for lo in range(0, len(whole), TOKEN_ROWS)):
             codes, own = [], []
             for packed, answers in zip(part.column("codes").to_pylist(), part.column("answers").to_pylist(), strict=True):
-                code = np.frombuffer(pack.decompress(packed), "<i4")
+                code = np.frombuffer(pack.decompress(packed), "<u2").reshape(2, -1).T.copy().view("<i4").ravel()
                 codes.append(np.where(code < 0, code - len(own), code))
                 own += [answer["ids"] for answer in sorted(answers or [], key=lambda answer: answer["slot"])]
             sizes = np.array(list(map(len, codes)))
