@@ -16,6 +16,7 @@ from kiln.session import new_work_dir
 
 #: Characters between words for the licence and benchmark matching: all of ASCII but digits and lower-case letters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BATCH_ROWS, TEXT_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1500
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -71,6 +72,18 @@ def count_words(words: Column) -> Column:
     return (F.size(words) - ends).cast("long")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, in a session that hands Python at most ``TEXT_ROWS`` rows at a time.
+
+    Ten thousand long texts, Spark's own number, would take hundreds of MB in each Python
+    process and as much beside the JVM's heap. A smaller number that was set is kept.
+    """
+    conf = docs.sparkSession.conf
+    if int(conf.get(BATCH_ROWS)) > TEXT_ROWS:
+        conf.set(BATCH_ROWS, str(TEXT_ROWS))
+    return docs
+
+
 def with_columns(docs: DataFrame, kind: str, compute) -> DataFrame:
     """``docs`` with columns that ``compute`` makes from each Arrow batch.
 
@@ -94,4 +107,4 @@ def with_columns(docs: DataFrame, kind: str, compute) -> DataFrame:
             batch = waiting.pop(0)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *columns], names=schema.names)
 
-    return docs.mapInArrow(extend, schema)
+    return in_small_batches(docs).mapInArrow(extend, schema)

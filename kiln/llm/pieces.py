@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import read_table, stored, with_columns
+from kiln.llm.common import in_small_batches, read_table, stored, with_columns
 from kiln.llm.words import least_count
 
 SPACE = "▁"
@@ -219,7 +219,7 @@ def count_words(docs: DataFrame, sent_table) -> DataFrame:
         del held
         pa.default_memory_pool().release_unused()  # workers stay for later stages and would keep it
 
-    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return in_small_batches(docs).select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class KnownWords:
