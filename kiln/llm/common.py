@@ -7,6 +7,8 @@ repeated rows get equal results and no operator drops them.
 
 from __future__ import annotations
 
+import ctypes
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +74,14 @@ def count_words(words: Column) -> Column:
     return (F.size(words) - ends).cast("long")
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: Python workers stay for later stages and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # C libraries other than glibc lack it
+    if trim is not None:
+        trim(0)
+
+
 def in_small_batches(docs: DataFrame) -> DataFrame:
     """``docs``, in a session that hands Python at most ``TEXT_ROWS`` rows at a time.
 
@@ -106,5 +116,6 @@ def with_columns(docs: DataFrame, kind: str, compute) -> DataFrame:
         for columns in compute(seen()):
             batch = waiting.pop(0)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *columns], names=schema.names)
+        give_back_memory()
 
     return in_small_batches(docs).mapInArrow(extend, schema)

@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import in_small_batches, read_table, stored, with_columns
+from kiln.llm.common import give_back_memory, in_small_batches, read_table, stored, with_columns
 from kiln.llm.words import least_count
 
 SPACE = "▁"
@@ -217,7 +217,7 @@ def count_words(docs: DataFrame, sent_table) -> DataFrame:
                 held = held.slice(0, 0)
         yield from held.to_batches(10_000)
         del held
-        pa.default_memory_pool().release_unused()  # workers stay for later stages and would keep it
+        give_back_memory()
 
     return in_small_batches(docs).select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -283,8 +283,8 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
     words = count_words(docs, sent_table)
     encoded = stored(encode_words(words, table, unigram).mapInArrow(to_ids, "word string, n long, ids binary"), "encoded-words")
     least = least_count(encoded, known)
-    sent = encoded.filter((F.col("n") >= least if least else F.lit(False)) & (F.length("word") <= LONGEST_KNOWN))
-    sent_words = spark.sparkContext.broadcast(KnownWords(sent.select("word", "n", "ids").toArrow()))
+    frequent = (F.col("n") >= least if least else F.lit(False)) & (F.length("word") <= LONGEST_KNOWN)
+    sent_words = spark.sparkContext.broadcast(KnownWords(encoded.filter(frequent).select("word", "n", "ids").toArrow()))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(1)
@@ -293,6 +293,7 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
             # Halves of codes pack better apart: frequent words have small ones.
             packed = pa.array([pack.compress(own.astype("<i4").view("<u2").reshape(-1, 2).T.tobytes()) for own in codes], pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ROW), batch.column("doc_id"), packed, asked], names=[*ROW, "doc_id", "codes", "asked"])
+        give_back_memory()
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdDecompressor()
@@ -306,6 +307,7 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
             ids, each = sent_words.value.put(np.concatenate(codes), own)
             offsets = np.concatenate([[0], np.cumsum(each)])[np.concatenate([[0], np.cumsum(sizes)])]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))], names=["doc_id", "ids"])
+        give_back_memory()
 
     id_kind = docs.schema["doc_id"].dataType.simpleString()
     # Texts are looked up once for the words they ask for and once for their codes:
@@ -314,7 +316,7 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
     looked_up = rows.mapInArrow(look_up, f"{ROW[0]} long, {ROW[1]} int, doc_id {id_kind}, codes binary, asked array<string>")
     answers = (
         looked_up.select(*ROW, F.posexplode("asked").alias("slot", "word"))
-        .join(encoded.select("word", "ids"), "word")
+        .join(encoded.filter(~frequent).select("word", "ids"), "word")
         .groupBy(*ROW).agg(F.collect_set(F.struct("slot", "ids")).alias("answers"))  # as many as a text has words
     )
     return looked_up.drop("asked").join(answers, ROW, "left").mapInArrow(fill, f"doc_id {id_kind}, ids array<int>")

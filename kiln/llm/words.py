@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiln.llm.common import give_back_memory
+
 #: Documents whose words a task counts before it hands them on.
 ROWS = 1500
 
@@ -22,8 +24,7 @@ def count_words(docs: DataFrame, split: Callable[[str], list[str]]) -> DataFrame
             for text in batch.column("text").to_pylist():
                 counts.update(split(text or ""))
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
-            del counts
-            pa.default_memory_pool().release_unused()  # workers stay for later stages and would keep it
+        give_back_memory()
 
     counted = docs.select("text").mapInArrow(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
