@@ -223,14 +223,10 @@ def count_words(docs: DataFrame, sent_table) -> DataFrame:
 
 
 class KnownWords:
-    """The most frequent words and their ids. A word's code is its rank, and ``starts`` says where its ids start."""
+    """Finds the codes of words: the rank of each of the most frequent ones."""
 
-    def __init__(self, found: pa.Table):
-        ranked = found.sort_by([("n", "descending"), ("word", "ascending")])
-        self.words = pa.array(ranked.column("word").to_pylist(), pa.string())
-        ids = ranked.column("ids").to_pylist()
-        self.starts = np.cumsum([0, *(len(own) // 4 for own in ids)])
-        self.ids = np.frombuffer(b"".join(ids), "<i4")
+    def __init__(self, words: pa.StringArray):
+        self.words = words
 
     def read(self, texts: pa.StringArray, table: PieceTable) -> tuple[list[np.ndarray], pa.ListArray]:
         """Per text the codes of its words, and the words it has to ask for; the code -1 - k is the word k of those."""
@@ -253,6 +249,13 @@ class KnownWords:
         return np.split(codes, ends[1:-1]), pa.ListArray.from_arrays(pa.array(first, pa.int32()), own)
 
 
+class KnownIds:
+    """Ids of the most frequent words in a row; those of the word with code k begin at ``starts[k]``."""
+
+    def __init__(self, ids: list[bytes]):
+        self.starts = np.cumsum([0, *(len(own) // 4 for own in ids)])
+        self.ids = np.frombuffer(b"".join(ids), "<i4")
+
     def put(self, codes: np.ndarray, own: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``codes`` in a row, and how many each has; a code -1 - k stands for the ids ``own[k]``."""
         more = np.cumsum([len(self.ids), *(len(ids) // 4 for ids in own)])
@@ -284,7 +287,11 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
     encoded = stored(encode_words(words, table, unigram).mapInArrow(to_ids, "word string, n long, ids binary"), "encoded-words")
     least = least_count(encoded, known)
     frequent = (F.col("n") >= least if least else F.lit(False)) & (F.length("word") <= LONGEST_KNOWN)
-    sent_words = spark.sparkContext.broadcast(KnownWords(encoded.filter(frequent).select("word", "n", "ids").toArrow()))
+    ranked = encoded.filter(frequent).select("word", "n", "ids").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    sent_words = spark.sparkContext.broadcast(KnownWords(pa.array(ranked.column("word").to_pylist(), pa.string())))
+    sent_ids = spark.sparkContext.broadcast(KnownIds(ranked.column("ids").to_pylist()))
+    del ranked
+    give_back_memory()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(1)
@@ -304,7 +311,7 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
                 codes.append(np.where(code < 0, code - len(own), code))
                 own += [answer["ids"] for answer in sorted(answers or [], key=lambda answer: answer["slot"])]
             sizes = np.array(list(map(len, codes)))
-            ids, each = sent_words.value.put(np.concatenate(codes), own)
+            ids, each = sent_ids.value.put(np.concatenate(codes), own)
             offsets = np.concatenate([[0], np.cumsum(each)])[np.concatenate([[0], np.cumsum(sizes)])]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))], names=["doc_id", "ids"])
         give_back_memory()

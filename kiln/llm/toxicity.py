@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import read_table, with_columns
+from kiln.llm.common import give_back_memory, read_table, with_columns
 
 WORD = re.compile(r"[^\W_]+")
 #: Lengths of word beginnings that are features besides the word itself.
@@ -229,7 +229,10 @@ def learn(docs: DataFrame, labels: DataFrame) -> Field:
     pick = lambda toxic, most: known.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     sample = pick(1, TOXIC_SAMPLE).union(pick(0, CLEAN_SAMPLE))
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy("doc_id", "toxic").toPandas()
-    return train(rows["text"], rows["toxic"])
+    model = train(rows["text"], rows["toxic"])
+    del rows
+    give_back_memory()
+    return model
 
 
 def held_out(share: int = 5):
