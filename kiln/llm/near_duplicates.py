@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm.common import read_table, stored
 from kiln.llm.components import components
-from kiln.operators.joins import enrich
+from kiln.operators.joins import checked_broadcast, enrich
 
 #: Words in a shingle and the least similarity of a link, in hundredths.
 SHINGLE, PERCENT = 3, 90
@@ -183,8 +183,11 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     described = stored(texts.mapInArrow(describe, kind), "shingle-sets")
     named = described.filter("doc_id is not null and digest is not null")
     equal = named.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    copies = named.select("doc_id", "digest").join(equal, "digest").filter("doc_id != node").select("doc_id", "node")
-    nodes = named.join(equal.withColumnRenamed("digest", "of"), (F.col("digest") == F.col("of")) & (F.col("doc_id") == F.col("node")))
+    copies = named.select("doc_id", "digest").join(equal, "digest").filter("doc_id != node")
+    # Few documents are copies, so the others mostly stay where they are with all their signatures.
+    known = copies.select("doc_id", "digest").distinct()
+    nodes = named.join(checked_broadcast(known) or known, ["doc_id", "digest"], "left_anti").withColumnRenamed("doc_id", "node")
+    copies = copies.select("doc_id", "node")
     signed = nodes.select("node", F.explode("signatures").alias("signature"))
     shared = signed.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
     groups = components(signed.join(shared.select("signature", "least"), "signature").select("node", "least"))
