@@ -90,7 +90,8 @@ def numbers_of_only(customers: DataFrame, registrations: DataFrame) -> DataFrame
 def erase(warehouse: Warehouse, cutoff: dt.date) -> Erasure:
     """Erase the personal values of inactive customers in all layers of ``warehouse``.
 
-    No load may run at the same time.
+    A load that publishes a layer at the same time makes the erasure fail with
+    ``PublishConflict``; run it again then.
     """
     spark = warehouse.spark
     work = new_work_dir(spark, "erasure")  # holds ids and numbers only
@@ -112,7 +113,7 @@ def erase(warehouse: Warehouse, cutoff: dt.date) -> Erasure:
 
     outcome, stale = Erasure(ids), []
     for layer in specs.LAYERS:
-        clean = {}
+        clean, after = {}, warehouse.last_commit(layer)
         for personal in (p for p in PERSONAL if p.layer == layer):
             current = warehouse.current_version(layer, personal.table)
             for version in warehouse.stored_versions(layer, personal.table):
@@ -126,7 +127,7 @@ def erase(warehouse: Warehouse, cutoff: dt.date) -> Erasure:
         if clean:
             version = warehouse.new_version(layer)
             warehouse.write_all(clean, layer, version)
-            warehouse.commit(layer, version)
+            warehouse.commit(layer, version, after)
             outcome.rewritten += [(layer, table) for table in clean]
     for layer, version, table in stale:  # only now, when every table has its new version
         if not warehouse.remove_table(layer, version, table):

@@ -14,6 +14,7 @@ of all sales lines) are salted.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,9 +108,10 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     return fact_rows(keyed_sales(sales, products, customers), loaded_at)
 
 
-def fact_rows(keyed: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """Keyed sales lines with the columns of the sales fact."""
+def fact_rows(keyed: DataFrame, loaded_at: dt.datetime, keep: Sequence[str] = ()) -> DataFrame:
+    """Keyed sales lines with the columns of the sales fact, after those to ``keep``."""
     out = keyed.select(
+        *keep,
         C.surrogate_key("sls_ord_num").alias("order_key"),
         "product_key",
         "customer_key",

@@ -8,7 +8,7 @@ the other four are single projections that run map-side.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,12 +106,15 @@ def silver_products(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     return stamp(out, "dwh_created_at", loaded_at)
 
 
-def silver_sales(raw: DataFrame, loaded_at: dt.datetime, strict_dates: bool = True) -> DataFrame:
+def silver_sales(raw: DataFrame, loaded_at: dt.datetime, strict_dates: bool = True,
+                 keep: Sequence[str] = ()) -> DataFrame:
     """Repaired sales lines, every raw line kept, in one projection.
 
-    Both repairs read the original amount, quantity and price.
+    Both repairs read the original amount, quantity and price. Columns to ``keep``
+    come first, unchanged.
     """
     out = raw.select(
+        *keep,
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",

@@ -96,6 +96,16 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small marker file."""
+    fs, p = _jvm_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if missing."""
     fs, p = _jvm_path(spark, path)

@@ -232,6 +232,12 @@ AUDIT_LOG = TableSpec(
 
 LAYERS: dict[str, dict[str, TableSpec]] = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 
+#: Tables whose keys another table refers to, with that table's name.
+REFERRED_TO: dict[tuple[str, str], str] = {
+    (spec.layer, parent): spec.name
+    for tables in LAYERS.values() for spec in tables.values() for parent, _ in spec.foreign_keys.values()
+}
+
 # ------------------------------------------------------- delivered sales lines
 
 SALES_FEED_LINES = _schema("file_name string, received_at timestamp, line_no int, line string")
