@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import count_words, read_table, row_key, split_words
+from kiln.llm.common import count_words, read_table, row_key, split_words, stored
 
 #: Label and wording of common licence notices.
 NOTICES = [
@@ -38,8 +38,9 @@ NOTICES = [
 #: Phrases that name a licence by themselves, with their labels.
 PHRASES = [("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl")]
 CONTAINMENT = 0.9
-#: A block has twice this many words and starts this many after the one before, so every notice of up to as many words lies whole in a block.
+#: A block has twice this many words and starts this many after the one before, so every notice of up to as many words lies whole in a block. Longer notices lengthen the blocks.
 STEP = 20
+ABSENT = 1 << 30
 
 
 def _array(values: list, kind: str) -> Column:
@@ -59,8 +60,8 @@ def template_sets(docs: DataFrame, notices: list[tuple[str, str]], containment:
     """The words of all notices from rare to common in ``docs``, and the notices as sets of places in that order."""
     spark = docs.sparkSession
     rows = spark.createDataFrame(notices, "label string, notice string").select(
-        "label", F.array_distinct(F.filter(split_words(F.col("notice")), lambda w: w != "")).alias("words")
-    ).collect()
+        "label", F.filter(split_words(F.col("notice")), lambda w: w != "").alias("words")
+    ).select("label", F.size("words").alias("length"), F.array_distinct("words").alias("words")).collect()
     known = spark.createDataFrame([(w,) for w in sorted({w for row in rows for w in row.words})], "known string")
     used = docs.select(F.explode(split_words(F.col("text"))).alias("word"))
     counts = dict(map(tuple, used.join(F.broadcast(known), F.col("word") == F.col("known")).groupBy("word").count().collect()))
@@ -68,46 +69,86 @@ def template_sets(docs: DataFrame, notices: list[tuple[str, str]], containment:
     templates = []
     for k, row in enumerate(rows):
         places = sorted(order.index(w) for w in row.words)
-        templates.append({"template": k, "label": row.label, "places": places, "need": math.ceil(containment * len(places) - 1e-9)})
+        templates.append({"template": k, "label": row.label, "length": row.length, "places": places, "need": math.ceil(containment * len(places) - 1e-9)})
     return order, templates
 
 
-def matching_blocks(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
-    """Blocks of text that hold a licence notice: ``doc, start, label, share``.
+def _tightest(block: Column, wanted: Column) -> Column:
+    """Starts and length of the shortest stretches of ``block`` that hold all ``wanted`` words, as ``at, length``.
 
-    ``doc`` is the row's key, ``start`` the block's first word and ``share`` the part of
-    the notice's words that it holds. Of several notices in one block the one with
-    the most words in common counts, so the closest wording gives the label.
+    Of stretches that overlap the first counts, so the end of one notice and the start of the next don't make a third.
+    """
+    def reach(i: Column) -> Column:
+        rest = F.slice(block, i + 1, F.size(block))
+        found = F.transform(wanted, lambda w: F.array_position(rest, w))
+        return F.array_max(F.transform(found, lambda n: F.when(n == 0, ABSENT).otherwise(n))).cast("int")
+
+    starts = F.filter(F.sequence(F.lit(0), F.size(block) - 1), lambda i: F.array_contains(wanted, F.get(block, i)))
+    spans = F.transform(starts, lambda i: F.struct(reach(i).alias("length"), i.alias("at")))
+    return F.aggregate(
+        spans, F.struct(_array([], "int").alias("at"), F.array_min(spans)["length"].alias("length")),
+        lambda kept, span: F.when(
+            (span["length"] == kept["length"]) & (F.coalesce(F.array_max(kept["at"]) + kept["length"], F.lit(0)) <= span["at"]),
+            F.struct(F.concat(kept["at"], F.array(span["at"])).alias("at"), kept["length"].alias("length")),
+        ).otherwise(kept),
+    )
+
+
+def matching_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
+    """Places where a licence notice stands: ``doc, template, label, share, first, last``.
+
+    ``doc`` is the row's key, ``template`` the notice's index, ``share`` the part of its words that
+    the place holds, ``first`` and ``last`` the place's outer words, counted from 0. Texts of whole
+    licences can be notices too; the work on a matching block grows with the cube of their length.
     """
     order, templates = template_sets(docs, notices, containment)
+    spark, step = docs.sparkSession, max([STEP, *(t["length"] for t in templates)])
     prefixes = [
         (t["template"], t["label"], t["places"], t["need"], i, place)
         for t in templates
         for i, place in enumerate(t["places"][: len(t["places"]) - t["need"] + 1])
     ]
     telling = _array([order[place] for place in sorted({p[-1] for p in prefixes})], "string")
-    prefix_table = docs.sparkSession.createDataFrame(
+    prefix_table = spark.createDataFrame(
         prefixes, "template int, label string, places array<int>, need int, i int, place int"
     )
-    ranks = F.map_from_arrays(_array(order, "string"), _array(list(range(len(order))), "int"))
+    words = _array(order, "string")
+    ranks = F.map_from_arrays(words, _array(list(range(len(order))), "int"))
     blocks = (
         docs.select(row_key().alias("doc"), split_words(F.col("text")).alias("words"))
         .filter(F.arrays_overlap("words", telling))
-        .select("doc", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1, F.lit(STEP))).alias("start"))
-        .select("doc", "start", F.slice("words", F.col("start") + 1, F.lit(2 * STEP)).alias("block"))
+        .select("doc", F.filter("words", lambda w: w != "").alias("words"))
+        .select("doc", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1, F.lit(step))).alias("start"))
+        .select("doc", "start", F.slice("words", F.col("start") + 1, F.lit(2 * step)).alias("block"))
         .filter(F.arrays_overlap("block", telling))
-        .select("doc", "start", F.array_sort(F.transform(F.array_intersect("block", _array(order, "string")), lambda w: ranks[w])).alias("held"))
+        .select("doc", "start", "block", F.array_sort(F.transform(F.array_intersect("block", words), lambda w: ranks[w])).alias("held"))
     )
-    shared = F.size(F.array_intersect("held", "places"))
-    return (
-        blocks.select("doc", "start", "held", F.posexplode("held").alias("j", "at"))
-        .join(F.broadcast(prefix_table), F.col("at") == F.col("place"))
+    shared = F.array_intersect("held", "places")
+    matches = (
+        blocks.select("doc", "start", "block", "held", F.posexplode("held").alias("j", "rank"))
+        .join(F.broadcast(prefix_table), F.col("rank") == F.col("place"))
         .filter(F.size("held") >= F.col("need"))
         .filter(F.least(F.size("places") - F.col("i"), F.size("held") - F.col("j")) >= F.col("need"))
-        .filter(shared >= F.col("need"))
-        .groupBy("doc", "start")
-        .agg(F.max(F.struct(shared.alias("shared"), (shared / F.size("places")).alias("share"), "label")).alias("best"))
-        .select("doc", "start", "best.label", "best.share")
+        .filter((F.size(shared) >= F.col("need")) & (F.get(shared, F.lit(0)) == F.col("place")))  # once, at its rarest word
+        .select("doc", "start", "template", "label", (F.size(shared) / F.size("places")).alias("share"),
+                _tightest(F.col("block"), F.transform(shared, lambda rank: F.get(words, rank))).alias("found"))
+        .select("doc", "start", "template", "label", "share", "found.length", F.explode("found.at").alias("at"))
+        .select("doc", "template", "label", "share", (F.col("start") + F.col("at")).alias("first"),
+                (F.col("start") + F.col("at") + F.col("length") - 1).alias("last"))
+    )
+    found = stored(matches.distinct(), "licence-notices")
+    wider = spark.createDataFrame(
+        [(a["template"], b["template"]) for a in templates for b in templates if set(a["places"]) < set(b["places"])],
+        "narrow int, wide int",
+    )
+    explained = found.join(F.broadcast(wider), F.col("template") == F.col("wide")).select(
+        F.col("doc").alias("in_doc"), "narrow", F.col("last").alias("until"), F.explode(F.sequence("first", "last")).alias("at")
+    )
+    return found.join(
+        explained,
+        (F.col("doc") == F.col("in_doc")) & (F.col("template") == F.col("narrow"))
+        & (F.col("first") == F.col("at")) & (F.col("last") <= F.col("until")),
+        "left_anti",
     )
 
 
@@ -118,12 +159,12 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, phr
     phrase's words follow each other), ``first_word`` and ``last_word`` (the smallest
     and largest such place, else null), ``base_labels`` (of these phrases),
     ``labels`` (those and the labels of notices found) and ``score``: 1 with a
-    phrase, else the largest share of a notice's words in one block, else 0.
+    phrase, else the largest share of a notice's words at one place, else 0.
     Labels are sorted and joined by commas. Null and empty texts have no words;
     repeated rows get equal results; an empty table gives no rows; other columns
     are not read.
     """
-    found = matching_blocks(docs, notices, containment).groupBy("doc").agg(
+    found = matching_notices(docs, notices, containment).groupBy("doc").agg(
         F.collect_set("label").alias("notice_labels"), F.max("share").alias("share")
     )
     lists = [phrase.split(" ") for phrase, _ in phrases]

@@ -3,6 +3,8 @@
 import hashlib
 import math
 import os
+import random
+import re
 import zlib
 from collections import Counter
 
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from kiln.llm import pieces, toxicity
 from kiln.llm.decontamination import contamination
 from kiln.llm.language_model import Parameters, score_texts
-from kiln.llm.licenses import scan_licenses
+from kiln.llm.licenses import CONTAINMENT, NOTICES, STEP, scan_licenses
 from kiln.llm.near_duplicates import link_sets, near_duplicates, signatures
 from kiln.llm.repeated_text import remove_repeats, repeated_spans
 from kiln.llm.sharding import shuffle_into_shards
@@ -119,6 +121,44 @@ def test_licences(spark):
     assert (found[5].n_base, found[5].first_word, found[5].last_word) == (2, 0, 2)
 
 
+def notices_by_hand(text, notices):
+    """Labels of all notices in ``text``, by trying every notice at every stretch of every block."""
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t.lower())
+    words, sets = split(text), [set(split(notice)) for _, notice in notices]
+    step = max(STEP, *(len(split(notice)) for _, notice in notices))
+    places = set()
+    for start in range(0, len(words), step):
+        block = words[start:start + 2 * step]
+        for k, notice in enumerate(sets):
+            held = notice & set(block)
+            if len(held) < CONTAINMENT * len(notice) - 1e-9:
+                continue
+            spans = [(j - i, i) for i in range(len(block)) for j in range(i + 1, len(block) + 1) if held <= set(block[i:j])]
+            end = 0
+            for n, i in sorted(spans):
+                if n == min(spans)[0] and i >= end:
+                    places.add((k, start + i, start + i + n))
+                    end = i + n
+    return {notices[k][0] for k, i, j in places
+            if not any(sets[k] < sets[m] and a <= i and j <= b for m, a, b in places)}
+
+
+def test_all_notices_count(spark):
+    rng = random.Random(5)
+    notices = NOTICES + [("house", " ".join(f"clause{i}" for i in range(30)))]
+    parts = [notice for _, notice in notices] + ["SA", "NC 4.0.", "and other words", "x " * 9, "the license under", "clause3 clause4"]
+    texts = [
+        "Released under the MIT License. Licensed under CC BY-NC 4.0.",
+        "Released under the BSD License. Released under the MIT License.",
+        "Licensed under CC BY-SA. Licensed under CC BY.", "w " * 36 + "licensed under CC BY-SA",
+        *(" ".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(60)),
+    ]
+    found = scan_licenses(made_up.table(spark, list(enumerate(texts))), notices, phrases=[("no such phrase", "none")])
+    labels = {r.doc_id: set(filter(None, r.labels.split(","))) for r in found.collect()}
+    assert labels == {k: notices_by_hand(text, notices) for k, text in enumerate(texts)}
+    assert [labels[k] for k in range(4)] == [{"mit", "cc-by-nc"}, {"bsd", "mit"}, {"cc-by-sa", "cc-by"}, {"cc-by-sa"}]
+
+
 def test_token_ids_are_those_of_the_library(spark):
     model = pieces.model_bytes(os.environ["TOKENIZER_DIR"])
     rows = [*made_up.documents(), (90, " two  spaces "), (91, "𝔘\t①\r\n▁x"), (92, "aaaa" * 30)]
