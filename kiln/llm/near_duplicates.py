@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.common import read_table, stored
@@ -107,6 +107,11 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(signed)
 
 
+def digest(found: np.ndarray) -> bytes | None:
+    """A digest that tells shingle sets apart; None for the empty set."""
+    return xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None
+
+
 def link_sets(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     """For each set the index of one that stands for all sets it is linked with.
 
@@ -162,39 +167,52 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     without an id is linked with nothing and has no component. An empty table
     gives no rows, and columns besides ``doc_id`` and ``text`` are not read.
     """
-    kind = "doc_id long, n_shingles long, digest binary, signatures array<long>"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, signed = [], [], []
-            for text in batch.column("text").to_pylist():
-                found = shingles(text, size)
-                counts.append(len(found))
-                digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                signed.append(signatures(found, percent).view(np.int64))
-            offsets = np.cumsum([0, *map(len, signed)])
-            arrays = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *signed])))
+            found = [shingles(text, size) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), arrays],
-                names=["doc_id", "n_shingles", "digest", "signatures"],
+                [batch.column("doc_id"), pa.array(map(len, found), pa.int64()), pa.array(map(digest, found), pa.binary())],
+                names=["doc_id", "n_shingles", "digest"],
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(texts.mapInArrow(describe, kind), "shingle-sets")
-    named = described.filter("doc_id is not null and digest is not null")
+    described = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary"), "shingle-sets")
+    named = described.filter("doc_id is not null and digest is not null").select("doc_id", "digest")
     equal = named.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    copies = named.select("doc_id", "digest").join(equal, "digest").filter("doc_id != node").select("doc_id", "node")
-    nodes = named.join(equal.withColumnRenamed("digest", "of"), (F.col("digest") == F.col("of")) & (F.col("doc_id") == F.col("node")))
-    signed = nodes.select("node", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
-    groups = components(signed.join(shared.select("signature", "least"), "signature").select("node", "least"))
+    copies = stored(named.join(equal, "digest").filter("doc_id != node"), "equal-sets")
+    groups = components(_candidates(texts, copies, size, percent))
     links = _links(texts, described, groups, size, percent, part)
-    roots = components(copies.union(links))
+    roots = components(copies.select("doc_id", "node").union(links))
     return enrich(described.select("doc_id", "n_shingles"), roots, ["doc_id"], ["node"]).select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
     )
 
 
+def _candidates(texts: DataFrame, copies: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs ``node, least`` that connect all documents with a signature in common, ``copies`` left out.
+
+    A document has more signatures than is cheap to keep. They are made from the text where
+    they are needed, and moved once: to where each one's smallest document is found.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(text, size) for text in batch.column("text").to_pylist()]
+            signed = [signatures(f, percent).view(np.int64) for f in found]
+            offsets = np.cumsum([0, *map(len, signed)])
+            arrays = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *signed])))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(map(digest, found), pa.binary()), arrays], names=["node", "of", "signatures"]
+            )
+
+    sets = texts.filter("doc_id is not null").mapInArrow(sign, "node long, of binary, signatures array<long>")
+    known = copies.select("doc_id", "digest", F.lit(True).alias("copied"))
+    signed = enrich(sets, known, ["node", "of"], ["doc_id", "digest"]).filter("copied is null").select("node", F.explode("signatures").alias("signature"))
+    least = F.min("node").over(Window.partitionBy("signature"))
+    return signed.withColumn("least", least).filter("least < node").select("node", "least")
+
+
 def _links(texts: DataFrame, described: DataFrame, groups: DataFrame, size: int, percent: int, part: int) -> DataFrame:
     """Links that connect all similar documents of each candidate group: ``doc_id, node``."""
     members = groups.union(groups.select("root", "root").distinct()).toDF("node", "candidates")

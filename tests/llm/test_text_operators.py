@@ -3,8 +3,10 @@
 import hashlib
 import math
 import os
+import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import made_up
 import numpy as np
@@ -56,6 +58,16 @@ def test_sets_are_linked_through_others():
     assert len(set(link_sets([*chain, np.arange(500, 600)]))) == 2
 
 
+def test_near_duplicates_keep_far_less_than_the_texts(spark):
+    draw = random.Random(3)
+    rows = [(i, " ".join(f"w{draw.randrange(5000)}" for _ in range(500))) for i in range(400)]  # made-up texts
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    before = size()
+    assert near_duplicates(made_up.table(spark, rows), size=5, percent=80).filter("doc_id = component_id").count() == 400
+    assert size() - before < 0.1 * sum(len(text) for _, text in rows)
+
+
 def test_only_linked_sets_share_signatures():
     draw = np.random.default_rng(3)
     for size in (*range(1, 60), 400):
