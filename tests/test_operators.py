@@ -1,6 +1,7 @@
 """DataFrame operators on small hand-made tables."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,6 +141,14 @@ def test_rule_rejects_unknown_severity():
         Q.Rule("X", "x < 0", "FATAL")
 
 
+def test_foreign_keys_are_counted_by_key_and_not_by_combination(spark):
+    fact = spark.createDataFrame([("a", 1), ("z", 1), ("z", 7), (None, None), ("a", 7), (None, 8)], "name string, number int")
+    names, numbers = spark.createDataFrame([("a",), ("a",), (None,)], "k string"), spark.createDataFrame([(1,), (2,)], "k int")
+    found = Q.orphan_violations_all(fact, "f", {"name": (names, "k"), "number": (numbers, "k")})
+    assert [tuple(r) for r in found.collect()] == [("f", "FOREIGN_KEY", "name", 2), ("f", "FOREIGN_KEY", "number", 3)]
+    assert not re.search(r"keys=\[name#\d+, number#\d+\]", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_constraints_fire(spark):
     dim = spark.createDataFrame([("a", "Germany"), ("a", None), ("b", "x" * 31), (None, "US")],
                                 "k string, country string")
