@@ -55,3 +55,9 @@ def test_windows_are_partitioned(spark, sample_dir):
 def test_top_k_keeps_a_partial_limit_before_its_shuffle(spark, sample_dir):
     plan = plan_of(cleansing.dedupe_customers(spark, sample_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_sales_lines_meet_customers_before_they_carry_product_keys(spark, sample_dir):
+    joins = [line for line in plan_of(layers.fact_sales(spark, sample_dir)).split("\n") if "Join" in line]
+    at = [next(i for i, line in enumerate(joins) if f"[{key}#" in line) for key in ("sls_prd_key", "sls_cust_id")]
+    assert at == sorted(at)  # the last join comes first in a plan
