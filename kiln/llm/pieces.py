@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding through a relational lattice of words.
 
-A corpus has far fewer distinct words than words. Every distinct word's
-substrings are joined to the piece table, which gives the edges of its lattice,
+A corpus has far fewer distinct words than words. The substrings of every
+frequent word are joined to the piece table, which gives the edges of its lattice,
 and a fold over the edges picks the path. How to pick it depends on the model.
 For a unigram model the fold is the Viterbi search for the best sum of scores.
 A byte-pair model joins neighbours in the order of its merges instead, which no
@@ -10,8 +10,10 @@ are both still cut points removes the cut points inside it.
 
 Encoded words are then put in place of the words of each text: the most
 frequent ones are sent to every task as a few flat arrays, where a digest finds
-them, and all others are joined by word. Texts are cut at spaces first, and what
-lies between two spaces is cut into words only when it is new to a task.
+them. All others, of which most occur once, take the same path through their
+lattice where they stand, which costs less than moving them to a join and back.
+Texts are cut at spaces first, and what lies between two spaces is cut into words
+once for all texts that a task holds.
 """
 
 from __future__ import annotations
@@ -19,12 +21,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-import zstandard
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +35,8 @@ from kiln.llm.common import give_back_memory, in_small_batches, read_table, stor
 from kiln.llm.words import least_count
 
 SPACE = "▁"
-#: Documents whose words, or tokens, a task holds at once.
-ROWS, TOKEN_ROWS = 1500, 500
-#: Two digests of a row's id and text, which tell rows apart; repeated rows get the same ids.
-ROW = ["row", "row_check"]
+#: Documents whose words a task holds at once.
+ROWS = 1500
 #: Encoded words that every task knows, and the longest of them.
 KNOWN, LONGEST_KNOWN = 1 << 20, 48
 #: Distinct words that a task counts before it hands them on.
@@ -55,12 +56,15 @@ class PieceTable:
             if not (table.is_byte(i) or table.is_control(i) or table.is_unknown(i) or table.is_unused(i))
         }
         self.scores = {piece: table.get_score(i) for piece, i in self.plain.items()}
+        self.ranks = {piece: rank for rank, piece in enumerate(sorted(self.scores, key=lambda piece: -self.scores[piece]))}
         self.raw = [b"" for _ in ids]  # other pieces, such as the end of a text, stand for no text
         for piece, i in self.plain.items():
             self.raw[i] = piece.replace(SPACE, " ").encode()
         for byte, i in self.bytes.items():
             self.raw[i] = bytes([byte])
         self.longest = max(map(len, self.plain))
+        # Beginnings of pieces, so that a search stops where no piece goes on; those that are no piece rank last.
+        self.beginnings = {piece[:n]: len(self.ranks) for piece in self.ranks for n in range(1, len(piece) + 1)} | self.ranks
         self.words = self._word_pattern()
 
     def _word_pattern(self) -> re.Pattern:
@@ -83,6 +87,36 @@ class PieceTable:
         """Words and marks of a text, or of what follows one space, in the model's spelling."""
         return self.words.findall(SPACE + text.replace(" ", SPACE))
 
+    def split(self, word: str, unigram: bool = False) -> list[str]:
+        """Pieces of one word, by the same path through its lattice as ``encode_words`` takes."""
+        cuts = self._best_sum(word) if unigram else self._best_ranks(word)
+        return [word[a:b] for a, b in pairwise(cuts)]
+
+    def _best_ranks(self, word: str) -> list[int]:
+        rank_of, none, end, edges = self.beginnings.get, len(self.ranks), len(word), []
+        for a in range(end - 1):
+            for b in range(a + 2, end + 1):
+                rank = rank_of(word[a:b])
+                if rank is None:
+                    break
+                if rank < none:
+                    edges.append((rank, a, b))
+        cut = bytearray(b"1" * (end + 1))
+        for _, a, b in sorted(edges):
+            if cut[a] == cut[b] == 49:
+                cut[a + 1 : b] = b"0" * (b - a - 1)
+        return [place for place, stays in enumerate(cut) if stays == 49]
+
+    def _best_sum(self, word: str) -> list[int]:
+        unknown, best = min(self.scores.values()) - 10.0, [(0.0, 0, 0)]
+        for b in range(1, len(word) + 1):
+            starts = [a for a in range(max(0, b - self.longest), b) if b - a == 1 or word[a:b] in self.scores]
+            best.append(max((best[a][0] + self.scores.get(word[a:b], unknown), b - a, a) for a in starts))
+        cuts = [len(word)]
+        while cuts[-1]:
+            cuts.append(best[cuts[-1]][2])
+        return cuts[::-1]
+
     def ids(self, pieces: list[str]) -> list[int]:
         """Ids of pieces; a character that is no piece becomes its UTF-8 bytes."""
         return [i for p in pieces for i in ([self.plain[p]] if p in self.plain else [self.bytes[b] for b in p.encode()])]
@@ -142,8 +176,7 @@ def encode_words(words: DataFrame, table: PieceTable, unigram: bool = False) ->
     """``words`` (distinct, not empty) with the ``pieces`` of each ``word``."""
     spark = words.sparkSession
     # An empty piece keeps words that have no edge. The table is as large as the model's vocabulary.
-    ranked = sorted(table.scores.items(), key=lambda x: -x[1])
-    rows = [("", 0.0, 0), *((piece, float(score), rank) for rank, (piece, score) in enumerate(ranked))]
+    rows = [("", 0.0, 0), *((piece, float(table.scores[piece]), rank) for piece, rank in table.ranks.items())]
     pieces = F.broadcast(spark.createDataFrame(rows, "piece string, score double, rank long").withColumn("hash", F.xxhash64("piece")))
     length = F.length("word")
     least = 1 if unigram else 2
@@ -200,69 +233,60 @@ def gather(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return codes[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
 
 
-def count_words(docs: DataFrame, sent_table) -> DataFrame:
-    """``word`` and ``n``, its occurrences in the ``text`` of all ``docs``."""
+def count_frequent(docs: DataFrame, sent_table) -> DataFrame:
+    """``word`` and ``n``, its occurrences in the ``text`` of all ``docs``, for frequent words.
+
+    Tasks don't hand on words that they met once, which are most words and none of the frequent ones.
+    """
 
     def add(tables: list[pa.Table]) -> pa.Table:
         return pa.concat_tables(tables).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = lambda held: held.filter(pc.greater(held.column("n"), 1)).to_batches(10_000)
         held = pa.table({"word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
         for batch in (whole.slice(lo, ROWS) for whole in batches for lo in range(0, len(whole), ROWS)):
             times = parts(batch.column("text")).flatten().value_counts()
             words, starts = cut_parts(times.field("values"), sent_table.value)
             held = add([held, pa.table({"word": words, "n": np.repeat(times.field("counts").to_numpy(), np.diff(starts))})])
             if len(held) > HELD:
-                yield from held.to_batches(10_000)
+                yield from often(held)
                 held = held.slice(0, 0)
-        yield from held.to_batches(10_000)
+        yield from often(held)
         del held
         give_back_memory()
 
     return in_small_batches(docs).select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def digests(words: pa.StringArray) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
+
+
 class KnownWords:
-    """Finds the codes of words: the rank of each of the most frequent ones."""
-
-    def __init__(self, words: pa.StringArray):
-        self.words = words
-
-    def read(self, texts: pa.StringArray, table: PieceTable) -> tuple[list[np.ndarray], pa.ListArray]:
-        """Per text the codes of its words, and the words it has to ask for; the code -1 - k is the word k of those."""
-        found = parts(texts)
-        distinct = found.flatten().dictionary_encode()
-        words, starts = cut_parts(distinct.dictionary, table)
-        known = pc.index_in(words, value_set=self.words)
-        codes = pc.fill_null(known, -1).to_numpy(zero_copy_only=False).copy()
-        strange = words.filter(known.is_null()).dictionary_encode()
-        codes[codes < 0] = -1 - strange.indices.to_numpy()
-        at = distinct.indices.to_numpy()
-        codes, before = gather(codes, starts[at], starts[at + 1]), np.concatenate([[0], np.cumsum(np.diff(starts)[at])])
-        ends = before[np.concatenate([[0], np.cumsum(found.value_lengths().to_numpy())])]
-        missing = np.flatnonzero(codes < 0)
-        text, names = np.searchsorted(ends, missing, "right") - 1, max(len(strange.dictionary), 1)
-        asked, slot = np.unique(text * names - 1 - codes[missing], return_inverse=True)
-        first = np.searchsorted(asked, np.arange(len(texts) + 1) * names)
-        codes[missing] = first[text] - slot - 1
-        own = strange.dictionary.take(pa.array(asked % names))
-        return np.split(codes, ends[1:-1]), pa.ListArray.from_arrays(pa.array(first, pa.int32()), own)
-
-
-class KnownIds:
-    """Ids of the most frequent words in a row; those of the word with code k begin at ``starts[k]``."""
-
-    def __init__(self, ids: list[bytes]):
-        self.starts = np.cumsum([0, *(len(own) // 4 for own in ids)])
-        self.ids = np.frombuffer(b"".join(ids), "<i4")
-
-    def put(self, codes: np.ndarray, own: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all ``codes`` in a row, and how many each has; a code -1 - k stands for the ids ``own[k]``."""
-        more = np.cumsum([len(self.ids), *(len(ids) // 4 for ids in own)])
-        starts, ends = np.concatenate([self.starts[:-1], more[:-1]]), np.concatenate([self.starts[1:], more[1:]])
-        codes = np.where(codes < 0, len(self.starts) - 2 - codes, codes)
-        ids = np.concatenate([self.ids, np.frombuffer(b"".join(own), "<i4")])
-        return gather(ids, starts[codes], ends[codes]), (ends - starts)[codes]
+    """Words and their ids, in a few arrays that a digest of the word looks up."""
+
+    def __init__(self, words: pa.StringArray, ids: pa.BinaryArray):
+        own = digests(words)
+        order = np.argsort(own)
+        self.digests, self.words = own[order], words.take(pa.array(order))
+        packed = ids.take(pa.array(order))
+        self.ends = np.cumsum([0, *(pc.binary_length(packed).to_numpy() // 4)])
+        self.ids = np.frombuffer(b"".join(packed.to_pylist()), "<i4")
+
+    def encode(self, words: pa.StringArray, other) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and where those of each of the distinct ``words`` start and end; ``other`` gives those of an unknown word."""
+        at = np.searchsorted(self.digests, digests(words))
+        at[at == len(self.digests)] = 0
+        known = np.zeros(len(words), bool)
+        if len(self.digests):
+            known = pc.equal(words, self.words.take(pa.array(at))).to_numpy(zero_copy_only=False)
+        own = [other(word) for word in words.filter(pa.array(~known)).to_pylist()]
+        more = len(self.ids) + np.cumsum([0, *map(len, own)])
+        starts, ends = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        starts[known], ends[known] = self.ends[at[known]], self.ends[at[known] + 1]
+        starts[~known], ends[~known] = more[:-1], more[1:]
+        return np.concatenate([self.ids, np.fromiter(chain.from_iterable(own), np.int32)]), starts, ends
 
 
 def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KNOWN) -> DataFrame:
@@ -272,8 +296,8 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
     normalisation. Returns one row per row of ``docs`` with ``doc_id`` and ``ids``, an
     array of ints. Null and empty texts have no tokens. Every row is encoded by
     its text alone, repeated rows alike. An empty table gives no rows, and other
-    columns are not read. A single word without a space costs time with the
-    square of its length.
+    columns are not read. At most ``known`` words are encoded ahead and sent to all
+    tasks; the ids don't depend on it.
     """
     spark, table = docs.sparkSession, PieceTable(model)
     sent_table = spark.sparkContext.broadcast(table)
@@ -281,52 +305,36 @@ def encode(docs: DataFrame, model: bytes, unigram: bool = False, known: int = KN
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = [np.array(sent_table.value.ids(pieces), "<i4").tobytes() for pieces in batch.column("pieces").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(ids, pa.binary())], names=["word", "n", "ids"])
-
-    words = count_words(docs, sent_table)
-    encoded = stored(encode_words(words, table, unigram).mapInArrow(to_ids, "word string, n long, ids binary"), "encoded-words")
-    least = least_count(encoded, known)
-    frequent = (F.col("n") >= least if least else F.lit(False)) & (F.length("word") <= LONGEST_KNOWN)
-    ranked = encoded.filter(frequent).select("word", "n", "ids").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    sent_words = spark.sparkContext.broadcast(KnownWords(pa.array(ranked.column("word").to_pylist(), pa.string())))
-    sent_ids = spark.sparkContext.broadcast(KnownIds(ranked.column("ids").to_pylist()))
-    del ranked
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.binary())], names=["word", "ids"])
+
+    counts = stored(count_frequent(docs, sent_table).filter(F.length("word") <= LONGEST_KNOWN), "frequent-words")
+    least = least_count(counts, known)
+    frequent = counts.filter(F.col("n") >= least if least else F.lit(False)).select("word")
+    encoded = encode_words(frequent, table, unigram).mapInArrow(to_ids, "word string, ids binary").toArrow().combine_chunks()
+    column = lambda name, kind: pa.concat_arrays([pa.array([], kind), *encoded.column(name).cast(kind).chunks])
+    sent_words = spark.sparkContext.broadcast(KnownWords(column("word", pa.string()), column("ids", pa.binary())))
+    del encoded
     give_back_memory()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(1)
+        table, words = sent_table.value, sent_words.value
         for batch in (whole.slice(lo, ROWS) for whole in batches for lo in range(0, len(whole), ROWS)):
-            codes, asked = sent_words.value.read(batch.column("text"), sent_table.value)
-            # Halves of codes pack better apart: frequent words have small ones.
-            packed = pa.array([pack.compress(own.astype("<i4").view("<u2").reshape(-1, 2).T.tobytes()) for own in codes], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ROW), batch.column("doc_id"), packed, asked], names=[*ROW, "doc_id", "codes", "asked"])
-        give_back_memory()
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdDecompressor()
-        for part in (whole.slice(lo, TOKEN_ROWS) for whole in batches for lo in range(0, len(whole), TOKEN_ROWS)):
-            codes, own = [], []
-            for packed, answers in zip(part.column("codes").to_pylist(), part.column("answers").to_pylist(), strict=True):
-                code = np.frombuffer(pack.decompress(packed), "<u2").reshape(2, -1).T.copy().view("<i4").ravel()
-                codes.append(np.where(code < 0, code - len(own), code))
-                own += [answer["ids"] for answer in sorted(answers or [], key=lambda answer: answer["slot"])]
-            sizes = np.array(list(map(len, codes)))
-            ids, each = sent_ids.value.put(np.concatenate(codes), own)
-            offsets = np.concatenate([[0], np.cumsum(each)])[np.concatenate([[0], np.cumsum(sizes)])]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))], names=["doc_id", "ids"])
+            found = parts(batch.column("text"))
+            distinct = found.flatten().dictionary_encode()
+            cut, first = cut_parts(distinct.dictionary, table)
+            cut = cut.dictionary_encode()
+            ids, starts, ends = words.encode(cut.dictionary, lambda word: table.ids(table.split(word, unigram)))
+            # Ids of each distinct part in a row, then those of all parts in the order of the texts.
+            which = cut.indices.to_numpy()
+            sizes = np.concatenate([[0], np.cumsum((ends - starts)[which])])[first]
+            ids, at = gather(ids, starts[which], ends[which]), distinct.indices.to_numpy()
+            offsets = np.concatenate([[0], np.cumsum(np.diff(sizes)[at])])[np.concatenate([[0], np.cumsum(found.value_lengths().to_numpy())])]
+            ids = gather(ids, sizes[at], sizes[at + 1])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))], names=["doc_id", "ids"])
         give_back_memory()
 
     id_kind = docs.schema["doc_id"].dataType.simpleString()
-    # Texts are looked up once for the words they ask for and once for their codes:
-    # this costs less than keeping the codes of a whole corpus between the two.
-    rows = docs.select(F.xxhash64("doc_id", "text").alias(ROW[0]), F.hash("text", "doc_id").alias(ROW[1]), "doc_id", "text")
-    looked_up = rows.mapInArrow(look_up, f"{ROW[0]} long, {ROW[1]} int, doc_id {id_kind}, codes binary, asked array<string>")
-    answers = (
-        looked_up.select(*ROW, F.posexplode("asked").alias("slot", "word"))
-        .join(encoded.filter(~frequent).select("word", "ids"), "word")
-        .groupBy(*ROW).agg(F.collect_set(F.struct("slot", "ids")).alias("answers"))  # as many as a text has words
-    )
-    return looked_up.drop("asked").join(answers, ROW, "left").mapInArrow(fill, f"doc_id {id_kind}, ids array<int>")
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(look_up, f"doc_id {id_kind}, ids array<int>")
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:

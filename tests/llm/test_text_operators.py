@@ -135,7 +135,7 @@ def test_token_ids_are_those_of_the_library(spark):
     model = pieces.model_bytes(os.environ["TOKENIZER_DIR"])
     rows = [*made_up.documents(), (90, " two  spaces "), (91, "𝔘\t①\r\n▁x"), (92, "aaaa" * 30)]
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    for known in (1 << 18, 5):  # also with most words joined instead of sent
+    for known in (1 << 18, 5):  # also with most words encoded where they stand
         encoded = pieces.encode(made_up.table(spark, rows), model, known=known)
         found = {r.doc_id: r for r in pieces.decode(encoded, model).collect()}
         assert {i: r.ids for i, r in found.items()} == {i: library.encode(text or "") for i, text in rows}
@@ -153,6 +153,19 @@ def test_best_path_of_a_unigram_model(spark):
         assert sum(table.scores[p] for p in row.pieces) == best[-1]
 
 
+@pytest.mark.parametrize("unigram", [False, True])
+def test_single_words_take_the_path_of_the_joined_lattice(spark, unigram):
+    table = pieces.PieceTable(pieces.model_bytes(os.environ["TOKENIZER_DIR"]))
+    words = ["▁worldwide", "a", "▁", "𝔘①", "_-_-", "ab" * 40, "▁tokenisation", "ñandúes"]
+    joined = pieces.encode_words(spark.createDataFrame([(w,) for w in words], "word string"), table, unigram).collect()
+    assert {r.word: r.pieces for r in joined} == {w: table.split(w, unigram) for w in words}
+
+
+def test_texts_are_encoded_without_moving_them(spark):
+    encoded = pieces.encode(made_up.table(spark), pieces.model_bytes(os.environ["TOKENIZER_DIR"])).select("ids")
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+
+
 def test_language_model_counts_and_probabilities(spark):
     rows = made_up.documents()
     learnt = {i for i, _ in rows if i % 4}
