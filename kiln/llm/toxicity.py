@@ -32,6 +32,8 @@ CHAIN = 64
 #: At most so many labelled documents of either label are learnt from.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 2000, 6000
 TRAINING_STEPS, TRAINING_CHAINS = 80, 8000
+#: Chains whose marginals are computed at once, which bounds the arrays between scores and marginals.
+CHAINS_AT_ONCE = 1000
 SPAN = "array<struct<start: int, stop: int, weight: double>>"
 
 
@@ -55,6 +57,10 @@ class Field:
 
     def marginals(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Toxic probability of each word, and of each kind of step, for chains in columns."""
+        found = [self._marginals(scores[:, lo : lo + CHAINS_AT_ONCE]) for lo in range(0, max(scores.shape[1], 1), CHAINS_AT_ONCE)]
+        return tuple(np.concatenate(parts, axis=-1) for parts in zip(*found, strict=True))
+
+    def _marginals(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         length, chains = scores.shape
         seen = np.stack([np.ones_like(scores), np.exp(np.clip(scores, -30, 30))], axis=1)
         step = np.exp(np.array([[0.0, self.steps[0]], [self.steps[1], self.steps[2]]]))
@@ -122,17 +128,20 @@ def train(texts: Iterable[str | None], labels: Iterable[int]) -> Field:
     With one label only, or none at all, every score is low.
     """
     words = [[sys.intern(word) for word in WORD.findall((text or "").lower())] for text in texts]
+    del texts  # a caller that doesn't keep them either frees as much memory as the words take
     toxic = np.array(list(labels), bool)
     telling, model = _telling(words, toxic), Field()
     if not telling:
         return model
-    known = {w: tuple(sorted(telling[f] for f in features(w) if f in telling)) for text in words for w in set(text)}
+    found = ((w, tuple(sorted(telling[f] for f in features(w) if f in telling))) for w in {w for text in words for w in text})
+    known = {w: own for w, own in found if own}
     places = [(n, i) for n, text in enumerate(words) for i in range(0, len(text), CHAIN)]
     places = [places[k] for k in np.random.default_rng(1).permutation(len(places))]
-    places = sorted(places, key=lambda at: not any(known[w] for w in words[at[0]][at[1] : at[1] + CHAIN]))[:TRAINING_CHAINS]
-    chains = [([known[w] for w in words[n][i : i + CHAIN]], toxic[n]) for n, i in places]
+    places = sorted(places, key=lambda at: not any(w in known for w in words[at[0]][at[1] : at[1] + CHAIN]))[:TRAINING_CHAINS]
+    chains = [([known.get(w, ()) for w in words[n][i : i + CHAIN]], toxic[n]) for n, i in places]
     cells = [(t, b, f) for b, (chain, _) in enumerate(chains) for t, found in enumerate(chain) for f in found]
     at, chain, feature = np.array(cells).T
+    del cells
     truth = np.zeros((CHAIN, len(chains)))
     truth[at, chain] = np.array([label for _, label in chains])[chain]
     taken = [truth[:-1] * 0 + (1 - truth[:-1]) * truth[1:], truth[:-1] * (1 - truth[1:]), truth[:-1] * truth[1:]]
@@ -229,7 +238,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Field:
     pick = lambda toxic, most: known.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     sample = pick(1, TOXIC_SAMPLE).union(pick(0, CLEAN_SAMPLE))
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy("doc_id", "toxic").toPandas()
-    model = train(rows["text"], rows["toxic"])
+    model = train(rows.pop("text"), rows["toxic"])
     del rows
     give_back_memory()
     return model

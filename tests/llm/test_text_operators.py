@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -204,6 +205,16 @@ def test_marginals_match_all_paths():
     assert model.marginals(scores)[0][:, 0] == pytest.approx(expected)
 
 
+def test_marginals_of_many_chains_take_little_more_memory_than_they_fill():
+    scores = np.random.default_rng(1).normal(size=(toxicity.CHAIN, toxicity.TRAINING_CHAINS))
+    tracemalloc.start()
+    toxic, steps = toxicity.Field().marginals(scores)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 3 * (toxic.nbytes + steps.nbytes)
+    assert toxic[:, 1995:2005] == pytest.approx(toxicity.Field().marginals(scores[:, 1995:2005])[0])
+
+
 def test_empty_tables(spark):
     docs = made_up.table(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
