@@ -10,7 +10,7 @@ from kiln.operators import profiling as P
 from kiln.operators import quality as Q
 from kiln.operators.dedupe import keep_first
 from kiln.operators.history import close_intervals, current_rows
-from kiln.operators.joins import enrich, fits
+from kiln.operators.joins import enrich, enrich_computed, fits
 from kiln.plans import silver
 
 D = dt.date
@@ -96,6 +96,25 @@ def test_enrich_strategies_return_the_same_rows(spark):
     assert inner.where(F.col("key").isNull()).count() == 0
 
 
+def test_computed_values_equal_joined_ones_and_leave_rows_in_place(spark):
+    # Ids 4 and 5 have no row or two rows, 6 has a key of its own; the rest have the computed key.
+    left = spark.createDataFrame([(i, i % 7 or None) for i in range(70)], "line int, id bigint")
+    right = spark.createDataFrame([(1, "k1"), (2, "k2"), (3, "k3"), (5, "k5"), (5, "k5"), (6, "own"), (9, "k9"), (None, "k")],
+                                  "of bigint, key string")
+    computed = lambda key: F.concat(F.lit("k"), key.cast("string"))
+
+    def keyed(limit):
+        return enrich_computed(left, right, "id", "of", "key", computed, max_broadcast_rows=limit)
+
+    def rows(df):
+        return sorted(map(str, df.select("line", "id", "key").collect()))
+
+    expected = rows(enrich(left, right, ["id"], ["of"]))
+    assert len(expected) == 80
+    assert rows(keyed(100)) == rows(keyed(7)) == rows(keyed(1)) == expected  # joined, computed, too many other keys
+    assert "Exchange hashpartitioning" not in keyed(7)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_enrich_with_range_condition(spark):
     left = spark.createDataFrame([(1, "a", 5), (2, "a", 15), (3, "b", 1)], "id int, k string, x int")
     right = spark.createDataFrame([("a", 0, 10, "low"), ("a", 10, None, "high")],
