@@ -115,6 +115,13 @@ def test_computed_values_equal_joined_ones_and_leave_rows_in_place(spark):
     assert "Exchange hashpartitioning" not in keyed(7)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_packed_keys_stay_distinct(spark):
+    keys = ["", "00", "0", "ab", "AB", "abc", "0abc", "61", "a", "é", "900150983cd24fb0d6963f7d28e17f72", None]
+    df = spark.createDataFrame([(k,) for k in keys * 2], "key string")
+    assert Q.distinct_keys(df, "key").first()["keys"] == len(keys) - 1
+    assert df.select(F.max(F.length(Q.packed(F.col("key"))))).first()[0] == 17
+
+
 def test_enrich_with_range_condition(spark):
     left = spark.createDataFrame([(1, "a", 5), (2, "a", 15), (3, "b", 1)], "id int, k string, x int")
     right = spark.createDataFrame([("a", 0, 10, "low"), ("a", 10, None, "high")],
