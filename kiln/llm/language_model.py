@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +26,33 @@ from kiln.llm.common import read_table, stored
 from kiln.llm.words import count_words, most_frequent
 
 #: Stands for the end of a text; no word holds white space.
-END = "\n"
+END = b"\n"
 #: Frequent words with a class of their own, and words whose counts every task knows.
 CLASSES, KNOWN = 1000, 1 << 18
 WIDTH, NOISE, BATCH, RATE = 32, 64, 8192, 0.05
 
 
-def tokens(text: str) -> list[str]:
-    """Words of a text with A-Z in lower case, and its end."""
-    return [*(word.decode() for word in text.encode().lower().split()), END]
+def tokens(text: str) -> list[bytes]:
+    """Words of a text in UTF-8 with A-Z in lower case, and its end."""
+    return [*text.encode().lower().split(), END]
+
+
+def add_rows(totals: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to the row of ``totals`` that ``at`` names, in order.
+
+    The same as ``np.add.at(totals, at, rows)``, which is several times faster over one axis.
+    """
+    width = totals.shape[1]
+    np.add.at(totals.reshape(-1), (at[:, None] * width + np.arange(width)).ravel(), rows.ravel())
+
+
+def logistic(x: np.ndarray) -> np.ndarray:
+    """``1 / (1 + exp(-x))``, computed in the place of ``x``."""
+    np.negative(x, out=x)
+    np.clip(x, -30, 30, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.divide(1, x, out=x)
 
 
 @dataclass
@@ -66,22 +85,25 @@ class Parameters:
         ``seen`` sums the squared gradients so far, which scale the steps.
         """
         noise = np.searchsorted(np.cumsum(shares), draw.random(NOISE) * shares.sum()).clip(max=len(shares) - 1)
-        words = self.context[before]
-        guess = (words * self.places[:, None]).sum(axis=0)
+        guess = (self.context * self.places[0]).take(before[0], axis=0)
+        guess += (self.context * self.places[1]).take(before[1], axis=0)
+        targets = self.target.take(classes, axis=0)
         offset = np.log(NOISE * shares).astype(np.float32)
-        true = (guess * self.target[classes]).sum(axis=1) + self.bias[classes] - offset[classes]
-        false = guess @ self.target[noise].T + self.bias[noise] - offset[noise]
-        up = 1 / (1 + np.exp(np.clip(true, -30, 30)))
-        down = -1 / (1 + np.exp(np.clip(-false, -30, 30)))
-        pull = up[:, None] * self.target[classes] + down @ self.target[noise]
+        true = (guess * targets).sum(axis=1) + self.bias[classes] - offset[classes]
+        false = guess @ self.target[noise].T
+        false += self.bias[noise]
+        false -= offset[noise]
+        up, down = logistic(-true), logistic(false)
+        targets *= up[:, None]
+        pull = np.subtract(targets, down @ self.target[noise], out=targets)
         context, target, places, bias = gradients = [np.zeros_like(a) for a in self.arrays()]
-        np.add.at(target, classes, up[:, None] * guess)
-        np.add.at(target, noise, down.T @ guess)
+        add_rows(target, classes, up[:, None] * guess)
+        np.subtract.at(target, noise, down.T @ guess)
         np.add.at(bias, classes, up)
-        np.add.at(bias, noise, down.sum(axis=0))
+        np.subtract.at(bias, noise, down.sum(axis=0))
         for k in range(2):
-            np.add.at(context, before[k], pull * self.places[k])
-        places += (pull * words).sum(axis=1)
+            add_rows(context, before[k], pull * self.places[k])
+            places[k] = (pull * self.context.take(before[k], axis=0)).sum(axis=0)
         for values, gradient, squares in zip(self.arrays(), gradients, seen, strict=True):
             gradient /= len(classes)
             squares += gradient**2
@@ -112,8 +134,9 @@ class Vocabulary:
         self.shares /= self.shares.sum()
         self.rest = rest + self.distinct - self.frequent + 1
 
-    def index(self) -> dict[str, int]:
-        return {word: i for i, word in enumerate(self.words)}
+    def index(self, most: int | None = None) -> dict[bytes, int]:
+        """Places of all known words, or of the ``most`` most frequent ones."""
+        return {word.encode(): i for i, word in enumerate(self.words[:most])}
 
 
 def _contexts(places: list[np.ndarray], vocabulary: Vocabulary, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,10 +150,10 @@ def _contexts(places: list[np.ndarray], vocabulary: Vocabulary, end: int) -> tup
     )
 
 
-def _places(texts: list[str | None], index: dict[str, int]) -> Iterator[tuple[list[str], np.ndarray]]:
+def _places(texts: list[str | None], index: dict[bytes, int]) -> Iterator[tuple[list[bytes], np.ndarray]]:
     for text in texts:
         found = tokens(text or "")
-        yield found, np.fromiter((index.get(word, -1) for word in found), np.int64, len(found))
+        yield found, np.fromiter(map(index.get, found, repeat(-1)), np.int64, len(found))
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary) -> Parameters:
@@ -140,7 +163,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> Parameters:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, seen = sent.value, 0
-        index = {word: i for i, word in enumerate(vocabulary.words[: vocabulary.frequent])}
+        index = vocabulary.index(vocabulary.frequent)
         model, draw = Parameters.start(vocabulary.shares), np.random.default_rng(11)
         squares = [np.full_like(a, 1e-5) for a in model.arrays()]
         end = index.get(END, vocabulary.frequent)
@@ -221,12 +244,12 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
                 (first, second), classes = _contexts([places], vocabulary, end)
                 by_class = pair[0][first, classes] + pair[1][second, classes] + model.bias[classes] - sums[first, second]
                 others = classes == vocabulary.frequent
-                unknown = Counter(found[i] for i in np.flatnonzero(places < 0))
+                unknown = Counter(found[i] for i in np.flatnonzero(places < 0).tolist())
                 rows.append({
                     "doc_id": doc, "learnt": learnt, "n_tokens": len(found), "n_known": int((places >= 0).sum()),
                     "counts_log": float(logs[places].sum()), "others_log": float(logs[places[others]].sum()), "n_others": int(others.sum()),
                     "class_log": float(by_class.sum(dtype=np.float64) / np.log(10)),
-                    "unknown": [{"word": word, "times": n} for word, n in unknown.items()],
+                    "unknown": [{"word": word.decode(), "times": n} for word, n in unknown.items()],
                 })
             yield pa.RecordBatch.from_pylist(rows, schema=partial)
 

@@ -15,8 +15,8 @@ from kiln.llm.common import give_back_memory
 ROWS = 1500
 
 
-def count_words(docs: DataFrame, split: Callable[[str], list[str]]) -> DataFrame:
-    """``word`` and ``n``, its occurrences in the ``text`` of all ``docs``."""
+def count_words(docs: DataFrame, split: Callable[[str], list[str] | list[bytes]]) -> DataFrame:
+    """``word`` and ``n``, its occurrences in the ``text`` of all ``docs``. ``split`` gives text or UTF-8."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(lo, ROWS) for whole in batches for lo in range(0, len(whole), ROWS)):

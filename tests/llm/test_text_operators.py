@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm import pieces, toxicity
 from kiln.llm.decontamination import contamination
-from kiln.llm.language_model import Parameters, score_texts
+from kiln.llm.language_model import Parameters, add_rows, logistic, score_texts
 from kiln.llm.licenses import scan_licenses
 from kiln.llm.near_duplicates import link_sets, near_duplicates, signatures
 from kiln.llm.repeated_text import remove_repeats, repeated_spans
@@ -167,6 +167,17 @@ def test_texts_are_encoded_without_moving_them(spark):
     assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_are_added_in_order_and_logistic_is_bounded():
+    draw = np.random.default_rng(3)
+    at, rows = draw.integers(0, 7, 500), draw.normal(size=(500, 4)).astype(np.float32)
+    totals, expected = np.ones((7, 4), np.float32), np.ones((7, 4), np.float32)
+    np.add.at(expected, at, rows)
+    add_rows(totals, at, rows)
+    assert (totals == expected).all()
+    found = logistic(np.array([-1000, -1, 0, 1, 1000], np.float64))
+    assert np.allclose(found, [0, 1 / (1 + np.e), 0.5, np.e / (1 + np.e), 1])
+
+
 def test_language_model_counts_and_probabilities(spark):
     rows = made_up.documents()
     learnt = {i for i, _ in rows if i % 4}
