@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from kiln.llm.common import read_table, row_key, stored
 
 LENGTH = 400
+#: Words of the shortest passage that counts as repeated, whatever its length in bytes.
+PASSAGE = 51
 #: Bytes that a trigger's hash covers.
 GRAM = 50
 #: Words that a trigger's hash covers in a search by words.
@@ -135,6 +137,8 @@ def repeated_windows(triggers: np.ndarray, befores: list[bytes], afters: list[by
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Spans united where they overlap or touch."""
+    if not len(starts):
+        return starts, ends
     order = np.argsort(starts, kind="stable")
     starts, reach = starts[order], np.maximum.accumulate(ends[order])
     new = np.concatenate([[True], starts[1:] > reach[:-1]])
@@ -240,86 +244,108 @@ def hashed_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def repeated_runs(docs: DataFrame, words: int) -> DataFrame:
     """Spans of ``words`` words in a row that stand elsewhere too, whatever white space parts them.
 
-    Takes and returns the same columns as ``repeated_spans``.
+    Takes and returns the same columns as ``repeated_spans``. As there, phrases that occur
+    twice are repeated as a whole, and only one of each that share a trigger is compared run by run.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashing = RollingHash(min(WORD_GRAM, words))
         for batch in batches:
             for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                _, first, last, trigger = phrases(hashed_words(text.encode())[0], hashing, words)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), doc, np.int64)), *map(pa.array, (first, last, trigger))], names=["doc", "first", "last", "trigger"]
-                )
+                hashes, starts, ends = hashed_words(text.encode())
+                place, first, last, trigger = phrases(hashes, hashing, words)
+                data = hashes.tobytes()
+                whole = [xxhash.xxh3_64_intdigest(data[8 * a : 8 * (b + words)], t - a) for t, a, b in zip(place.tolist(), first.tolist(), last.tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(first), doc, np.int64)), *map(pa.array, (first, last, starts[first], ends[last + words - 1], trigger)),
+                    pa.array(np.array(whole, np.uint64).view(np.int64)),
+                ], names=["doc", "first", "last", "start", "stop", "trigger", "phrase"])
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 hashes, starts, ends = hashed_words(row["text"].encode())
+                data = hashes.tobytes()
                 runs = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in row["places"]])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(runs), row["doc"], np.int64)), pa.array(starts[runs]), pa.array(ends[runs + words - 1]),
-                    pa.array([xxhash.xxh3_128_digest(hashes[i : i + words]) for i in runs.tolist()], pa.binary()),
+                    pa.array([xxhash.xxh3_128_digest(data[i : i + 8 * words]) for i in (8 * runs).tolist()], pa.binary()),
                 ], names=["doc", "start", "stop", "run"])
 
-    parsed = stored(docs.mapInArrow(parse, "doc long, first long, last long, trigger long"), "word-phrases")
-    several = parsed.groupBy("trigger").agg(F.count("*").alias("n")).filter("n > 1")
-    places = parsed.join(several, "trigger", "left_semi").select("doc", "first", "last")
+    parsed = stored(docs.mapInArrow(parse, "doc long, first long, last long, start long, stop long, trigger long, phrase long"), "word-phrases")
+    dictionary = stored(
+        parsed.groupBy("trigger", "phrase").agg(F.count("*").alias("n"), F.min(F.struct("doc", "first", "last")).alias("at")), "word-phrase-dictionary"
+    )
+    whole = parsed.join(dictionary.filter("n > 1").select("phrase"), "phrase", "left_semi").select("doc", "start", "stop")
+    several = dictionary.groupBy("trigger").agg(F.count("*").alias("phrases")).filter("phrases > 1")
+    places = dictionary.join(several, "trigger", "left_semi").select("at.*")
     compared = _with_places(docs, places).filter("places is not null")
     runs = stored(compared.mapInArrow(digests, "doc long, start long, stop long, run binary"), "word-runs")
     often = runs.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1")
-    return runs.join(often, "run", "left_semi").select("doc", "start", "stop")
+    return whole.union(runs.join(often, "run", "left_semi").select("doc", "start", "stop"))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None, counted: int | None = None) -> DataFrame:
     """Documents without the bytes that a repeated string of ``length`` bytes covers.
 
     With ``words``, repeated runs of that many words go too, however short they are.
+    With ``counted``, repeated runs of that many words stay, but ``n_repeated`` counts their bytes.
 
     A byte goes if any string of ``length`` bytes over it also starts elsewhere, in
     another document or in the same, with overlaps; every copy goes, and strings
     are judged on the texts as given. Returns the columns of ``docs`` with what is
-    left of ``text``, and ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
-    ``kept_sha256`` (of the remaining UTF-8 bytes joined). A character that a cut
+    left of ``text``, and ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs),
+    ``kept_sha256`` (of the remaining UTF-8 bytes joined) and ``n_repeated`` (bytes of all
+    repeats found, removed or only counted). A character that a cut
     leaves in part is not in ``text``. Null texts are empty, and shorter ones than
     ``length`` stay whole. Repeated rows are copies of each other. An empty table
     gives no rows. Columns of ``docs`` with the names of results are replaced.
     """
-    results = ["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    results = ["text", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_repeated"]
     texts = docs.select(row_key().alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     spans = repeated_spans(texts, length)
-    spans = stored(spans if words is None else spans.union(repeated_runs(texts, words)), "repeated-spans")
+    spans = (spans if words is None else spans.union(repeated_runs(texts, words))).withColumn("cut", F.lit(True))
+    if counted is not None:
+        spans = spans.union(repeated_runs(texts, counted).withColumn("cut", F.lit(False)))
+    spans = stored(spans, "repeated-spans")
     others = [c for c in docs.columns if c not in results]
     rows = docs.select(row_key().alias("doc"), F.coalesce("text", F.lit("")).alias("text"), F.struct(*others).alias("row"))
     row_kind = rows.schema["row"].dataType.simpleString()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, sizes, runs = [], [], []
+            kept, sizes, runs, repeated = [], [], [], []
             for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist(), strict=True):
-                data, starts, stops = text.encode(), [], []
-                if places:
-                    starts, stops = _merged(np.array([p["start"] for p in places]), np.array([p["stop"] for p in places]))
+                data = text.encode()
+                spans = np.array([(p["start"], p["stop"], p["cut"]) for p in places or []], np.int64).reshape(-1, 3)
+                starts, stops = all_starts, all_stops = _merged(spans[:, 0], spans[:, 1])
+                if not spans[:, 2].all():
+                    cut = spans[spans[:, 2] == 1]
+                    starts, stops = _merged(cut[:, 0], cut[:, 1])
                 cuts = [0, *(x for span in zip(starts, stops, strict=True) for x in span), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)))
                 sizes.append(len(data))
                 runs.append(len(starts))
+                repeated.append(int(np.sum(all_stops) - np.sum(all_starts)))
             removed = [size - len(data) for size, data in zip(sizes, kept, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("row"), pa.array([data.decode(errors="ignore") for data in kept], pa.string()),
                     *(pa.array(x, pa.int64()) for x in (sizes, removed, runs)),
-                    pa.array([hashlib.sha256(data).hexdigest() for data in kept], pa.string()),
+                    pa.array([hashlib.sha256(data).hexdigest() for data in kept], pa.string()), pa.array(repeated, pa.int64()),
                 ],
                 names=["row", *results],
             )
 
-    kind = f"row {row_kind}, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    kind = f"row {row_kind}, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string, n_repeated long"
     done = _with_places(rows, spans).mapInArrow(remove, kind)
     return done.select(*[F.col("text") if c == "text" else F.col(f"row.{c}") for c in docs.columns if c == "text" or c in others], *results[1:])
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What stays of every document without repeated strings of 400 bytes."""
+    """What stays of every document without repeated strings of 400 bytes.
+
+    ``n_repeated`` also counts the bytes of passages of over 50 words that stand elsewhere too, which can be shorter.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return remove_repeats(docs).drop("text")
+    return remove_repeats(docs, counted=PASSAGE).drop("text")

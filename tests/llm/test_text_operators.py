@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import tracemalloc
 import zlib
 from collections import Counter
@@ -97,6 +98,26 @@ def test_repeated_strings_match_all_windows(spark):
     assert sorted(map(tuple, found.collect())) == sorted(without_repeats(rows, 400))
 
 
+def test_repeated_passages_of_few_bytes_are_counted(spark):
+    word = lambda k: "abcdefghij"[k % 10] + str(k)  # made up for the test, as are all texts below
+    passage = [word(k) for k in range(60)]
+    rows = [
+        (1, " ".join([*map(word, range(100, 130)), *passage, *map(word, range(200, 300))])), (2, "\n".join([*passage[:55], *map(word, range(400, 440))])),
+        (3, " ".join(passage[:50])), (4, " ".join(map(word, range(500, 700)))), (5, None), (6, " ".join(passage[5:])), (6, " ".join(passage[5:])),
+    ]
+    windows = Counter(tuple(text.split()[k : k + 51]) for _, text in rows if text for k in range(len(text.split()) - 50))
+    expected = []
+    for i, text in rows:
+        words, covered = [(m.start(), m.end()) for m in re.finditer(r"\S+", text or "")], set()
+        for k in range(len(words) - 50):
+            if windows[tuple(text.split()[k : k + 51])] > 1:
+                covered.update(range(words[k][0], words[k + 50][1]))
+        expected.append((i, 0, len(covered)))
+    found = remove_repeats(made_up.table(spark, rows), counted=51).select("doc_id", "n_removed", "n_repeated")
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert [n > 0 for _, _, n in expected] == [True, True, False, False, False, True, True]
+
+
 def test_very_frequent_triggers_give_the_same_spans(spark):
     docs = made_up.table(spark).select(F.col("doc_id").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     covered = lambda spans: {(s.doc, k) for s in spans.collect() for k in range(s.start, s.stop)}
