@@ -37,3 +37,12 @@ def test_salted_fact_reads_sales_once_more_for_all_hot_keys(spark, sample_dir):
             spark.conf.unset(key)
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "sls_ord_num" in line.split("Batched")[0]]
     assert len(scans) == 1  # the other read is the count of hot keys, which is written
+
+
+def test_revenue_moves_no_long_keys(spark, sample_dir):
+    fact = layers.fact_sales(spark, sample_dir)
+    found = layers.fact_with_revenue(fact)
+    scans = [line for line in found._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan parquet" in line and "order_number" in line]
+    assert scans and not any("order_key" in line for line in scans)
+    assert dict(found.dtypes)["customer_key"] == "string"
+    assert rows(found.drop("product_revenue", "customer_revenue")) == rows(fact)
