@@ -12,6 +12,8 @@ from kiln.operators.dedupe import keep_first
 from kiln.operators.history import close_intervals, current_rows
 from kiln.operators.joins import enrich, enrich_computed, fits
 from kiln.plans import silver
+from kiln.session import new_work_dir
+from kiln.sources.warehouse import Warehouse
 
 D = dt.date
 CUSTOMER_SCHEMA = (
@@ -160,6 +162,26 @@ def test_audit_rules_ignore_null_predicates(spark):
     assert got == {"NEG": (1, "WARNING"), "BIG": (0, "PASS")}
 
 
+def test_checks_read_nothing_again_for_counts_of_a_write(spark):
+    warehouse = Warehouse(spark, new_work_dir(spark, "measured-test"))
+    rules = [Q.Rule("SHORT", "length(v) < 2"), Q.Rule("SHORT", "v = 'B'"), Q.Rule("Short", "v = 'b'", "CRITICAL")]
+    rows = [("a", "b"), ("a", "b"), ("b", "B"), (None, "long   "), ("", "longer"), ("c", None), (None, None)]
+    for version, some in (("all", rows), ("none", [])):
+        df = spark.createDataFrame(some, "k string, v string")
+        counts = Q.measures("k", widths={"k": 1, "v": 4}, rules=rules)
+        measured = warehouse.write(df, "bronze", version, "t", counts).measured
+        stored = warehouse.read_staged("bronze", version, "t")
+        audited = lambda **kept: Q.audit(stored, "bronze", "t", "k", rules, **kept)
+        lengths = lambda **kept: Q.length_violations(stored, "t", {"k": 1, "v": 4}, **kept)
+        assert audited(measured=measured).collect() == audited().collect()
+        assert lengths(measured=measured).collect() == lengths().collect()
+        assert lengths(measured=measured).inputFiles() == []
+        assert Q.audit_rules(stored, "bronze", "t", rules, measured).inputFiles() == []
+        if some:
+            assert "ReadSchema: struct<k:string>" in audited(measured=measured)._jdf.queryExecution().executedPlan().toString()
+            assert [r.error_count for r in audited().collect()] == [0, 2, 3, 3, 1, 2]
+
+
 def test_rule_rejects_unknown_severity():
     import pytest
 
