publish_validated: count what the star schema's constraints need while it is written

Symptom: Before publishing, publish_validated read all columns that have constraints or rules once more from the dimensions and the fact it had just written.
Evidence: Over 0.7 million sales lines it read 7.10 million rows, with 38 exchanges and 68 aggregates in its plans.
Fix: Missing values, overlong text and broken rules are counted while the tables are written, as in the raw and clean layers. Only keys are read again, to find repeated ones and those without a dimension row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2183 -> 2221 s, shuffle 2.95 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.39 GB, longest task 51 -> 61 s, peak JVM execution memory of a task 1107 -> 1107 MB; at 6 GB of input CPU 11098 -> 10892 s, shuffle 21.81 -> 21.12 GB, spill 0.07 -> 0.93 GB, read 43.35 -> 27.59 GB, longest task 83 -> 99 s, peak JVM execution memory of a task 940 -> 973 MB; with hot keys, at 1 GB of input CPU 2235 -> 2060 s, shuffle 2.90 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 4.36 GB, longest task 49 -> 52 s, peak JVM execution memory of a task 1107 -> 1107 MB.

@@ -71,10 +71,10 @@ def measures(key: str | None = None, required: Sequence[str] = (), widths: Mappi
     counts = {} if key is None else {"rows": F.count(F.lit(1)), f"non_null:{key}": F.count(F.col(key))}
     counts |= {f"null:{c}": bad(F.col(c).isNull()) for c in required}
     counts |= {f"long:{c}": bad(F.length(F.rtrim(F.col(c))) > width) for c, width in (widths or {}).items()}
-    return counts | {_broken(i, r): bad(F.expr(r.violation)) for i, r in enumerate(rules)}
+    return counts | {broken(i, r): bad(F.expr(r.violation)) for i, r in enumerate(rules)}
 
 
-def _broken(number: int, rule: Rule) -> str:
+def broken(number: int, rule: Rule) -> str:
     """Name of the count of rows that break a rule; several rules of a table may have one name."""
     return f"rule {number}:{rule.name}"
 
@@ -234,7 +234,7 @@ def audit(df: DataFrame, layer: str, table: str, key: str | None = None,
                 layer, table, DUPLICATE_KEY_CHECK, rows - distinct, "WARNING"),
         }
         results += [made[c]() for c in checks]
-    results += [_result(layer, table, r.name, _measure(_broken(i, r)), r.severity) for i, r in enumerate(rules)]
+    results += [_result(layer, table, r.name, _measure(broken(i, r)), r.severity) for i, r in enumerate(rules)]
     return _rows(df, aggregates, results, measured)
 
 

@@ -111,38 +111,16 @@ def gold_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(frames)
 
 
-def gold_validation(tables: dict[str, DataFrame]) -> tuple[list[tuple], list[tuple]]:
-    """Constraint violations and the 13 audit rows of the gold layer, in one job.
+def gold_measures() -> dict[str, dict[str, Column]]:
+    """What the star schema's constraints, table checks and rules count of each table's rows."""
+    return {name: Q.measures(spec.key, spec.required, spec.widths, GOLD_RULES[name]) for name, spec in specs.GOLD.items()}
 
-    Each table is read by one aggregate that yields its row count, NULL key
-    count, NULL counts of required columns, width violations and rule
-    violations, and by one that counts its distinct keys; a primary key is
-    broken when its non-NULL values outnumber its distinct values. The foreign
-    keys take one more pass over the fact, pre-aggregated per key. All measures are unpivoted into
-    ``(table, measure, value)`` rows of one union, collected once. Returns
-    ``(violations, audit)``: violations as ``(table, constraint, column,
-    count)`` tuples with a count above zero, audit rows as ``(layer, table,
-    check, error_count, severity)``.
-    """
+
+def gold_key_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Distinct keys of each gold table and the fact's orphans, as rows of ``(table_name, measure, value)``."""
     frames = []
     for name, spec in specs.GOLD.items():
         df = tables[name]
-        key = F.col(spec.key)
-        measures = {
-            "rows": F.count(F.lit(1)), "non_null": F.count(key),
-        }
-        measures.update({f"null:{c}": F.count_if(F.col(c).isNull()) for c in spec.required})
-        measures.update({f"long:{c}": F.count_if(F.length(F.rtrim(F.col(c))) > w)
-                         for c, w in spec.widths.items()})
-        measures.update({f"rule:{r.name}": F.count_if(F.coalesce(F.expr(r.violation), F.lit(False)))
-                         for r in GOLD_RULES[name]})
-        names = list(measures)
-        aggregated = df.agg(*[c.cast("long").alias(f"m{i}") for i, c in enumerate(measures.values())])
-        frames.append(aggregated.select(F.inline(F.array(*[
-            F.struct(F.lit(name).alias("table_name"), F.lit(m).alias("measure"),
-                     F.col(f"m{i}").alias("value"))
-            for i, m in enumerate(names)
-        ]))))
         frames.append(Q.distinct_keys(df, spec.key).select(
             F.lit(name).alias("table_name"), F.lit("distinct").alias("measure"), F.col("keys").alias("value")))
         if spec.foreign_keys:
@@ -154,7 +132,21 @@ def gold_validation(tables: dict[str, DataFrame]) -> tuple[list[tuple], list[tup
                 "table_name", F.concat(F.lit("orphan:"), "column_name").alias("measure"),
                 F.col("violations").alias("value"),
             ))
-    values = {(r.table_name, r.measure): r.value for r in union_all(frames).collect()}
+    return union_all(frames)
+
+
+def gold_validation(tables: dict[str, DataFrame], measured: Measured) -> tuple[list[tuple], list[tuple]]:
+    """Constraint violations and the 13 audit rows of the gold layer, in one job.
+
+    What concerns single rows was ``measured`` (``gold_measures``) when the tables were written.
+    Their keys are read again: each table's distinct ones are counted, and a primary key is
+    broken when its non-NULL values outnumber its distinct values. The foreign
+    keys take one more pass over the fact, pre-aggregated per key. Returns
+    ``(violations, audit)``: violations as ``(table, constraint, column,
+    count)`` tuples with a count above zero, audit rows as ``(layer, table,
+    check, error_count, severity)``.
+    """
+    values = {(r.table_name, r.measure): r.value for r in gold_key_counts(tables).collect()}
 
     def severity(count: int, bad: str) -> str:
         return "PASS" if count == 0 else bad
@@ -162,26 +154,27 @@ def gold_validation(tables: dict[str, DataFrame]) -> tuple[list[tuple], list[tup
     violations: list[tuple] = []
     audit: list[tuple] = []
     for name, spec in specs.GOLD.items():
-        v = {m: n for (t, m), n in values.items() if t == name}
+        v = {**measured[name], **{m: n for (t, m), n in values.items() if t == name}}
+        non_null = v[f"non_null:{spec.key}"]
         violations += [(name, "NOT_NULL", c, v[f"null:{c}"]) for c in spec.required
                        if v[f"null:{c}"]]
         violations += [(name, "MAX_LENGTH", c, v[f"long:{c}"]) for c in spec.widths
                        if v[f"long:{c}"]]
-        if spec.primary_key and v["non_null"] > v["distinct"]:
+        if spec.primary_key and non_null > v["distinct"]:
             violations.append((name, "PRIMARY_KEY", spec.primary_key,
-                               v["non_null"] - v["distinct"]))
+                               non_null - v["distinct"]))
         violations += [(name, "FOREIGN_KEY", c, v[f"orphan:{c}"]) for c in spec.foreign_keys
                        if v[f"orphan:{c}"]]
         empty = 1 if v["rows"] == 0 else 0
-        nulls = v["rows"] - v["non_null"]
+        nulls = v["rows"] - non_null
         repeats = v["rows"] - v["distinct"]
         audit += [
             ("gold", name, Q.INSERT_VALUE_CHECK, empty, severity(empty, "CRITICAL")),
             ("gold", name, Q.NULL_VALUE_CHECK, nulls, severity(nulls, "WARNING")),
             ("gold", name, Q.DUPLICATE_KEY_CHECK, repeats, severity(repeats, "WARNING")),
         ]
-        audit += [("gold", name, r.name, v[f"rule:{r.name}"],
-                   severity(v[f"rule:{r.name}"], r.severity)) for r in GOLD_RULES[name]]
+        audit += [("gold", name, r.name, v[Q.broken(i, r)], severity(v[Q.broken(i, r)], r.severity))
+                  for i, r in enumerate(GOLD_RULES[name])]
     return violations, audit
 
 
