@@ -67,10 +67,14 @@ class Erasure:
 def inactive_customers(customers: DataFrame, sales: DataFrame, cutoff: dt.date) -> DataFrame:
     """``customer_id`` of customers whose registration and orders all lie before ``cutoff``.
 
-    Missing dates are skipped; a customer without any date stays active.
+    Missing dates are skipped; a customer without any date stays active. Last orders are
+    written to the shared folder, so that sales are read once however they are joined.
     """
     last = sales.where(F.col("customer_key").isNotNull()).groupBy(F.col("customer_key").alias("__key")) \
         .agg(F.max("order_date").alias("__last_order"))
+    path = new_work_dir(sales.sparkSession, "last-orders")
+    last.write.parquet(path)
+    last = sales.sparkSession.read.parquet(path)
     dated = enrich(customers.select("customer_key", "customer_id", "created_at"), last, ["customer_key"], ["__key"])
     latest = F.greatest(F.col("created_at").cast("date"), F.col("__last_order"))  # skips NULLs
     return dated.where(latest < F.lit(cutoff)).select("customer_id").distinct()
@@ -79,11 +83,10 @@ def inactive_customers(customers: DataFrame, sales: DataFrame, cutoff: dt.date)
 def numbers_of_only(customers: DataFrame, registrations: DataFrame) -> DataFrame:
     """Customer ``number``s that only the given ``customers`` are registered under.
 
-    ``registrations`` has a row per ``customer_id`` and ``number``. A number that another
+    ``registrations`` has rows of ``customer_id`` and ``number``, which may repeat. A number that another
     customer has too isn't returned.
     """
-    owned = registrations.dropna().distinct()
-    marked = enrich(owned, customers.select(F.col("customer_id").alias("__id")), ["customer_id"], ["__id"])
+    marked = enrich(registrations.dropna(), customers.select(F.col("customer_id").alias("__id")), ["customer_id"], ["__id"])
     return marked.groupBy("number").agg(F.every(F.col("__id").isNotNull()).alias("__all")).where("__all").select("number")
 
 
